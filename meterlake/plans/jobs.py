@@ -2,7 +2,7 @@
 
 Jobs hand data to each other only through the zones they write under one lake root, so each job
 can be rerun alone, and a written zone cuts the lineage the next job would otherwise recompute.
-Counts are taken with ``Observation`` while a zone is written, never with a second pass.
+Row counts of written zones are read back from their Parquet footers, never by rescanning rows.
 """
 
 from __future__ import annotations
@@ -33,19 +33,21 @@ COUNT_SCHEMA = T.StructType([
 def ingest_master(df: DataFrame, spec: TableSpec, lake_root: str, source: str | None = None) -> tuple:
     """Load one master into Bronze: lineage, one row per non-NULL key, NULL keys quarantined.
 
-    Returns (rows_read, rows_written, null_keys), observed while the two tables are written.
+    Returns (rows_read, rows_written, null_keys). The written counts are read back from the two
+    zones just written, which Parquet answers from file footers without scanning rows.
     """
     paths = LakePaths(lake_root)
+    spark = df.sparkSession
     typed = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     src = F.lit(source) if source else F.lit(spec.name)
-    read_obs, written_obs = Observation(f"{spec.name}_read"), Observation(f"{spec.name}_written")
-    observed = typed.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    keyed, null_keyed = dedup_by_key(add_lineage(observed, source=src), spec.keys)
-    write_zone(keyed.observe(written_obs, F.count(F.lit(1)).alias("n")), paths.bronze_master(spec.name), "ingest_date")
-    null_obs = Observation(f"{spec.name}_null")
-    write_zone(null_keyed.observe(null_obs, F.count(F.lit(1)).alias("n")), paths.master_null_keys(spec.name),
-               "ingest_date")
-    return int(read_obs.get["n"]), int(written_obs.get["n"]), int(null_obs.get["n"])
+    keyed, null_keyed = dedup_by_key(add_lineage(typed, source=src), spec.keys)
+    bronze, quarantine = paths.bronze_master(spec.name), paths.master_null_keys(spec.name)
+    write_zone(keyed, bronze, "ingest_date")
+    write_zone(null_keyed, quarantine, "ingest_date")
+    rows_read = typed.count()
+    written = read_zone(spark, bronze, keyed.schema).count()
+    null_keys = read_zone(spark, quarantine, null_keyed.schema).count()
+    return int(rows_read), int(written), int(null_keys)
 
 
 def ingest_masters(spark: SparkSession, tables: Mapping[str, DataFrame], lake_root: str,

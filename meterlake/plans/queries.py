@@ -44,7 +44,9 @@ def _deliveries(spark: SparkSession, sf_dir: str):
 
 def dedup_usage_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = table(spark, sf_dir, "usage_events")
-    return first_delivery(events.filter(F.col("event_ts").isNotNull())).select(*events.columns)
+    kept = first_delivery(events.filter(F.col("event_ts").isNotNull()))
+    return kept.select("event_id", "org_id", "service", "event_ts", "value", "unit", "cost_usd_increment", "ingest_ts",
+                       "landing_file")
 
 
 def late_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

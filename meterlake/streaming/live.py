@@ -9,6 +9,7 @@ append-only file sink, whose log makes every alert appear exactly once across re
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +90,9 @@ def final_watermark(spark: SparkSession, landing: str, checkpoint: str, delay: s
     seen = timed.observe("seen", F.count(F.lit(1)).alias("n"))
     counted = seen.withWatermark("event_ts", delay).groupBy(F.window("event_ts", "1 hour")).count()
     query = _run_available(counted.writeStream.format("noop").outputMode("append"), checkpoint)
-    progress = query.recentProgress
-    events = sum(int(p.get("observedMetrics", {}).get("seen", {}).get("n", 0) or 0) for p in progress)
-    marks = [p["eventTime"]["watermark"] for p in progress if p.get("eventTime", {}).get("watermark")]
+    progress = [json.loads(p.json) if hasattr(p, "json") else p for p in query.recentProgress]
+    events = sum(int(((p.get("observedMetrics") or {}).get("seen") or {}).get("n", 0) or 0) for p in progress)
+    marks = [p["eventTime"]["watermark"] for p in progress if (p.get("eventTime") or {}).get("watermark")]
     mark = max(marks) if marks else None
     value = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ") if mark else None
     schema = T.StructType([T.StructField("watermark", T.TimestampType()), T.StructField("events_seen", T.LongType())])
