@@ -105,6 +105,28 @@ def org_month_overview(gold: DataFrame, revenue: DataFrame, orgs: DataFrame) ->
         "org_id", "month", "usage_cost_usd", "revenue_usd", "net_revenue_usd", "billed_usd", "region", "plan")
 
 
+USAGE_SUMS = ("daily_cost_usd", "requests", "genai_tokens", "carbon_kg")
+
+
+def usage_by_region_plan_month(gold: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Per (region, plan, month): organisations with usage and their summed cost, requests, tokens
+    and carbon. Organisations without a profile, and Gold rows without ``org_id``, count under a
+    NULL region and plan.
+
+    Gold is first folded to one row per (org_id, month) with partial aggregation, so the join with
+    the profile sees organisations x months rows, never events, and the final grouping on a handful
+    of (region, plan) values merges per-task partial rows.
+    """
+    per_org = gold.groupBy("org_id", month_text("usage_date").alias("month")).agg(
+        *[exact_sum(c).alias(c) for c in USAGE_SUMS])
+    profiled = per_org.join(org_profile(orgs), "org_id", "left")
+    return profiled.groupBy("region", "plan", "month").agg(
+        F.count("org_id").alias("organisations"),
+        exact_sum("daily_cost_usd").alias("cost_usd"),
+        *[exact_sum(c).alias(c) for c in USAGE_SUMS[1:]],
+    )
+
+
 def org_month_360(overview: DataFrame, tickets_daily: DataFrame, nps: DataFrame, touches: DataFrame,
                   orgs: DataFrame, touches_from: str = "2026-03") -> DataFrame:
     """One row per (org_id, month) seen by any side: usage, billing, tickets, NPS and touches.

@@ -222,6 +222,11 @@ def org_month_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_overview(gold(spark, sf_dir), revenue_by_org_month(spark, sf_dir), table(spark, sf_dir, "orgs"))
 
 
+def usage_by_region_plan_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly usage per organisation region and plan, for capacity and pricing reviews."""
+    return marts.usage_by_region_plan_month(gold(spark, sf_dir), table(spark, sf_dir, "orgs"))
+
+
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_360(
         org_month_overview(spark, sf_dir), tickets_by_org_date(spark, sf_dir), org_nps_monthly(spark, sf_dir),

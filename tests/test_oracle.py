@@ -39,6 +39,7 @@ QUERIES = {
     "tickets_lookup": q.tickets_lookup,
     "org_nps_monthly": q.org_nps_monthly,
     "org_month_overview": q.org_month_overview,
+    "usage_by_region_plan_month": q.usage_by_region_plan_month,
     "anomaly_zscore": q.anomaly_zscore,
     "anomaly_mad": q.anomaly_mad,
     "anomaly_percentile": q.anomaly_percentile,
