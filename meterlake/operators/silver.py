@@ -66,7 +66,9 @@ def build_silver(bronze: DataFrame, orgs: DataFrame, threshold: float | None = N
     """Silver events (valid, flagged, with ``region`` and ``plan``), daily features and quarantine.
 
     ``threshold`` fixes the cost threshold (incremental refreshes hold it); by default it is the
-    exact q-quantile of valid cost. Both outputs keep the three rule flags.
+    exact q-quantile of valid cost. Both outputs keep the three rule flags. The daily features
+    are aggregated from the flagged events before enrichment: they use no master attribute, and
+    the left join on a one-row-per-key master never changes which events there are.
     """
     checked = checked_events(bronze)
     valid = keep_valid(checked)
@@ -76,7 +78,7 @@ def build_silver(bronze: DataFrame, orgs: DataFrame, threshold: float | None = N
     events = enrich_with_org(flagged, orgs)
     return Silver(
         events=events,
-        features=daily_features(events),
+        features=daily_features(flagged),
         quarantine=quarantine_invalid(checked),
         threshold=threshold,
     )

@@ -50,11 +50,12 @@ def write_zone(df: DataFrame, path: str, partition_by: str | Sequence[str] | Non
                mode: str = "overwrite", max_records_per_file: int | None = None) -> None:
     """Write a Parquet zone, by default replacing it whole.
 
-    Rows are clustered by the partition column before the write so each task writes few files,
-    instead of one file per (task, date) pair.
+    Rows are rebalanced on the partition columns before the write, so each task writes few files
+    instead of one file per (task, date) pair, while adaptive execution splits a partition value
+    that holds too many rows across several tasks and merges small ones.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    out = df.repartition(*[F.col(c) for c in cols]) if cols else df
+    out = df.hint("rebalance", *cols) if cols else df
     writer = out.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -66,7 +67,7 @@ def write_zone(df: DataFrame, path: str, partition_by: str | Sequence[str] | Non
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for; other partitions stay as they are."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 

@@ -66,12 +66,16 @@ class VersionedTable:
         return reader.parquet(self._path(version))
 
     def publish(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a whole new version, clustered by key so lookups skip row groups."""
+        """Write ``df`` as a whole new version, clustered by key so lookups skip row groups.
+
+        Rows are rebalanced on the leading keys, so a hot organisation is split across tasks
+        rather than written by one.
+        """
         if version is None:
             last = self.latest()
             version = 0 if last is None else last + 1
         out = df if self.schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        (out.repartition(*[F.col(k) for k in self.keys[:2]])
+        (out.hint("rebalance", *self.keys[:2])
          .sortWithinPartitions(*self.keys)
          .write.mode("overwrite").parquet(self._path(version)))
         return version

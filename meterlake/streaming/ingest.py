@@ -45,7 +45,7 @@ def read_delivery_stream(spark: SparkSession, path: str, schema: T.StructType =
 def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ("ingest_date",)) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing only that batch's partitions."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .repartition(*[F.col(c) for c in partition_by])
+     .hint("rebalance", *partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))
 
