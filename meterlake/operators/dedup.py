@@ -52,3 +52,16 @@ def first_delivery(events: DataFrame, id_col: str = "event_id", clock: str = "in
     others = [F.col(c).asc_nulls_first() for c in events.columns if c not in (id_col, clock, tie)]
     first = first_per_key(with_id, [id_col], [F.col(clock).asc_nulls_last(), F.col(tie).asc_nulls_last(), *others])
     return first.unionByName(without_id)
+
+
+def drop_seen(rows: DataFrame, seen: DataFrame, key: str = "event_id") -> DataFrame:
+    """Rows whose non-NULL ``key`` is absent from ``seen``; rows with a NULL key all stay.
+
+    ``seen`` holds every id kept so far and grows with history, while ``rows`` is one batch. The
+    history is first probed with the batch's ids (a semi join that adaptive execution broadcasts
+    when the batch's ids measure under the broadcast limit, and shuffles otherwise), so the anti
+    join only meets the ids the batch repeats and a small batch never shuffles the history.
+    """
+    with_key = rows.filter(F.col(key).isNotNull())
+    repeated = seen.select(key).join(with_key.select(key), key, "left_semi")
+    return with_key.join(repeated, key, "left_anti").unionByName(rows.filter(F.col(key).isNull()))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import dedup_by_key
+from ..operators.dedup import dedup_by_key, drop_seen
 from ..operators.ingest import BRONZE_COLUMNS
 from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
 from ..operators.silver import Silver, build_silver
@@ -213,8 +213,7 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     new_files = increment.join(ingested, increment["landing_file"] == ingested["source_file"], "left_anti")
     seen = bronze.select("event_id").unionByName(late.select("event_id")).filter(F.col("event_id").isNotNull())
     split = sort_deliveries(new_files)
-    fresh = split.kept.filter(F.col("event_id").isNotNull()).join(seen, "event_id", "left_anti").unionByName(
-        split.kept.filter(F.col("event_id").isNull()))
+    fresh = drop_seen(split.kept, seen)
     batch_id = _next_batch_id(spark, paths.bronze_events)
     fresh = fresh.persist()
     try:

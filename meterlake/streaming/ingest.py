@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.dedup import first_delivery
+from ..operators.dedup import drop_seen, first_delivery
 from ..operators.ingest import BRONZE_COLUMNS, REJECT_COLUMNS, reject_timeless, with_delivery_lineage
 from ..operators.quality import late_flag
 from ..schemas import DELIVERED_EVENT_SCHEMA
@@ -120,8 +120,7 @@ class EventIngest:
             first = first_delivery(timed, clock=self.clock, tie=self.source)
             seen = self._seen_ids(batch_id)
             if seen is not None:
-                with_id = first.filter(F.col("event_id").isNotNull()).join(seen, "event_id", "left_anti")
-                first = with_id.unionByName(first.filter(F.col("event_id").isNull()))
+                first = drop_seen(first, seen)
             kept = (with_delivery_lineage(first, self.source)
                     .withColumn("is_late_data", late_flag("event_ts", self.clock, self.allowed_hours))
                     .select(*BRONZE_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from meterlake.operators.anomaly import approx_quantile, exact_quantile, rank_of_quantile
 from meterlake.operators.audit import assign_bucket, hot_key_buckets, key_collisions
-from meterlake.operators.dedup import dedup_by_key, first_delivery
+from meterlake.operators.dedup import dedup_by_key, drop_seen, first_delivery
 from meterlake.sources.files import compact_zone, detect_schema_drift, parse_event_lines, read_zone, write_zone
 from meterlake.sources.versioned import VersionedTable, insert_absent_rows, upsert_rows
 
@@ -166,3 +166,10 @@ def test_parse_keeps_declared_types(spark):
     parsed = parse_event_lines(df)
     assert isinstance(parsed.schema["event_ts"].dataType, T.TimestampType)
     assert parsed.first()["requests"] == 3.0
+
+
+def test_drop_seen_keeps_new_ids_and_rows_without_id(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 4)], "event_id string, v int")
+    seen = spark.createDataFrame([("a",), ("a",), ("z",), (None,)], "event_id string")
+    got = sorted(r["v"] for r in drop_seen(rows, seen).collect())
+    assert got == [2, 3, 4]
