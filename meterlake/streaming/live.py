@@ -169,8 +169,9 @@ def stream_to_serving(spark: SparkSession, lake_root: str, table_root: str, chec
     """Keep the serving usage table current: per micro-batch, upsert the days whose totals changed.
 
     The totals live in the aggregation's state store (one row per org, service and day), so a
-    micro-batch only rewrites what it touched; the upsert publishes version ``batch_id``, built on
-    the newest version before it, so a replayed batch rewrites the same version identically.
+    micro-batch emits only the days it touched; the upsert publishes version ``batch_id``, built on
+    the newest version before it, so a replayed batch rewrites the same version identically. Each
+    version is a whole copy of the table (Gold-sized: organisations x services x days, not events).
     """
     table = VersionedTable(spark, table_root, MART_KEYS)
     totals = daily_usage_totals(bronze_stream(spark, lake_root, files_per_trigger=files_per_trigger), threshold, factor)
