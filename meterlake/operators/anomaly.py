@@ -32,22 +32,24 @@ def exact_quantile(df: DataFrame, col: str, q: float = 0.99, *, buckets: int = 5
     """
     v = F.col(col)
     num = df.select(v.alias("v")).filter(F.col("v").isNotNull())
+    # One pass counts the values and brackets rank k with a sketch over the non-NaN values. The
+    # bracket is checked by exact counts below, never trusted: when it misses (many NaNs move k
+    # away from q x n), the histogram pass narrows from the side that holds k.
+    margin = 3.0 / accuracy
     first = num.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.isnan("v")).alias("nan"),
+        F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), [max(0.0, q - margin), min(1.0, q + margin)],
+                            accuracy).alias("b"),
     ).first()
     n, nan = int(first["n"]), int(first["nan"])
     if n == 0:
         return 0.0, 0
     k = rank_of_quantile(q, n)
-    m = n - nan
-    if k > m:
+    if k > n - nan:
         return float("nan"), n
     finite = num.filter(~F.isnan("v"))
-    # Bracket rank k with a sketch; the bracket is checked by exact counts below, never trusted.
-    slack = 2 * math.ceil(m / accuracy) + 1
-    fr_lo, fr_hi = max(0.0, (k - slack) / m), min(1.0, (k + slack) / m)
-    lo, hi = finite.agg(F.percentile_approx("v", [fr_lo, fr_hi], accuracy).alias("b")).first()["b"]
+    lo, hi = first["b"]
     while True:
         value = _select_in_bracket(finite, k, lo, hi, buckets, max_exact)
         if isinstance(value, float):

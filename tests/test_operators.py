@@ -38,6 +38,16 @@ def test_exact_quantile_matches_sorting(spark):
         assert (math.isnan(got) and math.isnan(want)) or got == want, (q, got, want)
 
 
+def test_exact_quantile_with_many_nans(spark):
+    rng = random.Random(11)
+    values = [float(rng.randint(0, 300)) for _ in range(1000)] + [float("nan")] * 600
+    df = spark.createDataFrame([(v,) for v in values], "c double")
+    for q in (0.3, 0.5, 0.6, 0.99):
+        got, _ = exact_quantile(df, "c", q, buckets=8, max_exact=20)
+        want = _brute_quantile(values, q)
+        assert (math.isnan(got) and math.isnan(want)) or got == want, (q, got, want)
+
+
 def test_exact_quantile_empty_and_all_nan(spark):
     empty = spark.createDataFrame([(None,)], "c double")
     assert exact_quantile(empty, "c", 0.99) == (0.0, 0)
