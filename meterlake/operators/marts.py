@@ -18,13 +18,25 @@ from .dedup import dedup_by_key, first_per_key
 from .enrich import one_per_key
 
 
-def daily_features(silver: DataFrame) -> DataFrame:
-    """Per (org_id, service, usage_date): six measure sums and whether any event was anomalous."""
-    return silver.groupBy(*MART_KEYS).agg(
+def _gold_sums() -> list:
+    return [
         exact_sum("cost_usd_increment").alias("daily_cost_usd"),
         exact_sum("requests").alias("requests"),
         exact_sum("genai_tokens").alias("genai_tokens"),
         exact_sum("carbon_kg").alias("carbon_kg"),
+    ]
+
+
+def daily_measures(valid: DataFrame) -> DataFrame:
+    """Per (org_id, service, usage_date): the four measure sums Gold carries, without the anomaly
+    flag. Marts that only add measures read this, so they need no cost threshold."""
+    return valid.groupBy(*MART_KEYS).agg(*_gold_sums())
+
+
+def daily_features(silver: DataFrame) -> DataFrame:
+    """Per (org_id, service, usage_date): six measure sums and whether any event was anomalous."""
+    return silver.groupBy(*MART_KEYS).agg(
+        *_gold_sums(),
         exact_sum("cpu_hours").alias("cpu_hours"),
         exact_sum("storage_gb_hours").alias("storage_gb_hours"),
         F.bool_or("cost_anomaly_flag").alias("has_cost_anomaly"),

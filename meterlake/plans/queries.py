@@ -195,6 +195,13 @@ def gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_daily_usage_by_service(silver(spark, sf_dir).features)
 
 
+def gold_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold's measures without the anomaly flag: the same sums, with no cost-threshold passes."""
+    from ..operators.silver import valid_events as valid_of
+
+    return marts.daily_measures(valid_of(bronze_events(spark, sf_dir)))
+
+
 def org_daily_usage_by_service(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Gold mart, written partitioned by ``usage_date`` under a new lake root and read back."""
     path = jobs.LakePaths(new_run_dir(spark, "lake")).gold
@@ -211,7 +218,7 @@ def tickets_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def genai_tokens_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.genai_tokens_by_org_date(silver(spark, sf_dir).events)
+    return marts.genai_tokens_by_org_date(valid_events(spark, sf_dir))
 
 
 def org_nps_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,12 +226,13 @@ def org_nps_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def org_month_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.org_month_overview(gold(spark, sf_dir), revenue_by_org_month(spark, sf_dir), table(spark, sf_dir, "orgs"))
+    return marts.org_month_overview(gold_measures(spark, sf_dir), revenue_by_org_month(spark, sf_dir),
+                                    table(spark, sf_dir, "orgs"))
 
 
 def usage_by_region_plan_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly usage per organisation region and plan, for capacity and pricing reviews."""
-    return marts.usage_by_region_plan_month(gold(spark, sf_dir), table(spark, sf_dir, "orgs"))
+    return marts.usage_by_region_plan_month(gold_measures(spark, sf_dir), table(spark, sf_dir, "orgs"))
 
 
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -236,20 +244,20 @@ def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def anomaly_zscore(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomaly.anomaly_zscore(gold(spark, sf_dir))
+    return anomaly.anomaly_zscore(gold_measures(spark, sf_dir))
 
 
 def anomaly_mad(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomaly.anomaly_mad(gold(spark, sf_dir))
+    return anomaly.anomaly_mad(gold_measures(spark, sf_dir))
 
 
 def anomaly_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return anomaly.anomaly_percentile(gold(spark, sf_dir)).select(
+    return anomaly.anomaly_percentile(gold_measures(spark, sf_dir)).select(
         "org_id", "service", "usage_date", "daily_cost_usd", "threshold", "score", "is_anomaly")
 
 
 def cost_anomaly_mart(spark: SparkSession, sf_dir: str, method: str = "zscore") -> DataFrame:
-    return anomaly.cost_anomaly_mart(gold(spark, sf_dir), method)
+    return anomaly.cost_anomaly_mart(gold_measures(spark, sf_dir), method)
 
 
 # --- serving -------------------------------------------------------------------------------------
@@ -264,16 +272,16 @@ def publish_serving(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def usage_in_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return serving.usage_in_range(serving_usage(spark, sf_dir), HOT_ORG, "compute", dt.date(2026, 4, 1),
-                                  dt.date(2026, 4, 30))
+    usage = gold_measures(spark, sf_dir).withColumnRenamed("daily_cost_usd", "cost_usd")
+    return serving.usage_in_range(usage, HOT_ORG, "compute", dt.date(2026, 4, 1), dt.date(2026, 4, 30))
 
 
 def service_cost_snapshot_14d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.service_cost_snapshot(gold(spark, sf_dir), AS_OF, 14)
+    return marts.service_cost_snapshot(gold_measures(spark, sf_dir), AS_OF, 14)
 
 
 def service_cost_snapshot_all_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.service_cost_snapshot(gold(spark, sf_dir), AS_OF, None)
+    return marts.service_cost_snapshot(gold_measures(spark, sf_dir), AS_OF, None)
 
 
 def top_services_14d(spark: SparkSession, sf_dir: str) -> DataFrame:
