@@ -139,6 +139,36 @@ def usage_by_region_plan_month(gold: DataFrame, orgs: DataFrame) -> DataFrame:
     )
 
 
+def carbon_by_org_month(gold: DataFrame) -> DataFrame:
+    """Per (org_id, month, service): carbon in kg and its share of the organisation's month (NULL
+    when the month's total is 0). Totals come from a second aggregation joined back on
+    (org_id, month): both sides are Gold-sized, and the sums stay order-independent."""
+    per = (gold.filter(F.col("org_id").isNotNull())
+           .groupBy("org_id", month_text("usage_date").alias("month"), "service")
+           .agg(exact_sum("carbon_kg").alias("carbon_kg")))
+    totals = per.groupBy("org_id", "month").agg(exact_sum("carbon_kg").alias("_total"))
+    return per.join(totals, ["org_id", "month"]).select(
+        "org_id", "month", "service", "carbon_kg",
+        F.when(F.col("_total") != 0, F.col("carbon_kg") / F.col("_total")).alias("share"))
+
+
+def org_cost_month_over_month(gold: DataFrame) -> DataFrame:
+    """Each organisation's monthly usage cost beside the previous calendar month's: the change in
+    USD and as a ratio; NULL where that month has no usage or (ratio) cost 0.
+
+    The window is partitioned by organisation and holds one row per month, so a hot organisation
+    adds months, not events, to its task.
+    """
+    monthly = monthly_usage(gold)
+    w = Window.partitionBy("org_id").orderBy("month")
+    calendar_prev = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), -1), "yyyy-MM")
+    prev = F.when(F.lag("month").over(w) == calendar_prev, F.lag("usage_cost_usd").over(w))
+    out = monthly.withColumn("previous_cost_usd", prev)
+    change = F.col("usage_cost_usd") - F.col("previous_cost_usd")
+    return out.select("org_id", "month", "usage_cost_usd", "previous_cost_usd", change.alias("change_usd"),
+                      F.when(F.col("previous_cost_usd") != 0, change / F.col("previous_cost_usd")).alias("change_ratio"))
+
+
 def org_month_360(overview: DataFrame, tickets_daily: DataFrame, nps: DataFrame, touches: DataFrame,
                   orgs: DataFrame, touches_from: str = "2026-03") -> DataFrame:
     """One row per (org_id, month) seen by any side: usage, billing, tickets, NPS and touches.

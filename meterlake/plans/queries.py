@@ -235,6 +235,16 @@ def usage_by_region_plan_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.usage_by_region_plan_month(gold_measures(spark, sf_dir), table(spark, sf_dir, "orgs"))
 
 
+def carbon_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly carbon footprint per organisation and service, with each service's share."""
+    return marts.carbon_by_org_month(gold_measures(spark, sf_dir))
+
+
+def org_cost_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly usage cost per organisation against the previous calendar month."""
+    return marts.org_cost_month_over_month(gold_measures(spark, sf_dir))
+
+
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_360(
         org_month_overview(spark, sf_dir), tickets_by_org_date(spark, sf_dir), org_nps_monthly(spark, sf_dir),

@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, one per ``.sql`` file in this folder."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -9,7 +9,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_rows
 from meterlake.plans import queries as q
-from meterlake.plans.sql import reference_sql
+from meterlake.plans.sql import expected_sql
 
 QUERIES = {
     "dedup_usage_events": q.dedup_usage_events,
@@ -40,6 +40,8 @@ QUERIES = {
     "org_nps_monthly": q.org_nps_monthly,
     "org_month_overview": q.org_month_overview,
     "usage_by_region_plan_month": q.usage_by_region_plan_month,
+    "carbon_by_org_month": q.carbon_by_org_month,
+    "org_cost_month_over_month": q.org_cost_month_over_month,
     "anomaly_zscore": q.anomaly_zscore,
     "anomaly_mad": q.anomaly_mad,
     "anomaly_percentile": q.anomaly_percentile,
@@ -52,7 +54,7 @@ QUERIES = {
 # Results whose row order is part of the answer (newest first).
 ORDERED = {"usage_in_range", "revenue_lookup", "tickets_lookup", "genai_tokens_lookup", "anomaly_lookup"}
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def test_every_statement_has_a_query():
