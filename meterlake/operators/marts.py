@@ -108,11 +108,15 @@ def monthly_usage(gold: DataFrame) -> DataFrame:
             .agg(exact_sum("daily_cost_usd").alias("usage_cost_usd")))
 
 
+def usage_meets_billing(gold: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Monthly usage cost and billed revenue per (org_id, month) seen by either side."""
+    billed = revenue.select("org_id", "month", "revenue_usd", "net_revenue_usd", "billed_usd")
+    return monthly_usage(gold).join(billed, ["org_id", "month"], "full")
+
+
 def org_month_overview(gold: DataFrame, revenue: DataFrame, orgs: DataFrame) -> DataFrame:
     """Usage cost meets billed revenue per (org_id, month), with the organisation's profile."""
-    usage = monthly_usage(gold)
-    billed = revenue.select("org_id", "month", "revenue_usd", "net_revenue_usd", "billed_usd")
-    both = usage.join(billed, ["org_id", "month"], "full")
+    both = usage_meets_billing(gold, revenue)
     return both.join(org_profile(orgs), "org_id", "left").select(
         "org_id", "month", "usage_cost_usd", "revenue_usd", "net_revenue_usd", "billed_usd", "region", "plan")
 

@@ -247,7 +247,8 @@ def org_cost_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_360(
-        org_month_overview(spark, sf_dir), tickets_by_org_date(spark, sf_dir), org_nps_monthly(spark, sf_dir),
+        marts.usage_meets_billing(gold_measures(spark, sf_dir), revenue_by_org_month(spark, sf_dir)),
+        tickets_by_org_date(spark, sf_dir), org_nps_monthly(spark, sf_dir),
         table(spark, sf_dir, "marketing_touches"), table(spark, sf_dir, "orgs"),
     ).select("org_id", "month", "usage_cost_usd", "billed_usd", "tickets", "critical_tickets", "responses", "nps",
              "touches", "region", "plan")
