@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.llm.exact_search import search_exact
+from meterlake.llm.near_search import search_near
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.quality import fit_quality, score_quality
 from meterlake.llm.token_counts import count_tokens
 from meterlake.llm.token_store import read_tokens, write_tokens
+from meterlake.llm.url_filter import judge_urls
 from meterlake.workspace import new_run_dir
 
 
@@ -36,3 +41,33 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-store")
     write_tokens(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return read_tokens(spark, path, ids=False)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with the documents marked that were kept from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    net = fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs.select("doc_id", "text"), net).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest integer inner product for one vector in a hundred, exactly."""
+    vectors = _table(spark, folder, "embeddings")
+    return search_exact(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest vectors for one vector in twenty."""
+    vectors = _table(spark, folder, "embeddings")
+    return search_near(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+#: Hosts and paths that are decided without looking at words.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page's url is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)

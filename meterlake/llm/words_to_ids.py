@@ -6,8 +6,8 @@ Each distinct word of a slice is tokenized once and its ids are laid out for eve
 from __future__ import annotations
 
 import gc
+from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ from meterlake.llm.token_counts import load_tokenizer
 _UNPRINTED = {b: 256 + 33 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD])}
 _LAST_LATIN = "ÿ"
 
-#: Words whose ids a worker remembers from slice to slice, about 150 bytes each.
-KEPT_WORDS = 500_000
+#: Words whose ids a worker remembers from slice to slice, about 200 bytes each.
+KEPT_WORDS = 600_000
 
 
 class WordTokenizer:
@@ -34,14 +34,14 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.merge = self.tokenizer.model.tokenize
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
-    def _word(self, word: str) -> list[int] | None:
+    def _word(self, word: str) -> bytes | None:
         ids = self.known.get(word)
         if ids is None and word.isalpha() and (word.isascii() or max(word) <= _LAST_LATIN):
             seen = word.lower()
             seen = seen if seen.isascii() else seen.encode().decode("latin-1").translate(_UNPRINTED)
-            ids = self.known[word] = [t.id for t in self.merge(seen)]
+            ids = self.known[word] = array("I", [t.id for t in self.merge(seen)]).tobytes()
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +54,7 @@ class WordTokenizer:
             return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint32)
         coded = words.dictionary_encode()
         collecting = gc.isenabled()
-        gc.disable()  # hundreds of thousands of small lists, none in a cycle
+        gc.disable()  # hundreds of thousands of small objects, none in a cycle
         try:
             flat, size = self._ids(coded.dictionary.to_pylist())
         finally:
@@ -71,9 +71,8 @@ class WordTokenizer:
         ids = list(map(self._word, distinct))
         rest = [i for i, x in enumerate(ids) if x is None]
         for i, found in zip(rest, self.tokenizer.encode_batch_fast([distinct[i] for i in rest], add_special_tokens=False)):
-            ids[i] = found.ids
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())), size
+            ids[i] = self.known[distinct[i]] = array("I", found.ids).tobytes()
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
 
 @cache
