@@ -44,7 +44,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

@@ -87,11 +87,11 @@ class ByteNet:
         seen = np.maximum(np.tanh(self.pool(texts)[0]) @ self.hidden + self.hidden_bias, 0)
         return 1 / (1 + np.exp(-(seen @ self.out + self.bias).astype(float)))
 
-    def train(self, texts: pa.Array, good: np.ndarray, epochs: int, rng: np.random.Generator, batch: int = 32, rate: float = 4e-3) -> None:
+    def train(self, texts: pa.Array, good: np.ndarray, steps: int, rng: np.random.Generator, batch: int = 32, rate: float = 4e-3) -> None:
         """Fit by Adam on the log loss; the gradient of a filter reaches the one chunk where it responded most."""
         first, second = ([np.zeros_like(w) for w in self.weights()] for _ in range(2))
-        step, steps = 0, max(1, epochs * -(-len(texts) // batch))
-        for _ in range(epochs):
+        step = 0
+        while step < steps:
             order = rng.permutation(len(texts))
             for a in range(0, len(order), batch):
                 rows, step = order[a : a + batch], step + 1
@@ -119,7 +119,7 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8), ends[:-1], np.diff(ends)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest: int = 32768, epochs: int = 6, seed: int = 7) -> ByteNet | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest: int = 32768, steps: int = 900, seed: int = 7) -> ByteNet | None:
     """Train on at most ``sample`` labelled documents of at most ``longest`` bytes; None where there are none.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null are left out. The sample is the
@@ -133,7 +133,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest:
         return None
     rng = np.random.default_rng(seed)
     net = ByteNet.fresh(rng)
-    net.train(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(np.float32), epochs, rng)
+    net.train(rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(np.float32), steps, rng)
     return net
 
 

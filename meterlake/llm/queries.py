@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_search import search_exact
+from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
 from meterlake.llm.packing import pack_documents
 from meterlake.llm.quality import fit_quality, score_quality
+from meterlake.llm.repeats import remove_repeats
 from meterlake.llm.token_counts import count_tokens
 from meterlake.llm.token_store import read_tokens, write_tokens
 from meterlake.llm.url_filter import judge_urls
@@ -71,3 +73,15 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each crawled page's url is allowed or blocked, and by which rule."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat passages of 20 words from further up, and a digest of the rest."""
+    kept = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, with the one of each group to keep."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle=2, percent=80)

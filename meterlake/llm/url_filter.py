@@ -2,7 +2,7 @@
 
 Names in hosts are often several words written together. A unigram model of the words in page titles splits
 them (the split with the highest product of word frequencies), and a multinomial naive Bayes model over host
-and path words, learned from all urls that the rules decide, judges the rest.
+and path words, learned from all urls, judges those that no rule decides.
 """
 
 from __future__ import annotations
@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Words that mark sites no corpus wants.
+UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "lottery", "pills", "poker", "porn",
+            "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
+
+#: How often each of these counts as seen in titles, where they are rare.
+SIGN_COUNT = 20
+
 #: Longest word looked for in a host name.
 LONGEST_WORD = 24
 
@@ -74,36 +81,37 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     return names.where("name <> ''").join(found, "name", "left").mapInPandas(split, "name string, words array<string>")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], signs: tuple[str, ...] = UNWANTED) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decides or null, and the ``verdict`` (``allow`` or ``block``) of every page.
 
     ``pages`` holds ``page_id``, ``url`` and ``html``; other columns are ignored. A url that is null or has no ``://`` has an
-    empty host and path. Without a rule, naive Bayes decides on the words of host and path, with numbers as one word; a tie,
-    or a table where the rules don't show both verdicts, gives ``allow``. Repeated rows are judged each.
+    empty host and path. Where no rule decides, naive Bayes does, on the words of host and path, with numbers as one word;
+    a tie gives ``allow``. It learns from all pages: those whose words hold one of the ``signs`` are its examples of
+    unwanted ones, so words that keep such company count too. Repeated rows are judged each.
     """
     host, path = host_and_path(F.col("url"))
     ruled = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    ruled = ruled.withColumns({"rule": rule, "ruled": verdict})
     # Pages with the same host and the same path but for its numbers are judged once.
-    shape = F.concat_ws("/", "host", F.regexp_replace(F.lower("path"), r"\p{N}+", "0"))
-    shapes = (ruled.groupBy(shape.alias("shape"), "host").agg(*(F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block"))).checkpoint())
+    ruled = ruled.withColumns({"rule": rule, "ruled": verdict, "shape": F.concat_ws("/", "host", F.regexp_replace(F.lower("path"), r"\p{N}+", "0"))})
+    shapes = ruled.groupBy("shape", "host").agg(F.count("*").alias("n"))
 
     title = F.lower(F.regexp_extract(F.coalesce(F.col("html"), F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1))
     words = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(\p{L}+)"), 1)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    names = shapes.select(F.explode(F.regexp_extract_all("host", F.lit(r"([^.]+)"), 1)).alias("name"), "shape", "allow", "block")
-    split = split_names(names.select("name").distinct(), words)
+    known = pages.sparkSession.createDataFrame([(w, SIGN_COUNT) for w in signs], "word string, n long")
+    words = words.unionByName(known).groupBy("word").agg(F.sum("n").alias("n"))
+    names = shapes.select("shape", F.explode(F.regexp_extract_all("host", F.lit(r"([^._-]+)"), 1)).alias("name"))
+    in_host = names.join(split_names(names.select("name").distinct(), words), "name").groupBy("shape").agg(F.flatten(F.collect_list("words")).alias("host_words"))
     in_path = F.regexp_extract_all(F.expr("substring(shape, length(host) + 1)"), F.lit(r"([\p{L}\p{N}]+)"), 1)
-    tokens = (names.join(split, "name").select("shape", "allow", "block", F.explode("words").alias("word")).withColumn("word", F.concat(F.lit("host "), "word"))
-              .unionByName(shapes.select("shape", "allow", "block", F.explode(in_path).alias("word")).withColumn("word", F.concat(F.lit("path "), "word")))
-              .checkpoint())
-    counts = tokens.groupBy("word").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-    seen = counts.agg(F.sum("allow"), F.sum("block"), F.count("*")).first()
-    prior = shapes.agg(F.sum("allow"), F.sum("block")).first()
-    if not (prior[0] and prior[1]):
-        return ruled.select("page_id", "host", "path", "rule", F.coalesce("ruled", F.lit("allow")).alias("verdict"))
-    weight = F.log((F.col("block") + 1) / (seen[1] + seen[2])) - F.log((F.col("allow") + 1) / (seen[0] + seen[2]))
+    read = shapes.join(in_host, "shape", "left").select("shape", "n", F.concat(F.coalesce("host_words", F.array().cast("array<string>")), in_path).alias("words"))
+    read = read.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, signs)))).checkpoint()
+
+    share = lambda unwanted: F.coalesce(F.sum(F.when(F.col("unwanted") == unwanted, F.col("n"))), F.lit(0))
+    tokens = read.select("shape", "n", "unwanted", F.explode("words").alias("word"))
+    counts = tokens.groupBy("word").agg(share(True).alias("bad"), share(False).alias("good"))
+    bad, good, size = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
+    prior = read.agg(share(True), share(False)).first()
+    weight = F.log((F.col("bad") + 1) / (bad + size)) - F.log((F.col("good") + 1) / (good + size))
     scores = tokens.select("shape", "word").join(counts.select("word", weight.alias("weight")), "word").groupBy("shape").agg(F.sum("weight").alias("score"))
-    judged = ruled.withColumn("shape", shape).join(scores, "shape", "left")
-    guess = F.when(F.coalesce("score", F.lit(0.0)) + math.log(prior[1] / prior[0]) > 0, "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", guess).alias("verdict"))
+    guess = F.when(F.col("score") + math.log((prior[0] + 1) / (prior[1] + 1)) > 0, "block").otherwise("allow")
+    return ruled.join(scores, "shape", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", guess).alias("verdict"))
