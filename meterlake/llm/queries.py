@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_search import search_exact
+from meterlake.llm.merge_dropout import decode_pieces, encode_pieces
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
 from meterlake.llm.packing import pack_documents
@@ -18,6 +19,9 @@ from meterlake.llm.token_store import read_tokens, write_tokens
 from meterlake.llm.url_filter import judge_urls
 from meterlake.workspace import new_run_dir
 
+#: Quality score from which a document counts as good.
+GOOD = 0.7
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -51,7 +55,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     net = fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
     return score_quality(docs.select("doc_id", "text"), net).select(
-        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
 
 
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +89,11 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, with the one of each group to keep."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
+    model, docs = tokenizer_file("piece_bpe_32k.model"), _table(spark, folder, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
