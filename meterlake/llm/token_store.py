@@ -32,7 +32,7 @@ _SLOTS = 20
 def _pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair as one number, and its slot in a counting table."""
     key = (left.astype(np.uint64) << np.uint64(32)) | right
-    return key, (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+    return key, (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).view(np.int64)
 
 
 def compress(ids: np.ndarray, rounds: int = ROUNDS, rules: int = ROUND_RULES, least: int = LEAST) -> dict[str, np.ndarray]:
@@ -54,15 +54,21 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS, rules: int = ROUND_RULES, le
         if not len(chosen):
             break
         pair, symbol = np.zeros(1 << _SLOTS, np.uint64), np.zeros(1 << _SLOTS, np.uint32)
-        pair[slot] = key
         symbol[chosen] = bases[-1] + np.arange(len(chosen))
-        hit = np.flatnonzero((symbol[slot] > 0) & (pair[slot] == key))
+        hit = np.flatnonzero(symbol[slot])
+        key, slot = key[hit], slot[hit]
+        pair[slot] = key
+        same = pair[slot] == key  # of pairs that share a slot, one gets the rule
+        hit, slot = hit[same], slot[same]
         begins = np.concatenate([[True], np.diff(hit) > 1])  # neighbouring hits overlap: take every other one
-        hit = hit[(hit - np.maximum.accumulate(np.where(begins, hit, 0))) % 2 == 0]
+        other = (hit - np.maximum.accumulate(np.where(begins, hit, 0))) % 2 == 0
+        hit, slot = hit[other], slot[other]
         left.append((pair[chosen] >> np.uint64(32)).astype(np.uint32))
         right.append(pair[chosen].astype(np.uint32))
-        symbols[hit] = symbol[slot[hit]]
-        symbols = np.delete(symbols, hit + 1)
+        symbols[hit] = symbol[slot]
+        kept = np.ones(len(symbols), bool)
+        kept[hit + 1] = False
+        symbols = symbols[kept]
         bases.append(bases[-1] + len(chosen))
     left, right = (np.concatenate([np.zeros(0, np.uint32), *x]) for x in (left, right))
     size = np.ones(len(left), np.int64)

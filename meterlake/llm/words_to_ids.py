@@ -21,7 +21,7 @@ _UNPRINTED = {b: 256 + 33 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD])}
 _LAST_LATIN = "ÿ"
 
 #: Words whose ids a worker remembers from slice to slice, about 200 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -37,12 +37,16 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def _word(self, word: str) -> bytes | None:
-        ids = self.known.get(word)
-        if ids is None and word.isalpha() and (word.isascii() or max(word) <= _LAST_LATIN):
-            seen = word.lower()
-            seen = seen if seen.isascii() else seen.encode().decode("latin-1").translate(_UNPRINTED)
-            ids = self.known[word] = array("I", [t.id for t in self.merge(seen)]).tobytes()
-        return ids
+        """The ids of a word of plain letters; None for others."""
+        if not word.isalpha():
+            return None
+        ascii_only = word.isascii()
+        if not ascii_only and max(word) > _LAST_LATIN:
+            return None
+        word = word.lower()
+        if not ascii_only:
+            word = word.encode().decode("latin-1").translate(_UNPRINTED)
+        return array("I", [t.id for t in self.merge(word)]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start (one entry more than texts), and all ids (32-bit unsigned)."""
@@ -68,7 +72,9 @@ class WordTokenizer:
         """The ids of all distinct words in one array, and how many each word has."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        ids = list(map(self._word, distinct))
+        ids = list(map(self.known.get, distinct))
+        for i in [i for i, x in enumerate(ids) if x is None]:
+            ids[i] = self.known[distinct[i]] = self._word(distinct[i])
         rest = [i for i, x in enumerate(ids) if x is None]
         for i, found in zip(rest, self.tokenizer.encode_batch_fast([distinct[i] for i in rest], add_special_tokens=False)):
             ids[i] = self.known[distinct[i]] = array("I", found.ids).tobytes()
