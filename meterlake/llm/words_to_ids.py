@@ -20,6 +20,9 @@ from meterlake.llm.token_counts import load_tokenizer
 _UNPRINTED = {b: 256 + 33 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD])}
 _LAST_LATIN = "ÿ"
 
+#: A letter and the signs (but no apostrophe) that end its word.
+_ENDING = r"(\p{L})([!-&(-/:-@\[-`{-~]+[ \n])"
+
 #: Words whose ids a worker remembers from slice to slice, about 200 bytes each.
 KEPT_WORDS = 1_000_000
 
@@ -50,10 +53,11 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start (one entry more than texts), and all ids (32-bit unsigned)."""
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are case-sensitive
-            texts = pc.ascii_lower(texts)
-        # Full stops and commas after a letter are tokens of their own, so a space before them changes nothing.
-        starts, words = words_of(pc.replace_substring_regex(texts, pattern=r"([a-z])([.,]+[ \n])", replacement=r"\1 \2"))
+        # Signs after a letter are tokens of their own, so a space before them changes nothing. Special tokens are
+        # case-sensitive and hold signs themselves; where there may be one, texts stay as they are.
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=_ENDING, replacement=r"\1 \2")
+        starts, words = words_of(texts)
         if not len(words):
             return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint32)
         coded = words.dictionary_encode()
