@@ -27,7 +27,11 @@ SPACE = "▁"
 #: Characters of a word up to which words are merged side by side; longer ones are merged one by one.
 SHORT = 64
 
-_LEVEL = 18
+#: Text bytes, or four times the ids, that a task holds as arrays; encoding and decoding may run side by side.
+SLICE = 8 << 20
+
+_LEVEL, _FREE = 18, np.uint64(2**64 - 1)
+_FACTORS = mix(np.arange(32, dtype=np.uint64), 5) | np.uint64(1)
 
 
 class PairTable:
@@ -38,7 +42,7 @@ class PairTable:
         value = np.fromiter(pairs.values(), np.int32, len(pairs))
         self.levels = []
         while len(key):
-            keys, values = np.full(1 << _LEVEL, np.iinfo(np.uint64).max), np.full(1 << _LEVEL, -1, np.int32)
+            keys, values = np.full(1 << _LEVEL, _FREE), np.full(1 << _LEVEL, -1, np.int32)
             slot = self._slot(key, len(self.levels))
             keys[slot], values[slot] = key, value
             self.levels.append((keys, values))
@@ -47,15 +51,22 @@ class PairTable:
 
     @staticmethod
     def _slot(key: np.ndarray, level: int) -> np.ndarray:
-        return (mix(key, level) >> np.uint64(64 - _LEVEL)).astype(np.int64)
+        return (key * _FACTORS[level] >> np.uint64(64 - _LEVEL)).view(np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged piece of each pair, or -1."""
-        key, out = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64), np.full(len(left), -1, np.int32)
-        for level, (keys, values) in enumerate(self.levels):
-            slot = self._slot(key, level)
-            hit = keys[slot] == key
-            out[hit] = values[slot[hit]]
+        key = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
+        keys, values = self.levels[0]
+        slot = self._slot(key, 0)
+        seen, out = keys[slot], values[slot]
+        other = np.flatnonzero(seen != key)
+        out[other] = -1
+        other = other[seen[other] != _FREE]  # a pair moves to the next level only where its slot was taken
+        for level, (keys, values) in enumerate(self.levels[1:], 1):
+            slot = self._slot(key[other], level)
+            hit = keys[slot] == key[other]
+            out[other[hit]] = values[slot[hit]]
+            other = other[~hit]
         return out
 
 
@@ -71,10 +82,14 @@ class MergeVocabulary:
         self.piece = {model.id_to_piece(i): i for i in plain}
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.count = count
-        letters = sorted({c for p in self.piece for c in p} - set(self.piece))  # only ever part of longer pieces
-        known = self.piece | {c: count + i for i, c in enumerate(letters)}
-        self.letters = {ord(c): i for c, i in known.items() if len(c) == 1 and c != SPACE} | {ord(" "): known[SPACE]}
-        self.next = count + len(letters)
+        self.parts = sorted({c for p in self.piece for c in p} - set(self.piece))  # letters only found in longer pieces
+        known = self.piece | {c: count + i for i, c in enumerate(self.parts)}
+        self.letters = np.full(0x110000, -1, np.int32)
+        for c, i in known.items():
+            if len(c) == 1:
+                self.letters[ord(c)] = i
+        self.letters[[ord(" "), ord(SPACE)]] = known[SPACE], -1
+        self.next = count + len(self.parts)
         self.pairs = {(known[p[:k]], known[p[k:]]): i for p, i in self.piece.items() for k in range(1, len(p)) if p[:k] in known and p[k:] in known}
         self.table = PairTable(self.pairs)
         score = np.full(count, -np.inf)
@@ -116,25 +131,25 @@ class MergeVocabulary:
 
     def merge_many(self, symbols: np.ndarray, size: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """``merge_one`` for many short words side by side: every round makes the next merge of each word."""
-        word, start = np.repeat(np.arange(len(size)), size), spread(np.zeros(len(size), np.int64), size)
-        done = []
+        word, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
+        place, out, kept = np.arange(len(symbols)), symbols.copy(), np.zeros(len(symbols), bool)
         while len(symbols):
             merged = self.table.find(symbols[:-1], symbols[1:])
             at = np.flatnonzero((merged >= 0) & (word[:-1] == word[1:]))
             if dropout:
-                at = at[~self._skipped(key[word[at]], start[at], start[at + 1], merged[at], dropout)]
-            best = np.full(len(size), np.iinfo(np.int64).max)
-            np.minimum.at(best, word[at], (self.rank[merged[at]].astype(np.int64) << 40) | at)
-            going = best < np.iinfo(np.int64).max
+                begin = first[word[at]]
+                at = at[~self._skipped(key[word[at]], place[at] - begin, place[at + 1] - begin, merged[at], dropout)]
+            heads = np.flatnonzero(np.diff(word[at], prepend=-1))
+            best = np.minimum.reduceat((self.rank[merged[at]].astype(np.int64) << 40) | at, heads) & ((1 << 40) - 1) if len(at) else at
+            going = np.zeros(len(size), bool)
+            going[word[best]] = True
             mine = going[word]
-            done.append((word[~mine], start[~mine], symbols[~mine]))
-            at = best[going] & ((1 << 40) - 1)
-            symbols[at] = merged[at]
-            mine[at + 1] = False
-            symbols, word, start = symbols[mine], word[mine], start[mine]
-        word, start, symbols = map(np.concatenate, zip(*done)) if done else (word, start, symbols)
-        order = np.argsort((word << 32) | start)
-        return symbols[order], np.bincount(word, minlength=len(size))
+            ended = place[~mine]
+            out[ended], kept[ended] = symbols[~mine], True
+            symbols[best] = merged[best]
+            mine[best + 1] = False
+            symbols, word, place = symbols[mine], word[mine], place[mine]
+        return out[kept], np.add.reduceat(kept, first, dtype=np.int64) if len(first) else first
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and how many each has. ``keys`` holds a 64-bit key for each text."""
@@ -152,16 +167,19 @@ class MergeVocabulary:
         words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
         of = np.searchsorted(ends, begins, side="right") - 1
         variants, variant = np.unique(keys, return_inverse=True)
-        pairs, which = np.unique(words.indices.to_numpy() * np.int64(len(variants)) + variant[of], return_inverse=True)
-        word, variant = np.divmod(pairs, len(variants))
+        which = words.indices.to_numpy() * np.int64(len(variants)) + variant[of]
+        used = np.zeros(len(words.dictionary) * len(variants), bool)
+        used[which] = True
+        word, variant = np.divmod(np.flatnonzero(used), len(variants))
+        which = (np.cumsum(used) - 1)[which]
 
         distinct = words.dictionary.to_pylist()
         size = np.fromiter(map(len, distinct), np.int64, len(distinct))
         letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
-        seen, letter = np.unique(letters, return_inverse=True)
-        unknown = [int(c) for c in seen if int(c) not in self.letters]
-        ids = self.letters | {c: self.next + i for i, c in enumerate(unknown)}
-        symbols = np.array([ids[int(c)] for c in seen], np.int32)[letter]
+        symbols = self.letters[letters]
+        unknown = np.flatnonzero(symbols < 0)
+        spelt, symbols[unknown] = np.unique(letters[unknown], return_inverse=True)
+        symbols[unknown] += self.next
         key = mix(pd.util.hash_array(np.array(distinct, object), categorize=False)[word], variants[variant])
 
         first, n = (np.cumsum(size) - size)[word], size[word]
@@ -179,14 +197,15 @@ class MergeVocabulary:
         out = flat[spread(begin[which], counts[which])]
         n_ids = np.bincount(of, counts[which], len(texts)).astype(np.int64)
         if (out >= self.count).any():  # letters without a piece of their own become bytes
-            spelt = {i: self.bytes[list(chr(c).encode())] for c, i in ids.items() if i >= self.count}
+            bytes_of = lambda i: self.bytes[list((chr(spelt[i - self.next]) if i >= self.next else self.parts[i - self.count]).encode())]
             owner = np.repeat(np.arange(len(texts)), n_ids)
             size = np.ones(len(out), np.int64)
             odd = np.flatnonzero(out >= self.count)
-            size[odd] = [len(spelt[int(i)]) for i in out[odd]]
+            found = [bytes_of(int(i)) for i in out[odd]]
+            size[odd] = list(map(len, found))
             n_ids, at = np.bincount(owner, size, len(texts)).astype(np.int64), np.cumsum(size) - size
             longer = np.repeat(out, size)
-            longer[spread(at[odd], size[odd])] = np.concatenate([spelt[int(i)] for i in out[odd]])
+            longer[spread(at[odd], size[odd])] = np.concatenate(found)
             out = longer
         return out, n_ids
 
@@ -222,7 +241,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = merge_vocabulary(model_path)
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             doc_id = pc.fill_null(part["doc_id"].combine_chunks(), -1).to_numpy()
             keys = mix(mix(doc_id.view(np.uint64), seed) % np.uint64(variants), seed)
             ids, count = vocabulary.encode(pc.fill_null(part["text"].combine_chunks(), ""), keys, dropout)
@@ -238,9 +257,9 @@ def decode_pieces(table: DataFrame, model_path: str, into: str = "decoded") -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = merge_vocabulary(model_path)
-        for batch in batches:
-            lists = batch["token_ids"]
+        for part in slices(batches, "token_ids", SLICE // 4):
+            lists = part["token_ids"].combine_chunks()
             count = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-            yield batch.append_column(into, vocabulary.decode(lists.flatten().to_numpy(), count))
+            yield from part.append_column(into, vocabulary.decode(lists.flatten().to_numpy(), count)).combine_chunks().to_batches()
 
     return table.mapInArrow(decode, StructType([*table.schema.fields, StructField(into, StringType())]))

@@ -38,13 +38,14 @@ def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
     return 1 + int(size // bucket_bytes)
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
-    """The rows of a partition in tables of about ``limit`` text bytes, whatever the batches hold."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of about ``limit`` bytes (or list entries) of ``column``, whatever the batches hold."""
     held, size = [], 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(batch[column]), 0).to_numpy().astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

@@ -26,6 +26,11 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Beyond this character the tokenizer's own splitter decides, as character classes vary by Unicode version.
 LAST_SETTLED = "ɏ"
 
+#: Stands for a missing doc_id.
+NO_ID = -(2**63)
+
+SUMS = pa.schema([("home", pa.int32()), ("sums", pa.binary())])
+
 
 def load_tokenizer(path: str):
     """The tokenizer of a ``tokenizers`` file; it works on one thread, as Spark runs a task per core."""
@@ -61,7 +66,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     tokens. Rows that share a ``doc_id`` (or have none) are one document in pieces: their counts add up.
     An empty table gives an empty result. ``over_limit`` tells whether there are more than ``limit`` tokens.
     """
-    docs = texts_of(docs)
+    docs = texts_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     count = bucket_count(docs)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,26 +95,31 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
         tokenizer = load_tokenizer(tokenizer_path)
         rows = [r for r in group.to_pylist() if r["pieces"]]
         pieces = [unpack(r["pieces"])["piece"].cast(pa.string()) for r in rows]
-        out = []
-        for r in group.to_pylist():
-            if not r["pieces"]:
-                out.append((unpack(r["ids"])["doc_id"], None, numbers(unpack(r["entries"]), "n")))
+        found = [(numbers(unpack(r["ids"]), "doc_id"), None, numbers(unpack(r["entries"]), "n")) for r in group.to_pylist() if not r["pieces"]]
         if rows:
             coded = pa.chunked_array(pieces).combine_chunks().dictionary_encode()
             size = np.fromiter(map(len, tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)),
                                np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
             first = 0
             for r, own in zip(rows, pieces):
-                entries, ids = unpack(r["entries"]), unpack(r["ids"])["doc_id"]
+                entries, ids = unpack(r["entries"]), numbers(unpack(r["ids"]), "doc_id")
                 products = size[first + numbers(entries, "piece")] * numbers(entries, "n")
-                out.append((ids, np.bincount(numbers(entries, "doc"), products, len(ids)).astype(np.int64), None))
+                found.append((ids, np.bincount(numbers(entries, "doc"), products, len(ids)).astype(np.int64), None))
                 first += len(own)
-        zero = lambda ids, x: np.zeros(len(ids), np.int64) if x is None else x
-        return pa.table({"doc_id": pa.chunked_array([x[0].cast(pa.int64()) for x in out], pa.int64()),
-                         "n_tokens": pa.chunked_array([pa.array(zero(x[0], x[1])) for x in out], pa.int64()),
-                         "n_bytes": pa.chunked_array([pa.array(zero(x[0], x[2])) for x in out], pa.int64())})
+        doc_id = np.concatenate([x[0] for x in found])
+        tokens, size = (np.concatenate([np.zeros(len(x[0]), np.int64) if x[k] is None else x[k] for x in found]) for k in (1, 2))
+        return pa.Table.from_pylist([{"home": b, "sums": pack(**summed(doc_id[at], tokens[at], size[at]))}
+                                     for b, at in by_bucket(buckets(doc_id.view(np.uint64), count))], SUMS)
+
+    def summed(doc_id: np.ndarray, tokens: np.ndarray, size: np.ndarray) -> dict[str, np.ndarray]:
+        own, at = np.unique(doc_id, return_inverse=True)
+        return {"doc_id": own, "n_bytes": np.bincount(at, size).astype(np.int64), "n_tokens": np.bincount(at, tokens).astype(np.int64)}
+
+    def total(group: pa.Table) -> pa.Table:
+        parts = [unpack(x) for x in group["sums"].to_pylist()]
+        return pa.table(summed(*(np.concatenate([numbers(p, n) for p in parts]) for n in ("doc_id", "n_tokens", "n_bytes"))))
 
     parts = docs.mapInArrow(frequencies, "bucket int, entries binary, pieces binary, ids binary")
-    counts = parts.groupBy("bucket").applyInArrow(join_counts, "doc_id long, n_tokens long, n_bytes long")
-    return (counts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    counts = (parts.groupBy("bucket").applyInArrow(join_counts, "home int, sums binary")
+              .groupBy("home").applyInArrow(total, "doc_id long, n_bytes long, n_tokens long"))
+    return counts.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
