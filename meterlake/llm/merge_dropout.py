@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from meterlake.llm.parts import mix, slices, spread
 
@@ -27,7 +27,7 @@ SPACE = "▁"
 #: Characters of a word up to which words are merged side by side; longer ones are merged one by one.
 SHORT = 64
 
-#: Text bytes, or four times the ids, that a task holds as arrays; encoding and decoding may run side by side.
+#: Text bytes, or four times the ids, that a task holds as arrays.
 SLICE = 8 << 20
 
 _LEVEL, _FREE = 18, np.uint64(2**64 - 1)
@@ -230,14 +230,16 @@ def merge_vocabulary(path: str) -> MergeVocabulary:
     return MergeVocabulary(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 8) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 8,
+                  verify: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of the whole text; a column of that name is replaced.
 
     ``dropout`` is the chance that a possible merge is skipped; 0 gives the ids that the SentencePiece library gives, but
     for the character U+2581, which the library reads as a space and which is kept here. ``seed`` and ``doc_id`` choose one of ``variants``
-    ways to cut each word. A null text has no ids, like an empty one. Other columns are kept.
+    ways to cut each word. A null text has no ids, like an empty one. Other columns are kept. With ``verify``, all ids are
+    decoded at once and ``lossless`` tells whether they gave the text.
     """
-    docs = docs.drop("token_ids").withColumns({"text": F.col("text").cast("string"), "doc_id": F.col("doc_id").cast("long")})
+    docs = docs.drop("token_ids", *["lossless"] * verify).withColumns({"text": F.col("text").cast("string"), "doc_id": F.col("doc_id").cast("long")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = merge_vocabulary(model_path)
@@ -246,9 +248,13 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             keys = mix(mix(doc_id.view(np.uint64), seed) % np.uint64(variants), seed)
             ids, count = vocabulary.encode(pc.fill_null(part["text"].combine_chunks(), ""), keys, dropout)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(ids, pa.int32()))
-            yield from part.append_column("token_ids", lists).combine_chunks().to_batches()
+            part = part.append_column("token_ids", lists)
+            if verify:
+                part = part.append_column("lossless", pc.equal(vocabulary.decode(ids, count), pc.fill_null(part["text"].combine_chunks(), "")))
+            yield from part.combine_chunks().to_batches()
 
-    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+    added = [StructField("token_ids", ArrayType(IntegerType())), *[StructField("lossless", BooleanType())] * verify]
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, *added]))
 
 
 def decode_pieces(table: DataFrame, model_path: str, into: str = "decoded") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_search import search_exact
-from meterlake.llm.merge_dropout import decode_pieces, encode_pieces
+from meterlake.llm.merge_dropout import encode_pieces
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
 from meterlake.llm.packing import pack_documents
@@ -93,7 +93,6 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
-    model, docs = tokenizer_file("piece_bpe_32k.model"), _table(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), verify=True).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "lossless")
