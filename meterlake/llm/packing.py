@@ -24,7 +24,7 @@ from meterlake.llm.words_to_ids import word_tokenizer
 from meterlake.workspace import new_run_dir
 
 #: Text bytes of one packing partition; its token ids are held in memory.
-PARTITION_BYTES = 32 << 20
+PARTITION_BYTES = 16 << 20
 
 #: Partitions whose rests are packed together.
 CARRY = 256

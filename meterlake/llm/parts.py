@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that a task holds as arrays at a time; one longer text makes a slice of its own.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 #: Text bytes behind one bucket of a shuffle.
 BUCKET_BYTES = 16 << 20
@@ -60,6 +60,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             start = stop
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+    del held
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def pack(**columns) -> bytes:

@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from meterlake.llm.parts import bucket_count, numbers, pack, slices, texts_of, unpack
 from meterlake.llm.words_to_ids import word_tokenizer
 
-#: Text bytes of one range of documents; a range has a few shards.
+#: Text bytes of one range of documents, and of one shard in it.
 RANGE_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
+
+#: Words whose ids a worker remembers.
+KEPT_WORDS = 1_000_000
 
 #: Rounds of replacement, new symbols in each, and how often a pair must occur to earn one.
 ROUNDS, ROUND_RULES, LEAST = 4, 4096, 8
@@ -106,8 +110,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     docs = texts_of(docs)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
-        for k, part in enumerate(slices(batches)):
+        tokenizer, number = word_tokenizer(tokenizer_path, KEPT_WORDS), TaskContext.get().partitionId()
+        for k, part in enumerate(slices(batches, limit=SHARD_BYTES)):
             starts, flat = tokenizer.encode(part["text"].combine_chunks())
             ids = np.insert(flat, starts[1:], end_id)
             grammar = compress(ids)

@@ -23,8 +23,8 @@ _LAST_LATIN = "ÿ"
 #: A letter and the signs (but no apostrophe) that end its word.
 _ENDING = r"(\p{L})([!-&(-/:-@\[-`{-~]+[ \n])"
 
-#: Words whose ids a worker remembers from slice to slice, about 200 bytes each.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a worker remembers from slice to slice unless told otherwise, about 200 bytes each.
+KEPT_WORDS = 250_000
 
 
 class WordTokenizer:
@@ -34,7 +34,8 @@ class WordTokenizer:
     plain letters go straight to the vocabulary's merges; all others take the whole tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         self.tokenizer = load_tokenizer(path)
         self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
@@ -74,7 +75,7 @@ class WordTokenizer:
 
     def _ids(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all distinct words in one array, and how many each word has."""
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) > self.kept_words:
             self.known.clear()
         ids = list(map(self.known.get, distinct))
         for i in [i for i, x in enumerate(ids) if x is None]:
@@ -86,6 +87,6 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, kept_words: int = KEPT_WORDS) -> WordTokenizer:
     """One tokenizer for each worker process, so that its remembered words serve later tasks too."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, kept_words)
