@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Exact sums go through this decimal type: 28 integer digits and 10 fraction digits.
-_EXACT = "decimal(38,10)"
+_COARSE, _FINE = "decimal(28,10)", "decimal(38,30)"
+
+#: Values up to this size are added exactly as decimals.
+_EXACT_BELOW = 1e17
 
 
 def col_of(c: str | Column) -> Column:
@@ -53,20 +56,15 @@ def is_finite(c: Column) -> Column:
 def exact_sum(c: str | Column) -> Column:
     """Order-independent sum of doubles.
 
-    Finite values are added as decimals, so the result is the same for any partitioning or row
-    order; NaN or an infinity anywhere makes the result follow IEEE rules, as a double sum would.
-    NULL when every input is NULL.
+    A value is added as two decimals, one with ten places and one with what these leave out, so the
+    result is the same for any partitioning or row order and small values aren't lost. Values of
+    1e17 and more are added as doubles. NaN or an infinity anywhere makes the result follow IEEE
+    rules, as a double sum would. NULL when every input is NULL.
     """
     x = col_of(c)
-    finite_sum = F.sum(F.when(is_finite(x), x.cast(_EXACT))).cast("double")
-    odd_sum = F.sum(F.when(x.isNotNull() & ~is_finite(x), x))
-    return F.when(odd_sum.isNull(), finite_sum).otherwise(odd_sum + F.coalesce(finite_sum, F.lit(0.0)))
-
-
-def null_safe_join_condition(left, right, keys: list[str]) -> Column:
-    """``left.k <=> right.k`` for every key, so NULL keys match each other."""
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
+    exact = is_finite(x) & (F.abs(x) < F.lit(_EXACT_BELOW))
+    coarse = F.when(exact, x).cast(_COARSE)
+    fine = F.when(exact, x - coarse.cast("double")).cast(_FINE)
+    parts = [F.sum(coarse).cast("double"), F.sum(fine).cast("double"), F.sum(F.when(x.isNotNull() & ~exact, x))]
+    total = sum((F.coalesce(p, F.lit(0.0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0.0)))
+    return F.when(F.count(x) > 0, total)

@@ -194,8 +194,9 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
                              orgs: DataFrame) -> DataFrame:
     """Fold a delivery increment into Bronze, Silver and Gold, rewriting only the days it touches.
 
-    Deliveries from files already ingested are skipped and repeats of ids already kept are
-    dropped, so replaying an increment changes nothing. The anomaly threshold is held fixed.
+    Deliveries (a landing file and arrival time) already ingested are skipped and repeats of ids
+    already kept are dropped, so replaying an increment changes nothing. A refresh that stopped
+    before Gold was written is completed by the next one. The anomaly threshold is held fixed.
     Touched days are recomputed from all of their Bronze events, old and new, so the result equals
     a full rebuild with the same threshold; every other partition is left as it was.
     """
@@ -208,13 +209,18 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
 
     paths = LakePaths(lake_root)
     bronze, late = read_bronze(spark, lake_root), read_late(spark, lake_root)
-    ingested = (bronze.select("source_file").unionByName(late.select("source_file"))
-                .unionByName(read_rejects(spark, lake_root).select("source_file")).distinct())
-    new_files = increment.join(ingested, increment["landing_file"] == ingested["source_file"], "left_anti")
+    delivery = ["source_file", "ingest_ts"]  # a landing file can grow, so its name alone doesn't tell
+    ingested = (bronze.select(*delivery).unionByName(late.select(*delivery))
+                .unionByName(read_rejects(spark, lake_root).select(*delivery)).distinct())
+    new_files = increment.join(ingested, (increment["landing_file"] == ingested["source_file"])
+                               & (increment["ingest_ts"] == ingested["ingest_ts"]), "left_anti")
     seen = bronze.select("event_id").unionByName(late.select("event_id")).filter(F.col("event_id").isNotNull())
     split = sort_deliveries(new_files)
     fresh = drop_seen(split.kept, seen)
-    batch_id = _next_batch_id(spark, paths.bronze_events)
+    marks = f"{paths.root}/refreshes"
+    batch_id = max([_next_batch_id(spark, paths.bronze_events), *(int(b) + 1 for b in child_dirs(spark, f"{marks}/started"))])
+    mark = lambda state, batch: spark.range(1).write.mode("overwrite").parquet(f"{marks}/{state}/{batch}")
+    mark("started", batch_id)
     fresh = fresh.persist()
     try:
         write_batch_partitions(fresh.filter(~F.col("is_late_data")), paths.bronze_events, batch_id)
@@ -223,9 +229,12 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     finally:
         fresh.unpersist()
     bronze = read_bronze(spark, lake_root)
-    touched = valid_events(bronze.filter(F.col("batch_id") == batch_id)).select("usage_date").distinct()
+    unfinished = sorted(set(child_dirs(spark, f"{marks}/started")) - set(child_dirs(spark, f"{marks}/done")))
+    touched = valid_events(bronze.filter(F.col("batch_id").isin([int(b) for b in unfinished]))).select("usage_date").distinct()
     days = sorted(r["usage_date"] for r in touched.collect())
     if not days:
+        for batch in unfinished:
+            mark("done", batch)
         return read_gold(spark, lake_root)
     in_days = (F.col("event_ts") >= F.lit(dt.datetime.combine(days[0], dt.time()))) & (
         F.col("event_ts") < F.lit(dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())))
@@ -235,15 +244,11 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     features = daily_features(read_zone(spark, paths.silver_events).filter(F.col("usage_date").isin(days)))
     overwrite_partitions(features, paths.daily_features, "usage_date")
     overwrite_partitions(org_daily_usage_by_service(features), paths.gold, "usage_date")
+    for batch in unfinished:
+        mark("done", batch)
     return read_gold(spark, lake_root)
 
 
-def _read_late(spark: SparkSession, lake_root: str) -> DataFrame:
-    from ..streaming.ingest import read_late
-
-    return read_late(spark, lake_root)
-
-
 def _next_batch_id(spark: SparkSession, bronze_path: str) -> int:
     ids = [int(name.split("=", 1)[1]) for d in child_dirs(spark, bronze_path)
            for name in child_dirs(spark, f"{bronze_path}/{d}") if name.startswith("batch_id=")]

@@ -36,8 +36,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write an extract as CSV with a header; NULL is an empty cell, text is quoted where needed."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write an extract as CSV with a header; NULL is an empty cell, text keeps its outer spaces and is quoted where needed."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -109,6 +110,12 @@ _LINE_SCHEMA = T.StructType([
 ])
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a line is one complete JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def parse_event_lines(lines: DataFrame, line: str = "line", renames: Mapping[str, str] | None = None,
                       keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     """Parse JSON Lines text under the fixed 15-field event schema.
@@ -117,12 +124,12 @@ def parse_event_lines(lines: DataFrame, line: str = "line", renames: Mapping[str
     15 fields NULL and is returned whole in ``corrupt_record``. Keys are matched by exact name;
     unknown keys are ignored, and a quoted number in a numeric field reads as NULL.
     ``renames`` maps an old key to its field (``{"cost_usd": "cost_usd_increment"}``); the field's
-    own key wins when a line has both.
+    own key wins when a line has both, even if it is null there.
     """
     renames = dict(renames or {})
     text = F.col(line)
-    kept = lines.filter(text.isNotNull() & (F.trim(text) != ""))
-    complete = F.json_object_keys(text).isNotNull()
+    kept = lines.filter(text.isNotNull() & (text.rlike(r"\S")))
+    complete = is_json_object(text)
     schema = _LINE_SCHEMA
     extra = [T.StructField(old, dict((f.name, f.dataType) for f in _LINE_SCHEMA.fields)[new], True)
              for old, new in renames.items()]
@@ -135,7 +142,7 @@ def parse_event_lines(lines: DataFrame, line: str = "line", renames: Mapping[str
         value = F.col(f"_j.{name}")
         for old, new in renames.items():
             if new == name:
-                value = F.coalesce(value, F.col(f"_j.{old}"))
+                value = F.when(F.array_contains(F.json_object_keys("_line"), name), value).otherwise(F.col(f"_j.{old}"))
         if name == "event_ts":
             value = value.try_cast("timestamp")
         fields.append(F.when(F.col("_complete"), value).alias(name))
@@ -150,7 +157,7 @@ def detect_schema_drift(lines: DataFrame, known: Sequence[str] = tuple(EVENT_FIE
     parseable ``event_ts`` among those lines. Empty when every key is known.
     """
     text = F.col(line)
-    keys = lines.select(
+    keys = lines.where(is_json_object(text)).select(
         file_col,
         F.get_json_object(text, "$.event_ts").try_cast("timestamp").alias("event_ts"),
         F.explode(F.array_except(F.json_object_keys(text), F.array(*[F.lit(k) for k in known]))).alias("field"),

@@ -20,7 +20,7 @@ from ..operators.anomaly import flag_cost_anomaly
 from ..operators.quality import flag_rules, keep_valid, normalise_usage
 from ..schemas import MART_KEYS
 from ..sources.versioned import VersionedTable
-from .ingest import BRONZE_SCHEMA, LakePaths, read_delivery_stream
+from .ingest import BRONZE_SCHEMA, DELIVERED_EVENT_SCHEMA, LakePaths, read_delivery_stream
 
 
 def _run_available(writer, checkpoint: str):
@@ -81,17 +81,16 @@ def final_watermark(spark: SparkSession, landing: str, checkpoint: str, delay: s
     """The event-time watermark the feed reaches once consumed, and the rows that moved it.
 
     The stream tracks ``max(event_ts) - delay`` at millisecond precision; a windowed count keeps a
-    stateful step in the plan so the final no-data batch reports the last watermark. Rows counted
-    by ``observe`` are read from the query's progress.
+    stateful step in the plan so the final no-data batch reports the last watermark. Rows are
+    counted in the landing folder once the stream has read all of it.
     """
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     timed = read_delivery_stream(spark, landing, fmt=fmt, files_per_trigger=files_per_trigger).filter(
         F.col("event_ts").isNotNull())
-    seen = timed.observe("seen", F.count(F.lit(1)).alias("n"))
-    counted = seen.withWatermark("event_ts", delay).groupBy(F.window("event_ts", "1 hour")).count()
+    counted = timed.withWatermark("event_ts", delay).groupBy(F.window("event_ts", "1 hour")).count()
     query = _run_available(counted.writeStream.format("noop").outputMode("append"), checkpoint)
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in query.recentProgress]
-    events = sum(int(((p.get("observedMetrics") or {}).get("seen") or {}).get("n", 0) or 0) for p in progress)
+    landed = spark.read.schema(DELIVERED_EVENT_SCHEMA).format(fmt).load(landing)
+    events = landed.filter(F.col("event_ts").isNotNull()).count()
     marks = [p["eventTime"]["watermark"] for p in progress if (p.get("eventTime") or {}).get("watermark")]
     mark = max(marks) if marks else None
     value = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ") if mark else None
