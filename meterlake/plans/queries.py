@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, audit, enrich, marts, serving
+from ..operators import anomaly, audit, enrich, inventory, marts, serving
 from ..operators.dedup import first_delivery
 from ..operators.ingest import sort_deliveries
 from ..operators.ingest import ingest_balance as balance_of
@@ -365,6 +365,11 @@ def refresh_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
                                          s.threshold, orgs)
 
 
+def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Resources without valid usage in the 14 days up to the end of May 2026, for their owners to shut down."""
+    return inventory.idle_resources(table(spark, sf_dir, "cloud_resources"), valid_events(spark, sf_dir), dt.date(2026, 5, 31))
+
+
 # --- audits --------------------------------------------------------------------------------------
 
 def hot_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
