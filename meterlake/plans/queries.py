@@ -367,7 +367,10 @@ def refresh_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resources without valid usage in the 14 days up to the end of May 2026, for their owners to shut down."""
-    return inventory.idle_resources(table(spark, sf_dir, "cloud_resources"), valid_events(spark, sf_dir), dt.date(2026, 5, 31))
+    from ..operators.silver import valid_events as valid_of
+
+    events = valid_of(bronze_events(spark, sf_dir)).select("resource_id", "usage_date")
+    return inventory.idle_resources(table(spark, sf_dir, "cloud_resources"), events, dt.date(2026, 5, 31))
 
 
 # --- audits --------------------------------------------------------------------------------------
