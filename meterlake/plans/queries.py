@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, audit, enrich, inventory, marts, serving
+from ..operators import anomaly, audit, enrich, inventory, marts, serving, support
 from ..operators.dedup import first_delivery
 from ..operators.ingest import sort_deliveries
 from ..operators.ingest import ingest_balance as balance_of
@@ -36,6 +36,13 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """``df`` written under a new lake root, partitioned by ``by``, and read back: its plan runs once, however often it is used."""
+    path = f"{new_run_dir(df.sparkSession, 'lake')}/{name}"
+    write_zone(df, path, by)
+    return read_zone(df.sparkSession, path, df.schema).select(*df.columns)
+
+
 def _deliveries(spark: SparkSession, sf_dir: str):
     return sort_deliveries(table(spark, sf_dir, "usage_events"))
 
@@ -245,6 +252,29 @@ def org_cost_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_cost_month_over_month(gold_measures(spark, sf_dir))
 
 
+def ticket_backlog_by_day(spark: SparkSession, sf_dir: str, start: dt.date = dt.date(2026, 3, 1),
+                          end: dt.date = AS_OF) -> DataFrame:
+    """Tickets opened, closed and still open per organisation and day, for staffing the support desk."""
+    backlog = support.ticket_backlog_by_day(table(spark, sf_dir, "support_tickets"), table(spark, sf_dir, "ticket_closings"),
+                                            start, end)
+    return stored(backlog, "gold/ticket_backlog_by_day", "backlog_date")
+
+
+def ticket_resolution_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long tickets took to close per organisation, month and severity, for service-level reviews."""
+    hours = support.ticket_resolution_by_org_month(table(spark, sf_dir, "support_tickets"), table(spark, sf_dir, "ticket_closings"))
+    return stored(hours, "gold/ticket_resolution_by_org_month", "month")
+
+
+def user_adoption_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which share of each organisation's registered users is active each month, and how many use generative AI."""
+    from ..operators.silver import valid_events as valid_of
+
+    events = valid_of(bronze_events(spark, sf_dir)).select("org_id", "user_id", "usage_date", "genai_tokens")
+    return stored(support.user_adoption_by_org_month(events, table(spark, sf_dir, "org_users")),
+                  "gold/user_adoption_by_org_month", "month")
+
+
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_360(
         marts.usage_meets_billing(gold_measures(spark, sf_dir), revenue_by_org_month(spark, sf_dir)),

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql.types import DateType
 
 TABLES = ["usage_events", "orgs", "org_users", "billing_monthly", "cloud_resources", "support_tickets",
-          "nps_surveys", "marketing_touches", "raw_event_lines"]
+          "nps_surveys", "marketing_touches", "raw_event_lines", "ticket_closings"]
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> pd.DataFrame:

@@ -49,6 +49,9 @@ QUERIES = {
     "anomaly_lookup": q.anomaly_lookup,
     "key_collisions": q.key_collisions,
     "lateness_audit": q.lateness_audit,
+    "ticket_backlog_by_day": q.ticket_backlog_by_day,
+    "ticket_resolution_by_org_month": q.ticket_resolution_by_org_month,
+    "user_adoption_by_org_month": q.user_adoption_by_org_month,
 }
 
 # Results whose row order is part of the answer (newest first).
