@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import exact_sum, month_text, utc_date, zero_if_null
 from ..schemas import GOLD_COLUMNS, MART_KEYS
-from .dedup import dedup_by_key, first_per_key
-from .enrich import one_per_key
+from .dedup import dedup_by_key
+from .enrich import reduce_to_key
 
 
 def _gold_sums() -> list:
@@ -99,7 +99,7 @@ def org_nps_monthly(surveys: DataFrame) -> DataFrame:
 
 
 def org_profile(orgs: DataFrame) -> DataFrame:
-    return one_per_key(orgs, "org_id", ["region", "plan"])
+    return reduce_to_key(orgs, "org_id", ["region", "plan"])
 
 
 def monthly_usage(gold: DataFrame) -> DataFrame:
@@ -242,6 +242,3 @@ def schema_version_by_day(bronze: DataFrame) -> DataFrame:
     day = Window.partitionBy("usage_date")
     return per.withColumn("share", F.col("events") / F.sum("events").over(day))
 
-
-def first_per_org(df: DataFrame, order_col: str) -> DataFrame:
-    return first_per_key(df, ["org_id"], [F.col(order_col)])

@@ -131,6 +131,14 @@ def validate_master(df: DataFrame, table_name: str) -> tuple[DataFrame, DataFram
     return ok, failed
 
 
+def load_rules(table_name: str, keys: Sequence[str]) -> list[Rule]:
+    """The rules a row must meet to be loaded: every part of its key is present, and the table's own rules."""
+    own = master_rules().get(table_name, (None, []))[1]
+    named = {r.name for r in own}
+    present = [Rule(f"{k}_null", f"rule_{k}_present", F.col(k).isNotNull()) for k in keys if f"{k}_null" not in named]
+    return present + own
+
+
 def rule_counts(flagged: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:
     """Rows checked and failed per rule, every rule present even with no failure.
 

@@ -19,7 +19,6 @@ from .enrich import enrich_with_org
 from .marts import daily_features
 from .quality import flag_rules, keep_valid, normalise_usage, quarantine_invalid
 
-RULE_FLAGS = ["rule_event_id_ok", "rule_cost_ok", "rule_unit_ok"]
 VALID_COLUMNS = ["event_id", "org_id", "service", "usage_date", "value_num"] + MEASURES
 SILVER_COLUMNS = VALID_COLUMNS + ["cost_anomaly_flag", "region", "plan"]
 
@@ -62,20 +61,21 @@ class Silver:
 
 
 def build_silver(bronze: DataFrame, orgs: DataFrame, threshold: float | None = None, q: float = 0.99,
-                 factor: float = 2.0) -> Silver:
+                 factor: float = 2.0, one_row_per_org: bool = False) -> Silver:
     """Silver events (valid, flagged, with ``region`` and ``plan``), daily features and quarantine.
 
     ``threshold`` fixes the cost threshold (incremental refreshes hold it); by default it is the
     exact q-quantile of valid cost. Both outputs keep the three rule flags. The daily features
     are aggregated from the flagged events before enrichment: they use no master attribute, and
-    the left join on a one-row-per-key master never changes which events there are.
+    the left join on a one-row-per-key master never changes which events there are. Set
+    ``one_row_per_org`` when ``orgs`` is a loaded master.
     """
     checked = checked_events(bronze)
     valid = keep_valid(checked)
     if threshold is None:
         threshold, _ = cost_threshold(valid, q)
     flagged = flag_cost_anomaly(valid, threshold, factor)
-    events = enrich_with_org(flagged, orgs)
+    events = enrich_with_org(flagged, orgs, one_per_key=one_row_per_org)
     return Silver(
         events=events,
         features=daily_features(flagged),

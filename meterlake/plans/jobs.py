@@ -18,12 +18,17 @@ from pyspark.sql import types as T
 from ..operators.dedup import dedup_by_key, drop_seen
 from ..operators.ingest import BRONZE_COLUMNS
 from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
+from ..operators.quality import flag_rules, load_rules
 from ..operators.silver import Silver, build_silver
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MART_KEYS, TableSpec
-from ..sources.files import add_lineage, overwrite_partitions, read_zone, write_zone
+from ..sources.files import add_lineage, overwrite_partitions, read_csv_typed, read_zone, write_zone
 from ..sources.versioned import VersionedTable, child_dirs
 from ..streaming.ingest import LakePaths, ingest_usage_stream, read_bronze
+from ..streaming.raw import ingest_raw_event_lines, read_raw_bronze
 
+_MART_KEYS = "org_id string, service string, usage_date date, daily_cost_usd double, requests double, genai_tokens double, carbon_kg double, "
+GOLD_SCHEMA = _MART_KEYS + "has_cost_anomaly boolean"
+FEATURES_SCHEMA = _MART_KEYS + "cpu_hours double, storage_gb_hours double, has_cost_anomaly boolean"
 COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
     T.StructField("rows_written", T.LongType()), T.StructField("null_keys", T.LongType()),
@@ -66,42 +71,95 @@ def ingest_extra_masters(spark: SparkSession, tables: Mapping[str, DataFrame], l
     return ingest_masters(spark, tables, lake_root, EXTRA_MASTERS)
 
 
+LOAD_SCHEMA = "table_name string, rows_read bigint, rows_rejected bigint, rows_repeated bigint, rows_loaded bigint"
+
+
+def load_master_file(spark: SparkSession, path: str, spec: TableSpec, lake_root: str) -> tuple[str, int, int, int, int]:
+    """Load one CSV extract into Bronze: rows that break a rule go to quarantine, one valid row per key goes on.
+
+    A row's ``ingest_ts`` is the time its file was written, so loading the same files again writes the
+    same rows. Returns the counts of :func:`load_master_files`.
+    """
+    paths, rules = LakePaths(lake_root), load_rules(spec.name, spec.keys)
+    rows = add_lineage(read_csv_typed(spark, path, spec.schema), clock=F.col("_metadata.file_modification_time"))
+    rows = rows.withColumns({f.name: F.nullif(F.col(f.name), F.lit("")) for f in spec.schema.fields if f.dataType == T.StringType()})
+    flagged = flag_rules(rows, rules).withColumnRenamed("quality_issue", "reasons").drop(*[r.flag for r in rules])
+    rejected = flagged.filter(F.col("reasons").isNotNull())
+    loaded, _ = dedup_by_key(flagged.filter(F.col("reasons").isNull()).drop("reasons"), spec.keys)
+    bronze, quarantine = paths.bronze_master(spec.name), f"{paths.masters_quarantine}/{spec.name}"
+    write_zone(loaded, bronze, "ingest_date")
+    write_zone(rejected, quarantine, "ingest_date")
+    n_read = rows.count()
+    n_loaded = read_zone(spark, bronze, loaded.schema).count()
+    n_rejected = read_zone(spark, quarantine, rejected.schema).count()
+    return spec.name, n_read, n_rejected, n_read - n_rejected - n_loaded, n_loaded
+
+
+def load_master_files(spark: SparkSession, landing: str, lake_root: str,
+                      specs: tuple[TableSpec, ...] = CORE_MASTERS + EXTRA_MASTERS) -> DataFrame:
+    """Load the CSV extracts under ``landing`` (a folder or file named after each table) into Bronze.
+
+    One row per table: rows read, rejected with reasons, repeated (valid rows beyond the first of their
+    key) and loaded.
+    """
+    return spark.createDataFrame([load_master_file(spark, f"{landing}/{s.name}", s, lake_root) for s in specs], LOAD_SCHEMA)
+
+
 def read_bronze_master(spark: SparkSession, lake_root: str, spec: TableSpec) -> DataFrame:
-    return read_zone(spark, LakePaths(lake_root).bronze_master(spec.name))
+    """A loaded master: one row per key, possibly none."""
+    lineage = [T.StructField("ingest_ts", T.TimestampType()), T.StructField("source_file", T.StringType()),
+               T.StructField("ingest_date", T.DateType())]
+    return read_zone(spark, LakePaths(lake_root).bronze_master(spec.name), T.StructType(spec.schema.fields + lineage))
 
 
 def run_silver(spark: SparkSession, lake_root: str, orgs: DataFrame | None = None,
-               threshold: float | None = None) -> Silver:
+               threshold: float | None = None, bronze: DataFrame | None = None) -> Silver:
     """Bronze events and orgs to Silver events, daily features and the quality quarantine.
 
     Silver events and daily features are partitioned by ``usage_date``, the quarantine by
     ``ingest_date``; each write replaces its zone. Daily features are computed from the written
-    Silver events, so the dedup, threshold and join are not run twice.
+    Silver events, so the dedup, threshold and join are not run twice. ``bronze`` defaults to the
+    events that the usage-feed ingest wrote.
     """
     from ..operators.marts import daily_features
     from ..schemas import ORGS
 
     paths = LakePaths(lake_root)
-    bronze = read_bronze(spark, lake_root).select(*BRONZE_COLUMNS)
-    orgs = read_bronze_master(spark, lake_root, ORGS) if orgs is None else orgs
-    silver = build_silver(bronze, orgs, threshold)
+    bronze = read_bronze(spark, lake_root) if bronze is None else bronze
+    loaded = orgs is None
+    orgs = read_bronze_master(spark, lake_root, ORGS) if loaded else orgs
+    silver = build_silver(bronze.select(*BRONZE_COLUMNS), orgs, threshold, one_row_per_org=loaded)
     write_zone(silver.events, paths.silver_events, "usage_date")
-    events = read_zone(spark, paths.silver_events)
+    events = read_zone(spark, paths.silver_events, silver.events.schema)
     write_zone(daily_features(events), paths.daily_features, "usage_date")
     write_zone(silver.quarantine, paths.quality, "ingest_date")
-    return Silver(events=events, features=read_zone(spark, paths.daily_features),
-                  quarantine=read_zone(spark, paths.quality), threshold=silver.threshold)
+    return Silver(events=events, features=read_zone(spark, paths.daily_features, silver.features.schema),
+                  quarantine=read_zone(spark, paths.quality, silver.quarantine.schema), threshold=silver.threshold)
 
 
 def run_gold(spark: SparkSession, lake_root: str) -> DataFrame:
     """Daily features to the Gold mart, partitioned by ``usage_date``, replacing the previous one."""
     paths = LakePaths(lake_root)
-    write_zone(org_daily_usage_by_service(read_zone(spark, paths.daily_features)), paths.gold, "usage_date")
+    write_zone(org_daily_usage_by_service(read_zone(spark, paths.daily_features, FEATURES_SCHEMA)), paths.gold, "usage_date")
     return read_gold(spark, lake_root)
 
 
 def read_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    return read_zone(spark, LakePaths(lake_root).gold).select(*GOLD_COLUMNS)
+    return read_zone(spark, LakePaths(lake_root).gold, GOLD_SCHEMA).select(*GOLD_COLUMNS)
+
+
+def run_lake_from_files(spark: SparkSession, events: str, masters: str, lake_root: str,
+                        files_per_trigger: int | None = None, name_col: str | None = None) -> DataFrame:
+    """The lake's main flow from landing files: JSON Lines events and CSV masters to the Gold usage mart.
+
+    The event files are read as a stream whose checkpoint lies under the root, so a second run reads
+    only new files; masters and the later zones are replaced with the same rows.
+    """
+    load_master_files(spark, masters, lake_root, CORE_MASTERS)
+    ingest_raw_event_lines(spark, events, lake_root, f"{lake_root}/_checkpoints/raw_events",
+                           files_per_trigger=files_per_trigger, name_col=name_col)
+    run_silver(spark, lake_root, bronze=read_raw_bronze(spark, lake_root).withColumnRenamed("file_name", "source_file"))
+    return run_gold(spark, lake_root)
 
 
 @dataclass

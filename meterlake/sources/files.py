@@ -36,8 +36,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write an extract as CSV with a header; NULL is an empty cell, text keeps its outer spaces and is quoted where needed."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Write an extract as CSV with a header, as :func:`read_csv_typed` reads it.
+
+    NULL and empty text are empty cells, text keeps its outer spaces and is quoted where needed, and
+    times keep their microseconds.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
