@@ -138,14 +138,17 @@ def anomaly_zscore(mart: DataFrame, k: float = 3.0, series: list[str] = SERIES,
 
 def anomaly_mad(mart: DataFrame, k: float = 3.5, series: list[str] = SERIES,
                 value: str = "daily_cost_usd") -> DataFrame:
-    """Robust score 0.6745 (x - median) / MAD (Iglewicz and Hoaglin); NULL when MAD is 0."""
+    """Robust score 0.6745 (x - median) / MAD (Iglewicz and Hoaglin); NULL when MAD is 0.
+
+    A NaN cost scores NaN, which is beyond every limit, so the day is flagged.
+    """
     w = Window.partitionBy(*series)
     x = F.col(value)
     with_median = mart.select(*series, "usage_date", value).withColumn("_m", F.median(x).over(w))
     with_mad = with_median.withColumn("_mad", F.median(F.abs(x - F.col("_m"))).over(w))
     score = F.when(F.col("_mad") != 0, F.lit(0.6745) * (x - F.col("_m")) / F.col("_mad"))
     return (with_mad.withColumn("score", score)
-            .withColumn("is_anomaly", _not_nan_beyond(F.col("score"), k))
+            .withColumn("is_anomaly", F.coalesce(F.abs("score") > F.lit(k), F.lit(False)))
             .drop("_m", "_mad"))
 
 

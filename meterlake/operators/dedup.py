@@ -46,12 +46,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFra
 def first_delivery(events: DataFrame, id_col: str = "event_id", clock: str = "ingest_ts",
                    tie: str = "landing_file") -> DataFrame:
     """Event dedup: per non-NULL id the earliest delivery wins (ties: smallest ``tie``); rows
-    without id are all kept, each one its own event."""
-    with_id = events.filter(F.col(id_col).isNotNull())
-    without_id = events.filter(F.col(id_col).isNull())
-    others = [F.col(c).asc_nulls_first() for c in events.columns if c not in (id_col, clock, tie)]
-    first = first_per_key(with_id, [id_col], [F.col(clock).asc_nulls_last(), F.col(tie).asc_nulls_last(), *others])
-    return first.unionByName(without_id)
+    without id are all kept, each one its own event.
+
+    Further ties go by one hash of the other columns, taken before the shuffle, so only the columns
+    that a job needs are shuffled.
+    """
+    others = [c for c in events.columns if c not in (id_col, clock, tie)]
+    payload = F.xxhash64(*[x for c in others for x in (F.col(c), F.col(c).isNull())]) if others else F.lit(0)
+    with_id = events.filter(F.col(id_col).isNotNull()).withColumn("_payload", payload)
+    order = [F.col(clock).asc_nulls_last(), F.col(tie).asc_nulls_last(), F.col("_payload")]
+    return first_per_key(with_id, [id_col], order).drop("_payload").unionByName(events.filter(F.col(id_col).isNull()))
 
 
 def drop_seen(rows: DataFrame, seen: DataFrame, key: str = "event_id") -> DataFrame:

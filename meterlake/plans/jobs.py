@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import dedup_by_key, drop_seen
+from ..operators.dedup import dedup_by_key, drop_seen, has_null_key
 from ..operators.ingest import BRONZE_COLUMNS
 from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
 from ..operators.quality import flag_rules, load_rules
@@ -189,6 +189,50 @@ def publish_serving(spark: SparkSession, gold: DataFrame, serving_root: str, as_
     return Published(usage=usage.read(), snapshot=snapshot.read(), left_out=int(left.get["n"] or 0))
 
 
+#: Business marts: the column that their Gold zone is partitioned by and the key of their serving table.
+BUSINESS_MARTS = {
+    "revenue_by_org_month": ("month", ["org_id", "month"]),
+    "cost_anomaly_mart": ("anomaly_date", ["org_id", "service", "anomaly_date"]),
+    "tickets_by_org_date": ("ticket_date", ["org_id", "ticket_date", "severity"]),
+    "genai_tokens_by_org_date": ("usage_date", ["org_id", "usage_date"]),
+}
+
+
+def store_mart(mart: DataFrame, path: str, by: str) -> DataFrame:
+    """Write a mart partitioned by ``by``, replacing the previous one, and read it back.
+
+    Text is kept in the rows too and partitioned by a copy, as a folder name can't tell '' from NULL.
+    """
+    if mart.schema[by].dataType != T.StringType():
+        write_zone(mart, path, by)
+        return read_zone(mart.sparkSession, path, mart.schema).select(*mart.columns)
+    write_zone(mart.withColumn(f"{by}_part", F.col(by)), path, f"{by}_part")
+    return read_zone(mart.sparkSession, path, T.StructType([*mart.schema.fields, T.StructField(f"{by}_part", T.StringType())])).select(
+        *mart.columns)
+
+
+@dataclass
+class PublishedMart:
+    gold: DataFrame
+    serving: DataFrame
+    left_out: int
+
+
+def publish_business_marts(marts: Mapping[str, DataFrame], lake_root: str) -> dict[str, PublishedMart]:
+    """Store each mart of :data:`BUSINESS_MARTS` in Gold and upsert it into the serving table of its name.
+
+    Rows with a NULL in their key stay in Gold; ``left_out`` counts them.
+    """
+    published = {}
+    for name, mart in marts.items():
+        by, keys = BUSINESS_MARTS[name]
+        gold = store_mart(mart, f"{lake_root}/gold/{name}", by)
+        table = VersionedTable(mart.sparkSession, f"{LakePaths(lake_root).serving}/{name}", keys)
+        table.upsert(gold.filter(~has_null_key(keys)))
+        published[name] = PublishedMart(gold, table.read(), gold.filter(has_null_key(keys)).count())
+    return published
+
+
 @dataclass
 class LakeRun:
     masters: DataFrame
@@ -258,10 +302,7 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     Touched days are recomputed from all of their Bronze events, old and new, so the result equals
     a full rebuild with the same threshold; every other partition is left as it was.
     """
-    from ..operators.anomaly import flag_cost_anomaly
-    from ..operators.enrich import enrich_with_org
     from ..operators.ingest import sort_deliveries
-    from ..operators.marts import daily_features
     from ..operators.silver import valid_events
     from ..streaming.ingest import read_late, read_rejects, write_batch_partitions
 
@@ -294,16 +335,60 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
         for batch in unfinished:
             mark("done", batch)
         return read_gold(spark, lake_root)
+    _rebuild_days(spark, lake_root, days, threshold, orgs)
+    for batch in unfinished:
+        mark("done", batch)
+    return read_gold(spark, lake_root)
+
+
+def _rebuild_days(spark: SparkSession, lake_root: str, days: list[dt.date], threshold: float, orgs: DataFrame) -> None:
+    """Recompute Silver, features and Gold of ``days`` from all of their events; other partitions stay.
+
+    Late events count too once :func:`recover_late_events` has run on the lake.
+    """
+    from ..operators.anomaly import flag_cost_anomaly
+    from ..operators.enrich import enrich_with_org
+    from ..operators.marts import daily_features
+    from ..operators.silver import valid_events
+
+    paths = LakePaths(lake_root)
     in_days = (F.col("event_ts") >= F.lit(dt.datetime.combine(days[0], dt.time()))) & (
         F.col("event_ts") < F.lit(dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())))
-    day_events = valid_events(bronze.filter(in_days)).filter(F.col("usage_date").isin(days))
+    day_events = valid_events(_countable_events(spark, lake_root).filter(in_days)).filter(F.col("usage_date").isin(days))
     events = enrich_with_org(flag_cost_anomaly(day_events, threshold), orgs)
     overwrite_partitions(events, paths.silver_events, "usage_date")
     features = daily_features(read_zone(spark, paths.silver_events).filter(F.col("usage_date").isin(days)))
     overwrite_partitions(features, paths.daily_features, "usage_date")
     overwrite_partitions(org_daily_usage_by_service(features), paths.gold, "usage_date")
-    for batch in unfinished:
-        mark("done", batch)
+
+
+def _countable_events(spark: SparkSession, lake_root: str) -> DataFrame:
+    from ..streaming.ingest import read_late
+
+    bronze = read_bronze(spark, lake_root)
+    recovered = "late_recovered" in child_dirs(spark, f"{lake_root}/refreshes")
+    return bronze.unionByName(read_late(spark, lake_root)) if recovered else bronze
+
+
+def recover_late_events(spark: SparkSession, lake_root: str, threshold: float, orgs: DataFrame) -> DataFrame:
+    """Bring quarantined late events back into Gold by recomputing the days they belong to.
+
+    Days are rebuilt from all of their events, so running it again changes nothing. Late events that
+    break a rule go to the quality quarantine, whose arrival days are rewritten whole. The anomaly
+    threshold is held fixed.
+    """
+    from ..operators.silver import quality_quarantine, valid_events
+    from ..streaming.ingest import read_late
+
+    late = read_late(spark, lake_root)
+    spark.range(1).write.mode("overwrite").parquet(f"{lake_root}/refreshes/late_recovered")
+    arrivals = [r["ingest_date"] for r in quality_quarantine(late).select("ingest_date").distinct().collect()]
+    if arrivals:
+        arrived = _countable_events(spark, lake_root).filter(F.col("ingest_date").isin(arrivals))
+        overwrite_partitions(quality_quarantine(arrived.select(*BRONZE_COLUMNS)), LakePaths(lake_root).quality, "ingest_date")
+    days = sorted(r["usage_date"] for r in valid_events(late).select("usage_date").distinct().collect())
+    if days:
+        _rebuild_days(spark, lake_root, days, threshold, orgs)
     return read_gold(spark, lake_root)
 
 

@@ -57,7 +57,7 @@ def dedup_usage_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    late = _deliveries(spark, sf_dir).late
+    late = stored(_deliveries(spark, sf_dir).late, "quarantine/late_data", "ingest_date")
     return late.select("event_id", "org_id", "service", "event_ts", "cost_usd_increment", "ingest_ts",
                        F.col("source_file").alias("landing_file"), "is_late_data", "ingest_date")
 
@@ -92,7 +92,7 @@ def validate_masters(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name in ("orgs", "org_users", "billing_monthly", "nps_surveys"):
         _, failed = validate_master(table(spark, sf_dir, name), name)
         out = failed if out is None else out.unionByName(failed)
-    return out
+    return stored(out, "quarantine/masters", "table_name")
 
 
 def schema_version_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def valid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     from ..operators.silver import quality_quarantine as quarantine_of
 
-    return quarantine_of(bronze_events(spark, sf_dir)).select(
+    return stored(quarantine_of(bronze_events(spark, sf_dir)), "quarantine/silver_quality", "ingest_date").select(
         "event_id", "org_id", "service", "usage_date", "cost_usd_increment", "unit", "value_num",
         "rule_event_id_ok", "rule_cost_ok", "rule_unit_ok", "quality_issue")
 
@@ -158,8 +158,14 @@ def flag_cost_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomaly.flag_cost_anomaly(valid, threshold).select("event_id", "cost_usd_increment", "cost_anomaly_flag")
 
 
+def _master(spark: SparkSession, sf_dir: str, name: str, key: str, cols: list[str]) -> DataFrame:
+    """A master's attributes written once with one row per key, so that joins with events read it directly."""
+    return stored(enrich.reduce_to_key(table(spark, sf_dir, name), key, cols), f"bronze/{name}")
+
+
 def enrich_with_org(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return enrich.enrich_with_org(valid_events(spark, sf_dir), table(spark, sf_dir, "orgs")).select(
+    orgs = _master(spark, sf_dir, "orgs", "org_id", ["region", "plan"])
+    return enrich.enrich_with_org(valid_events(spark, sf_dir), orgs, one_per_key=True).select(
         "event_id", "org_id", "region", "plan")
 
 
@@ -167,12 +173,16 @@ def enrich_user_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     from ..operators.silver import valid_events as valid_of
 
     rows = valid_of(bronze_events(spark, sf_dir)).select("event_id", "user_id", "resource_id")
-    out = enrich.enrich_user_resource(rows, table(spark, sf_dir, "org_users"), table(spark, sf_dir, "cloud_resources"))
+    users = _master(spark, sf_dir, "org_users", "user_id", ["role", "is_active"])
+    resources = _master(spark, sf_dir, "cloud_resources", "resource_id", ["resource_type"])
+    out = enrich.enrich_user_resource(rows, users, resources, one_per_key=True)
     return out.select("event_id", "user_id", "resource_id", "role", "is_active", "resource_type")
 
 
 def silver(spark: SparkSession, sf_dir: str, threshold: float | None = None):
-    return build_silver(bronze_events(spark, sf_dir), table(spark, sf_dir, "orgs"), threshold)
+    """Silver over Bronze events that are written once, as the threshold and each output read them."""
+    bronze = stored(bronze_events(spark, sf_dir), "bronze/usage_events")
+    return build_silver(bronze, _master(spark, sf_dir, "orgs", "org_id", ["region", "plan"]), threshold, one_row_per_org=True)
 
 
 def build_silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -211,21 +221,24 @@ def gold_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def org_daily_usage_by_service(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Gold mart, written partitioned by ``usage_date`` under a new lake root and read back."""
-    path = jobs.LakePaths(new_run_dir(spark, "lake")).gold
-    write_zone(gold(spark, sf_dir), path, "usage_date")
-    return read_zone(spark, path).select(*GOLD_COLUMNS)
+    return stored(gold(spark, sf_dir), "gold/org_daily_usage_by_service", "usage_date")
+
+
+def _store_mart(mart: DataFrame, name: str) -> DataFrame:
+    """A business mart written to Gold under a new lake root; lookups read it from there."""
+    return jobs.store_mart(mart, f"{new_run_dir(mart.sparkSession, 'lake')}/gold/{name}", jobs.BUSINESS_MARTS[name][0])
 
 
 def revenue_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.revenue_by_org_month(table(spark, sf_dir, "billing_monthly"))
+    return _store_mart(marts.revenue_by_org_month(table(spark, sf_dir, "billing_monthly")), "revenue_by_org_month")
 
 
 def tickets_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.tickets_by_org_date(table(spark, sf_dir, "support_tickets"))
+    return _store_mart(marts.tickets_by_org_date(table(spark, sf_dir, "support_tickets")), "tickets_by_org_date")
 
 
 def genai_tokens_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.genai_tokens_by_org_date(valid_events(spark, sf_dir))
+    return _store_mart(marts.genai_tokens_by_org_date(valid_events(spark, sf_dir)), "genai_tokens_by_org_date")
 
 
 def org_nps_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -298,7 +311,7 @@ def anomaly_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cost_anomaly_mart(spark: SparkSession, sf_dir: str, method: str = "zscore") -> DataFrame:
-    return anomaly.cost_anomaly_mart(gold_measures(spark, sf_dir), method)
+    return _store_mart(anomaly.cost_anomaly_mart(gold_measures(spark, sf_dir), method), "cost_anomaly_mart")
 
 
 # --- serving -------------------------------------------------------------------------------------
@@ -312,8 +325,29 @@ def publish_serving(spark: SparkSession, sf_dir: str) -> DataFrame:
     return published.usage
 
 
+def publish_business_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue, cost anomalies, tickets and token use as their serving tables hold them, in one list."""
+    valid = stored(valid_events(spark, sf_dir), "silver/valid_events")
+    published = jobs.publish_business_marts({
+        "revenue_by_org_month": marts.revenue_by_org_month(table(spark, sf_dir, "billing_monthly")),
+        "cost_anomaly_mart": anomaly.cost_anomaly_mart(marts.daily_measures(valid)),
+        "tickets_by_org_date": marts.tickets_by_org_date(table(spark, sf_dir, "support_tickets")),
+        "genai_tokens_by_org_date": marts.genai_tokens_by_org_date(valid),
+    }, new_run_dir(spark, "lake"))
+    figures = {"billed_usd": "double", "daily_cost_usd": "double", "tickets": "bigint", "genai_tokens": "double"}
+    rows = None
+    for name, mart in published.items():
+        period, served = jobs.BUSINESS_MARTS[name][0], mart.serving
+        item = next((F.col(c) for c in ("service", "severity") if c in served.columns), F.lit(None))
+        part = served.select(F.lit(name).alias("table_name"), "org_id", F.col(period).cast("string").alias("period"),
+                             item.cast("string").alias("item"),
+                             *[(F.col(c) if c in served.columns else F.lit(None)).cast(t).alias(c) for c, t in figures.items()])
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def usage_in_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    usage = gold_measures(spark, sf_dir).withColumnRenamed("daily_cost_usd", "cost_usd")
+    usage = stored(gold_measures(spark, sf_dir).withColumnRenamed("daily_cost_usd", "cost_usd"), "serving/usage", "usage_date")
     return serving.usage_in_range(usage, HOT_ORG, "compute", dt.date(2026, 4, 1), dt.date(2026, 4, 30))
 
 
@@ -378,21 +412,32 @@ def insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
     return t.read().select(*GOLD_COLUMNS)
 
 
+def _lake_of(spark: SparkSession, events: DataFrame, orgs: DataFrame) -> tuple[str, float]:
+    """The root of a new lake built from ``events`` as one batch, and its anomaly threshold."""
+    from ..streaming.ingest import write_batch_partitions
+
+    root = new_run_dir(spark, "lake")
+    paths, sorted_ = jobs.LakePaths(root), sort_deliveries(events)
+    write_batch_partitions(sorted_.bronze, paths.bronze_events, 0)
+    write_batch_partitions(sorted_.late, paths.late, 0)
+    write_batch_partitions(sorted_.rejects, paths.rejects, 0)
+    threshold = jobs.run_silver(spark, root, orgs).threshold
+    jobs.run_gold(spark, root)
+    return root, threshold
+
+
 def refresh_mart_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the lake from deliveries before the cut, then fold in the rest as one increment."""
     events, orgs = table(spark, sf_dir, "usage_events"), table(spark, sf_dir, "orgs")
-    root = new_run_dir(spark, "lake")
-    paths = jobs.LakePaths(root)
-    from ..streaming.ingest import write_batch_partitions
+    root, threshold = _lake_of(spark, events.filter(F.col("ingest_ts") < F.lit(INCREMENT_CUT)), orgs)
+    return jobs.refresh_mart_incremental(spark, events.filter(F.col("ingest_ts") >= F.lit(INCREMENT_CUT)), root, threshold, orgs)
 
-    first = sort_deliveries(events.filter(F.col("ingest_ts") < F.lit(INCREMENT_CUT)))
-    write_batch_partitions(first.bronze, paths.bronze_events, 0)
-    write_batch_partitions(first.late, paths.late, 0)
-    write_batch_partitions(first.rejects, paths.rejects, 0)
-    s = jobs.run_silver(spark, root, orgs)
-    jobs.run_gold(spark, root)
-    return jobs.refresh_mart_incremental(spark, events.filter(F.col("ingest_ts") >= F.lit(INCREMENT_CUT)), root,
-                                         s.threshold, orgs)
+
+def recover_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Gold mart with late events counted on their days, so that late usage isn't missing from cost reports."""
+    orgs = table(spark, sf_dir, "orgs")
+    root, threshold = _lake_of(spark, table(spark, sf_dir, "usage_events"), orgs)
+    return jobs.recover_late_events(spark, root, threshold, orgs)
 
 
 def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:

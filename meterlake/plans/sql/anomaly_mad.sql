@@ -86,5 +86,5 @@ scored AS (
            CASE WHEN mad <> 0 THEN 0.6745 * (daily_cost_usd - m) / mad END AS score
     FROM with_mad
 )
-SELECT *, coalesce(NOT isnan(score) AND abs(score) > 3.5, FALSE) AS is_anomaly
+SELECT *, coalesce(abs(score) > 3.5, FALSE) AS is_anomaly
 FROM scored

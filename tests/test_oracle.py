@@ -49,6 +49,7 @@ QUERIES = {
     "anomaly_lookup": q.anomaly_lookup,
     "key_collisions": q.key_collisions,
     "lateness_audit": q.lateness_audit,
+    "recover_late_events": q.recover_late_events,
     "ticket_backlog_by_day": q.ticket_backlog_by_day,
     "ticket_resolution_by_org_month": q.ticket_resolution_by_org_month,
     "user_adoption_by_org_month": q.user_adoption_by_org_month,
