@@ -89,7 +89,6 @@ EXTRA_MASTERS = (RESOURCES, TICKETS, SURVEYS, TOUCHES)
 RULE_EVENT_ID = "event_id_null"
 RULE_COST = "cost_lt_-0.01"
 RULE_UNIT = "unit_null_with_value"
-EVENT_RULES = (RULE_EVENT_ID, RULE_COST, RULE_UNIT)
 
 # Reasons written to the ingest-rejects quarantine.
 REASON_NO_EVENT_TS = "event_ts_null"

@@ -44,16 +44,6 @@ def bronze_stream(spark: SparkSession, lake_root: str, with_late: bool = False,
     return kept.unionByName(zone(paths.late)) if with_late else kept
 
 
-def dedup_stream(sdf: DataFrame, key: str = "event_id") -> DataFrame:
-    """Dedup forever on ``key`` with Spark's state store; rows without key are never merged.
-
-    State grows with the number of distinct keys. Of two deliveries of a key inside one
-    micro-batch, either may survive.
-    """
-    keyed = sdf.filter(F.col(key).isNotNull()).dropDuplicates([key])
-    return keyed.unionByName(sdf.filter(F.col(key).isNull()))
-
-
 def dedup_within_watermark(sdf: DataFrame, delay: str = "1 hour", key: str = "event_id",
                            event_time: str = "event_ts") -> DataFrame:
     """Bounded-state dedup: an id is forgotten once the watermark passes its event time.
