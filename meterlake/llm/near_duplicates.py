@@ -4,6 +4,9 @@ A register holds the smallest of exponentially distributed values that its hash
 on a logarithmic scale. Registers of a union are the maxima of the parts' registers, and two sets agree in a
 register about as often as they overlap. Documents that agree in a whole band of registers become candidates;
 within groups of candidates, a likelihood estimate from all registers picks the pairs whose full sets are compared.
+
+A large group is first compared in blocks that all hold the document which leads most of their members' bands, so
+that copies of one text are linked after being sent once. Only documents that are still apart then meet in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
-from meterlake.llm.parts import bucket_count, mix, slices, texts_of, word_names, words_of
+from meterlake.llm.parts import BUCKET_BYTES, mix, slices, texts_of, word_names, words_of
 from meterlake.workspace import new_run_dir
 
 #: Bands of registers, and registers in each: sets with an overlap of 0.8 share a band but for 5 in a million.
@@ -26,7 +29,7 @@ BANDS, ROWS = 40, 6
 #: Base of the registers' scale, rate of the exponential values, and highest register.
 BASE, RATE, TOP = 1.001, 20.0, 65534
 
-#: Candidates of one group that are compared in a task; larger groups are compared block by block.
+#: Candidates that are compared with each other at once; larger groups are compared block by block.
 BLOCK = 2000
 
 #: Stands for a missing doc_id.
@@ -107,6 +110,48 @@ def links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[i
     return found
 
 
+def _blocks(count: str):
+    return (1 + F.floor(F.col(count) / BLOCK)).cast("int")
+
+
+def _led_cells(banded: DataFrame) -> DataFrame:
+    """Cells (``doc_id``, ``cell``) in which each document meets the earlier one that leads most of its bands.
+
+    ``banded`` holds ``node``, ``band`` and ``leader``. The followers of one leader are dealt over blocks, and it is in all of them.
+    """
+    led = (banded.where("leader < node").groupBy("node", "leader").count()
+           .groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
+    leaders = led.groupBy("leader").count().select("leader", _blocks("count").alias("blocks"))
+    followers = led.join(leaders, "leader").select(F.col("node").alias("doc_id"), "leader", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    themselves = leaders.select(F.col("leader").alias("doc_id"), "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return followers.unionByName(themselves).select("doc_id", F.xxhash64("leader", "block").alias("cell"))
+
+
+def _largest_parts(table: DataFrame, key: str) -> DataFrame:
+    """The largest part of each ``key`` that has several, and how many documents are ``inside`` and ``outside`` of it."""
+    return (table.groupBy(key, "part").count().groupBy(key)
+            .agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.max("count").alias("inside"), F.sum("count").alias("outside"))
+            .withColumn("outside", F.col("outside") - F.col("inside")).where("outside > 0"))
+
+
+def _cells_of_parts(parts: DataFrame, banded: DataFrame) -> DataFrame:
+    """Cells (``doc_id``, ``cell``) in which candidates meet that are in different parts of their group.
+
+    ``parts`` holds ``group``, ``node`` and ``part``. Where few documents are outside the largest part, they meet their whole
+    group; else candidates meet band by band. Documents of the largest part don't have to meet each other.
+    """
+    split = parts.join(_largest_parts(parts, "group").select("group", "outside"), "group")
+    whole = split.where(F.col("outside") <= BLOCK).select(F.col("group").alias("unit"), "node", "part")
+    by_band = split.where(F.col("outside") > BLOCK).join(banded, "node").select(F.col("band").alias("unit"), "node", "part")
+    units = whole.unionByName(by_band)
+    sizes = _largest_parts(units, "unit").withColumns({"inside": _blocks("inside"), "outside": _blocks("outside")})
+    inner, name = F.col("part") == F.col("largest"), F.xxhash64("node")
+    own = F.when(inner, F.col("outside") + F.pmod(name, "inside")).otherwise(F.pmod(name, "outside")).cast("int")
+    others = F.sequence(F.lit(0), F.col("outside") + F.when(inner, 0).otherwise(F.col("inside")) - 1)
+    return (units.join(sizes, "unit").select("unit", F.col("node").alias("doc_id"), own.alias("own"), F.explode(others).alias("other"))
+            .where("own <> other").select("doc_id", F.xxhash64("unit", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets overlap by at least ``percent``, directly or through others.
 
@@ -132,23 +177,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                 else:
                     bands.append(None)
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].combine_chunks(), "n_shingles": pa.array(sizes, pa.int64()),
-                                              "set_key": pa.array(keys, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
+                                              "set_key": pa.array(keys, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64())),
+                                              "n_bytes": pc.binary_length(part["text"].combine_chunks()).cast(pa.int64())})
 
-    schema, path = "doc_id long, n_shingles long, set_key long, bands array<long>", new_run_dir(spark, "set-sketches")
+    schema, path = "doc_id long, n_shingles long, set_key long, bands array<long>, n_bytes long", new_run_dir(spark, "set-sketches")
     docs.mapInArrow(sketch, schema).write.parquet(path)
     sketched = spark.read.schema(schema).parquet(path)
 
     # Equal sets are one candidate, whatever their number.
     firsts = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("last")).where("a < last").select("band", "a")
-    groups = connected_components(banded.join(shared, "band").select("a", F.col("first").alias("b")))
-
-    sizes = groups.groupBy("root").agg((1 + F.floor(F.count("*") / BLOCK)).cast("int").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = groups.join(sizes, "root").withColumn("own", own).withColumn("other", other).select(
-        F.col("node").alias("doc_id"), F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-    count = bucket_count(docs)
+    banded = firsts.select(F.col("first").alias("node"), F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
+    banded = banded.join(shared, "band").checkpoint()  # far fewer rows than all bands
+    groups = connected_components(banded.select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    groups = groups.join(groups.groupBy("root").count(), "root").withColumnRenamed("root", "group")
+    large = groups.where(F.col("count") > BLOCK).select("group", "node").checkpoint()
+    text_bytes = sketched.agg(F.sum("n_bytes")).first()[0] or 0
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
@@ -157,12 +201,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         found = [x for a, b in zip([0, *ends], ends) for x in links(ids[a:b], shingle_sets(texts[a:b], shingle), percent)]
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    linked = (docs.where("text <> ''").join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
-              .groupBy("bucket").applyInArrow(compare, "a long, b long"))
-    roots = connected_components(linked)
+    def compared(cells: DataFrame) -> DataFrame:
+        """Links between the documents of each cell; buckets are as many as the text that is sent to cells needs."""
+        cells = cells.checkpoint()
+        sent = cells.join(sketched.select("doc_id", "n_bytes"), "doc_id").agg(F.sum("n_bytes")).first()[0] or 0
+        count = 1 + max(sent, text_bytes) // BUCKET_BYTES
+        return (docs.where("text <> ''").join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
+                .groupBy("bucket").applyInArrow(compare, "a long, b long"))
+
+    cells = groups.where(F.col("count") <= BLOCK).select(F.col("node").alias("doc_id"), F.xxhash64("group").alias("cell"))
+    apart = not large.isEmpty()
+    if apart:
+        cells = cells.unionByName(_led_cells(banded.join(large, "node")))
+    roots = connected_components(compared(cells))
+    if apart:
+        parts = large.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("part")).checkpoint()
+        if not _largest_parts(parts, "group").isEmpty():
+            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = connected_components(known.unionByName(compared(_cells_of_parts(parts, banded))))
 
     first = sketched.groupBy("set_key").agg(F.min("doc_id").alias("first")).where("set_key is not null")
     joined = first.join(roots, first["first"] == roots["node"], "left").select("set_key", F.coalesce("root", "first").alias("root"))
     same_id = lambda x: F.when(F.col(x) != NO_ID, F.col(x)).alias(x)
-    return (sketched.drop("bands").join(joined, "set_key", "left").withColumn("component_id", F.coalesce("root", "doc_id"))
+    return (sketched.drop("bands", "n_bytes").join(joined, "set_key", "left").withColumn("component_id", F.coalesce("root", "doc_id"))
             .withColumn("kept", F.col("component_id") == F.col("doc_id")).select(same_id("doc_id"), "n_shingles", same_id("component_id"), "kept"))

@@ -152,6 +152,30 @@ def test_near_duplicates(docs, empty, size):
         assert near_duplicates(empty, size).count() == 0
 
 
+@pytest.mark.parametrize("drift", [0, 1])
+def test_large_groups_of_near_copies_are_sent_a_few_times(spark, monkeypatch, drift):
+    rng, words = np.random.default_rng(4), [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(240):  # copies with a word of their own, or a chain in which each text changes a word of the last one
+        own = words if drift else list(words)
+        own[rng.integers(100)] = f"own{i}"
+        texts.append(" ".join(own))
+    order = rng.permutation(len(texts)).tolist()
+    sets, root = [set(texts[i].split()) for i in order], list(range(len(texts)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    sent, grouped = [], type(spark.range(1).groupBy("id"))
+    plain = grouped.applyInArrow
+    monkeypatch.setattr(grouped, "applyInArrow", lambda self, *a: sent.append(self._df.count()) or plain(self, *a))
+    monkeypatch.setattr("meterlake.llm.near_duplicates.BLOCK", 10)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order)], "doc_id long, text string"), 1).collect()}
+    assert [got[i] for i in range(len(root))] == root
+    assert drift or sum(sent) < 3 * len(texts)
+
+
 def test_quality_learns_from_labels(spark, docs):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(w + "###" * (i % 4 == 0) for w in rng.choice(WORDS, 60)), int(i % 4 > 0)) for i in range(240)]
