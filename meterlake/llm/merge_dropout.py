@@ -1,9 +1,9 @@
 """SentencePiece ids with seeded merge-dropout, and their way back to text.
 
 A merge-type vocabulary builds pieces from characters by merging the best-scored neighbours first. With
-dropout, a keyed hash decides for each possible merge whether it is skipped, so that one word is cut in
-different ways under different keys, always the same way under the same key, and always without loss.
-Merges never cross from a word to the space after it, so each distinct word of a slice is cut once per key.
+dropout, a hash of the seed, the document and the word's place in it decides which merges are skipped, so that a
+word is cut anew wherever it stands, always the same way for the same seed, and always without loss.
+Merges never cross from a word to the space after it, so equal words of a slice that skip the same merges are cut once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -103,17 +102,22 @@ class MergeVocabulary:
         self.size = np.fromiter(map(len, text), np.int64, count)
         self.text, self.begin = np.frombuffer(b"".join(text), np.uint8), np.cumsum(self.size) - self.size
 
-    def _skipped(self, key, start, middle, merged, dropout: float):
-        return mix(mix(key, start), (np.asarray(middle, np.uint64) << np.uint64(32)) | np.asarray(merged, np.uint64)) < np.uint64(dropout * 2**64)
+    @staticmethod
+    def _made(key, number: int, dropout: float):
+        """How many merges are made before the next one is skipped, if each is skipped with the chance ``dropout``."""
+        chance = (mix(key, number) >> np.uint64(11)) * 2.0**-53
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log1p(-chance) / np.log1p(-dropout), 2.0**40).astype(np.int64)
 
     def merge_one(self, symbols: list[int], key: int, dropout: float) -> list[int]:
         """Merge the symbols of one word through an agenda of candidates, best score first, then leftmost."""
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        symbols, agenda = list(symbols), []
+        symbols, agenda, skipped = list(symbols), [], 0
+        left_to_make = int(self._made(np.uint64(key), 0, dropout)) if dropout else -1
 
         def offer(a: int, b: int) -> None:
             merged = self.pairs.get((symbols[a], symbols[b])) if a >= 0 and b < len(symbols) else None
-            if merged is not None and not self._skipped(np.uint64(key), a, b, merged, dropout):
+            if merged is not None:
                 heapq.heappush(agenda, (int(self.rank[merged]), a, b, symbols[a], symbols[b], merged))
 
         for a in range(len(symbols) - 1):
@@ -122,6 +126,11 @@ class MergeVocabulary:
             _, a, b, left, right, merged = heapq.heappop(agenda)
             if symbols[a] != left or symbols[b] != right or after[a] != b:
                 continue
+            if left_to_make == 0:
+                skipped += 1
+                left_to_make = int(self._made(np.uint64(key), skipped, dropout))
+                continue
+            left_to_make -= 1
             symbols[a], symbols[b], after[a] = merged, -1, after[b]
             if after[b] < len(symbols):
                 before[after[b]] = a
@@ -129,27 +138,35 @@ class MergeVocabulary:
             offer(a, after[a])
         return [s for s in symbols if s >= 0]
 
-    def merge_many(self, symbols: np.ndarray, size: np.ndarray, key: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """``merge_one`` for many short words side by side: every round makes the next merge of each word."""
+    def merge_many(self, symbols: np.ndarray, size: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``merge_one`` for many short words side by side: every round makes or skips the next merge of each word.
+
+        A row of ``skips`` holds the numbers of the merges that a word skips, ascending, and then -1. Returns the pieces of all
+        words, how many each has, and how many merges came up in it.
+        """
         word, first = np.repeat(np.arange(len(size)), size), np.cumsum(size) - size
         place, out, kept = np.arange(len(symbols)), symbols.copy(), np.zeros(len(symbols), bool)
+        apart, seen, skipped = np.zeros(len(symbols), bool), np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
         while len(symbols):
             merged = self.table.find(symbols[:-1], symbols[1:])
-            at = np.flatnonzero((merged >= 0) & (word[:-1] == word[1:]))
-            if dropout:
-                begin = first[word[at]]
-                at = at[~self._skipped(key[word[at]], place[at] - begin, place[at + 1] - begin, merged[at], dropout)]
+            at = np.flatnonzero((merged >= 0) & (word[:-1] == word[1:]) & ~apart[:-1])
             heads = np.flatnonzero(np.diff(word[at], prepend=-1))
             best = np.minimum.reduceat((self.rank[merged[at]].astype(np.int64) << 40) | at, heads) & ((1 << 40) - 1) if len(at) else at
-            going = np.zeros(len(size), bool)
-            going[word[best]] = True
+            own, going = word[best], np.zeros(len(size), bool)
+            going[own] = True
             mine = going[word]
             ended = place[~mine]
             out[ended], kept[ended] = symbols[~mine], True
+            skip = skips[own, skipped[own]] == seen[own]
+            seen[own] += 1
+            skipped[own] += skip
+            apart[best[skip]] = True
+            best = best[~skip]
             symbols[best] = merged[best]
+            apart[best - 1] = False  # a merged piece is a new neighbour
             mine[best + 1] = False
-            symbols, word, place = symbols[mine], word[mine], place[mine]
-        return out[kept], np.add.reduceat(kept, first, dtype=np.int64) if len(first) else first
+            symbols, word, place, apart = symbols[mine], word[mine], place[mine], apart[mine]
+        return out[kept], np.add.reduceat(kept, first, dtype=np.int64) if len(first) else first, seen
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and how many each has. ``keys`` holds a 64-bit key for each text."""
@@ -166,34 +183,43 @@ class MergeVocabulary:
         begins = np.flatnonzero(cut)
         words = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
         of = np.searchsorted(ends, begins, side="right") - 1
-        variants, variant = np.unique(keys, return_inverse=True)
-        which = words.indices.to_numpy() * np.int64(len(variants)) + variant[of]
-        used = np.zeros(len(words.dictionary) * len(variants), bool)
-        used[which] = True
-        word, variant = np.divmod(np.flatnonzero(used), len(variants))
-        which = (np.cumsum(used) - 1)[which]
-
-        distinct = words.dictionary.to_pylist()
+        words, of_word = words.dictionary, words.indices.to_numpy()
+        key = mix(keys[of], begins - ends[of])
+
+        distinct = words.to_pylist()
         size = np.fromiter(map(len, distinct), np.int64, len(distinct))
         letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
         symbols = self.letters[letters]
         unknown = np.flatnonzero(symbols < 0)
         spelt, symbols[unknown] = np.unique(letters[unknown], return_inverse=True)
         symbols[unknown] += self.next
-        key = mix(pd.util.hash_array(np.array(distinct, object), categorize=False)[word], variants[variant])
-
-        first, n = (np.cumsum(size) - size)[word], size[word]
-        short = np.flatnonzero(n <= SHORT)
-        flat, count = self.merge_many(symbols[spread(first[short], n[short])], n[short], key[short], dropout)
-        cuts, counts = [flat], np.zeros(len(n), np.int64)
-        counts[short] = count
-        begin = np.zeros(len(n), np.int64)
-        begin[short], total = np.cumsum(count) - count, len(flat)
-        for w in np.flatnonzero(n > SHORT):
-            one = self.merge_one(symbols[first[w] : first[w] + n[w]].tolist(), int(key[w]), dropout)
-            cuts.append(np.array(one, np.int32))
-            begin[w], counts[w], total = total, len(one), total + len(one)
-        flat = np.concatenate(cuts)
+        first, which, total, cuts, counts = np.cumsum(size) - size, np.zeros(len(of_word), np.int64), 0, [], []
+        # Words are cut without skips, then those with a first skip again, and so on; equal words with equal skips are cut once.
+        waiting = np.flatnonzero(size[of_word] <= SHORT)
+        word, at = np.unique(of_word[waiting], return_inverse=True)
+        skips, last = np.full((len(word), 1), -1), np.full(len(waiting), -1)
+        while len(waiting):
+            flat, count, seen = self.merge_many(symbols[spread(first[word], size[word])], size[word], skips)
+            which[waiting], total = total + at, total + len(word)
+            cuts.append(flat)
+            counts.append(count)
+            if not dropout:
+                break
+            last = last + 1 + self._made(key[waiting], skips.shape[1] - 1, dropout)
+            more = np.flatnonzero(last < seen[at])
+            waiting, last = waiting[more], last[more]
+            cut, at = np.unique((at[more] << 16) | last, return_inverse=True)
+            word, skips = word[cut >> 16], np.column_stack([skips[cut >> 16, :-1], cut & 0xFFFF, np.full(len(cut), -1)])
+        known: dict[int, int] = {}
+        for i in np.flatnonzero(size[of_word] > SHORT):
+            w = int(of_word[i])
+            if dropout or w not in known:
+                cuts.append(np.array(self.merge_one(symbols[first[w] : first[w] + size[w]].tolist(), int(key[i]), dropout), np.int32))
+                counts.append(np.array([len(cuts[-1])]))
+                known[w], total = total, total + 1
+            which[i] = known[w]
+        flat, counts = np.concatenate(cuts), np.concatenate(counts)
+        begin = np.cumsum(counts) - counts
         out = flat[spread(begin[which], counts[which])]
         n_ids = np.bincount(of, counts[which], len(texts)).astype(np.int64)
         if (out >= self.count).any():  # letters without a piece of their own become bytes
@@ -230,13 +256,13 @@ def merge_vocabulary(path: str) -> MergeVocabulary:
     return MergeVocabulary(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 8,
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
                   verify: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of the whole text; a column of that name is replaced.
 
     ``dropout`` is the chance that a possible merge is skipped; 0 gives the ids that the SentencePiece library gives, but
-    for the character U+2581, which the library reads as a space and which is kept here. ``seed`` and ``doc_id`` choose one of ``variants``
-    ways to cut each word. A null text has no ids, like an empty one. Other columns are kept. With ``verify``, all ids are
+    for the character U+2581, which the library reads as a space and which is kept here. Each word is cut by ``seed``,
+    ``doc_id`` and its place in the text, so only equal texts under one ``doc_id`` (or none) get equal ids. A null text has no ids, like an empty one. Other columns are kept. With ``verify``, all ids are
     decoded at once and ``lossless`` tells whether they gave the text.
     """
     docs = docs.drop("token_ids", *["lossless"] * verify).withColumns({"text": F.col("text").cast("string"), "doc_id": F.col("doc_id").cast("long")})
@@ -245,7 +271,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         vocabulary = merge_vocabulary(model_path)
         for part in slices(batches, limit=SLICE):
             doc_id = pc.fill_null(part["doc_id"].combine_chunks(), -1).to_numpy()
-            keys = mix(mix(doc_id.view(np.uint64), seed) % np.uint64(variants), seed)
+            keys = mix(mix(doc_id.view(np.uint64)), seed)
             ids, count = vocabulary.encode(pc.fill_null(part["text"].combine_chunks(), ""), keys, dropout)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(ids, pa.int32()))
             part = part.append_column("token_ids", lists)

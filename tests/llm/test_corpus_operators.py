@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_search import search_exact
-from meterlake.llm.merge_dropout import decode_pieces, encode_pieces
+from meterlake.llm.merge_dropout import decode_pieces, encode_pieces, merge_vocabulary
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
 from meterlake.llm.packing import pack_documents
+from meterlake.llm.parts import mix
 from meterlake.llm.quality import fit_quality, score_quality
 from meterlake.llm.repeats import remove_repeats
 from meterlake.llm.token_counts import count_tokens
@@ -117,6 +118,24 @@ def test_merge_dropout_matches_the_library_and_loses_nothing(docs, empty):
     assert encode_pieces(empty, model).count() == 0
 
 
+def test_merge_dropout_cuts_each_occurrence_on_its_own(spark):
+    model, word = _tokenizer("piece_bpe_32k.model"), " international"
+    table = spark.createDataFrame([(i, (word * 400)[1:]) for i in range(20)], "doc_id long, text string").coalesce(1)
+    rows = [r["token_ids"] for r in encode_pieces(table, model).collect()]
+    assert len(set(map(tuple, rows))) == 20
+    vocabulary = merge_vocabulary(model)
+    pieces, cuts, own = {i: p for p, i in vocabulary.piece.items()}, [], []
+    for i in rows[0]:
+        if pieces[i].startswith("▁") and own:
+            cuts.append(tuple(own))
+            own = []
+        own.append(i)
+    assert len(set(cuts)) > 8
+    symbols = [vocabulary.piece[c] for c in word.replace(" ", "▁")]
+    keys = mix(mix(mix(np.zeros(1, np.uint64)), 0), np.arange(400) * len(word))
+    assert rows[0] == [x for k in keys for x in vocabulary.merge_one(symbols, int(k), 0.1)]
+
+
 def test_repeats_go_where_they_stand_again(docs, empty):
     got, seen = {r["doc_id"]: r for r in remove_repeats(docs).collect()}, set()
     for doc, text in enumerate(_texts()):
