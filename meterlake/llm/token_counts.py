@@ -80,8 +80,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
             pairs, n = np.unique(coded.indices.to_numpy() * np.int64(len(texts)) + owner, return_counts=True)
             piece, owner = np.divmod(pairs, max(1, len(texts)))
             home = buckets(word_names(coded.dictionary), count)
-            out = [(0, pack(doc=np.arange(len(ids)), n=np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))),
-                    None, ids)]
+            own, at = np.unique(ids.to_numpy(), return_inverse=True)
+            size = np.bincount(at, np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))).astype(np.int64)
+            out = [(b, pack(n=size[at]), None, pa.array(own[at])) for b, at in by_bucket(buckets(own.view(np.uint64), count))]
             for b, at in by_bucket(home[piece]):
                 own, local = np.unique(piece[at], return_inverse=True)
                 docs_in, doc = np.unique(owner[at], return_inverse=True)

@@ -70,6 +70,17 @@ def test_token_counts(docs, empty):
     assert count_tokens(empty, _tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_sizes_of_documents_are_dealt_over_all_buckets(spark, monkeypatch):
+    made, frame = [], type(spark.range(1))
+    plain = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *a, **b: made.append(plain(*a, **b)) or made[-1])
+    monkeypatch.setattr("meterlake.llm.token_counts.bucket_count", lambda docs: 4)
+    table = spark.range(200).selectExpr("id as doc_id", "'river stone' as text")
+    got = count_tokens(table, _tokenizer("byte_bpe_50k.json"))
+    assert {r["bucket"] for r in made[0].where("pieces is null").select("bucket").collect()} == {0, 1, 2, 3}
+    assert got.where("n_bytes = 11 and n_tokens = 2").count() == 200
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json"), window=256, quantum=64).toPandas()
     for doc, ids in enumerate(_ids("word_bpe_49k.json", [2])):
