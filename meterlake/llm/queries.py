@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.exact_search import search_exact
+from meterlake.llm.importance import resample
 from meterlake.llm.merge_dropout import encode_pieces
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
@@ -96,3 +97,8 @@ def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), verify=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "lossless")
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and a draw of a twentieth of the documents by it."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark").select(F.lit(0).alias("doc_id"), "text"))
