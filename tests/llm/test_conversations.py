@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 import pytest
 
+from meterlake.llm.prefix_trie import NO_ID, prefix_trie
 from meterlake.llm.reply_examples import example_digests, read_examples, reply_examples
 
 SCHEMA = "conv_id long, turn long, role string, text string, example string, n string"
@@ -60,3 +62,41 @@ def test_texts_cannot_pass_for_marks(turns):
 
 def test_no_conversations(turns):
     assert example_digests(reply_examples(turns.limit(0))).count() == 0
+
+
+def _trie(conversations: dict) -> list[tuple]:
+    """All nodes by their definition."""
+    members = defaultdict(list)
+    for c, own in conversations.items():
+        for d in range(len(own) + 1):
+            members[tuple(own[:d])].append(c)
+    out = []
+    for node, own in members.items():
+        below = [n for n in members if n[: len(node)] == node]
+        leaves = sum(not any(len(m) == len(n) + 1 and m[: len(n)] == n for m in below) for n in below)
+        saved = sum((len(members[n]) - 1) * len(n[-1][1].encode()) for n in below if n)
+        ends = ",".join(str(c) for c in sorted(own) if len(conversations[c]) == len(node))
+        out.append((min(own), len(node), min(members[node[:-1]]) if node else None, len(own), sum(len(n) == len(node) + 1 for n in below),
+                    leaves, saved, hashlib.sha256(ends.encode()).hexdigest()))
+    return out
+
+
+@pytest.mark.parametrize("task_turns, merged", [(10**6, 64), (40, 64), (40, 2)])
+def test_prefix_trie(spark, monkeypatch, task_turns, merged):
+    monkeypatch.setattr("meterlake.llm.prefix_trie.TASK_TURNS", task_turns)
+    monkeypatch.setattr("meterlake.llm.prefix_trie.MERGED", merged)
+    rng = random.Random(7)
+    told = {i * 700: [(rng.choice(["user", ""]), rng.choice(["a", "bé", ""])) for _ in range(rng.randrange(6))] for i in range(120)}
+    told |= {90_000 + i: [("user", "same"), ("assistant", "same too")] for i in range(40)}
+    told |= {100_000 + i: [("user", "long")] * (60 + i % 3) for i in range(5)}
+    rows = [(c, i or None, r or None, t or None, "kept", "kept") for c, own in told.items() for i, (r, t) in enumerate(own)]
+    ids = spark.createDataFrame([(c,) for c in told], "conv_id long")
+    got = prefix_trie(spark.createDataFrame(rows, SCHEMA).repartition(5), ids).collect()
+    key = lambda r: (r[1], r[0])
+    assert sorted(map(tuple, got), key=key) == sorted(_trie(told), key=key)
+
+
+def test_prefix_trie_of_odd_rows(spark, turns):
+    assert prefix_trie(turns.limit(0)).count() == 0
+    root = prefix_trie(turns).where("depth = 0").first()
+    assert (root["conv_id"], root["n_convs"], root["parent_conv_id"]) == (NO_ID, 5, None)
