@@ -21,8 +21,9 @@ from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
 from ..operators.quality import flag_rules, load_rules
 from ..operators.silver import Silver, build_silver
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MART_KEYS, TableSpec
+from ..sources.batches import complete_batch, write_batch
 from ..sources.files import add_lineage, overwrite_partitions, read_csv_typed, read_zone, write_zone
-from ..sources.versioned import VersionedTable, child_dirs
+from ..sources.versioned import PartedTable, VersionedTable, child_dirs
 from ..streaming.ingest import LakePaths, ingest_usage_stream, read_bronze
 from ..streaming.raw import ingest_raw_event_lines, read_raw_bronze
 
@@ -182,7 +183,7 @@ def publish_serving(spark: SparkSession, gold: DataFrame, serving_root: str, as_
     (org_id, as_of_date, service); rows with a NULL key are left out and counted."""
     left = Observation("serving_left_out")
     counted = gold.observe(left, F.count_if(F.col("org_id").isNull() | F.col("service").isNull()).alias("n"))
-    usage = VersionedTable(spark, f"{serving_root}/org_daily_usage_by_service", MART_KEYS)
+    usage = PartedTable(spark, f"{serving_root}/org_daily_usage_by_service", MART_KEYS, "usage_date")
     usage.upsert(serving_projection(counted))
     snapshot = VersionedTable(spark, f"{serving_root}/org_top_services_14d", ["org_id", "as_of_date", "service"])
     snapshot.upsert(service_cost_snapshot(gold, as_of, days))
@@ -304,9 +305,13 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     """
     from ..operators.ingest import sort_deliveries
     from ..operators.silver import valid_events
-    from ..streaming.ingest import read_late, read_rejects, write_batch_partitions
+    from ..streaming.ingest import read_late, read_rejects
 
     paths = LakePaths(lake_root)
+    marks = f"{paths.root}/refreshes"
+    for batch in set(child_dirs(spark, f"{marks}/started")) - set(child_dirs(spark, f"{marks}/done")):
+        for zone in (paths.bronze_events, paths.late, paths.rejects):
+            complete_batch(spark, zone, int(batch))
     bronze, late = read_bronze(spark, lake_root), read_late(spark, lake_root)
     delivery = ["source_file", "ingest_ts"]  # a landing file can grow, so its name alone doesn't tell
     ingested = (bronze.select(*delivery).unionByName(late.select(*delivery))
@@ -316,15 +321,14 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
     seen = bronze.select("event_id").unionByName(late.select("event_id")).filter(F.col("event_id").isNotNull())
     split = sort_deliveries(new_files)
     fresh = drop_seen(split.kept, seen)
-    marks = f"{paths.root}/refreshes"
-    batch_id = max([_next_batch_id(spark, paths.bronze_events), *(int(b) + 1 for b in child_dirs(spark, f"{marks}/started"))])
+    batch_id = min([0, *(int(b) for b in child_dirs(spark, f"{marks}/started"))]) - 1  # the stream counts up from 0
     mark = lambda state, batch: spark.range(1).write.mode("overwrite").parquet(f"{marks}/{state}/{batch}")
     mark("started", batch_id)
     fresh = fresh.persist()
     try:
-        write_batch_partitions(fresh.filter(~F.col("is_late_data")), paths.bronze_events, batch_id)
-        write_batch_partitions(fresh.filter(F.col("is_late_data")), paths.late, batch_id)
-        write_batch_partitions(split.rejects, paths.rejects, batch_id)
+        write_batch(fresh.filter(~F.col("is_late_data")), paths.bronze_events, batch_id)
+        write_batch(fresh.filter(F.col("is_late_data")), paths.late, batch_id)
+        write_batch(split.rejects, paths.rejects, batch_id)
     finally:
         fresh.unpersist()
     bronze = read_bronze(spark, lake_root)
@@ -390,9 +394,3 @@ def recover_late_events(spark: SparkSession, lake_root: str, threshold: float, o
     if days:
         _rebuild_days(spark, lake_root, days, threshold, orgs)
     return read_gold(spark, lake_root)
-
-
-def _next_batch_id(spark: SparkSession, bronze_path: str) -> int:
-    ids = [int(name.split("=", 1)[1]) for d in child_dirs(spark, bronze_path)
-           for name in child_dirs(spark, f"{bronze_path}/{d}") if name.startswith("batch_id=")]
-    return (max(ids) + 1) if ids else 0

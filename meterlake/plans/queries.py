@@ -414,13 +414,13 @@ def insert_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _lake_of(spark: SparkSession, events: DataFrame, orgs: DataFrame) -> tuple[str, float]:
     """The root of a new lake built from ``events`` as one batch, and its anomaly threshold."""
-    from ..streaming.ingest import write_batch_partitions
+    from ..sources.batches import write_batch
 
     root = new_run_dir(spark, "lake")
     paths, sorted_ = jobs.LakePaths(root), sort_deliveries(events)
-    write_batch_partitions(sorted_.bronze, paths.bronze_events, 0)
-    write_batch_partitions(sorted_.late, paths.late, 0)
-    write_batch_partitions(sorted_.rejects, paths.rejects, 0)
+    write_batch(sorted_.bronze, paths.bronze_events, 0)
+    write_batch(sorted_.late, paths.late, 0)
+    write_batch(sorted_.rejects, paths.rejects, 0)
     threshold = jobs.run_silver(spark, root, orgs).threshold
     jobs.run_gold(spark, root)
     return root, threshold

@@ -17,23 +17,24 @@ from pyspark.sql import types as T
 _PREFIX = "version-"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that ``path`` lies on, and ``path`` as one of its paths."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    """Names of the visible folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and not s.getPath().getName().startswith("_")]
 
 
 class VersionedTable:
@@ -92,6 +93,90 @@ class VersionedTable:
         return self.publish(insert_absent_rows(self._base(version), new, self.keys), version)
 
 
+class PartedTable(VersionedTable):
+    """A keyed table that stores each value of the key column ``part`` (a day) apart.
+
+    A version holds only the parts that it changed, so an upsert costs what these parts hold; readers take
+    each part from the newest version that has it. Parts that this object wrote itself and has replaced since
+    are removed one version later, so disk use doesn't grow with the number of upserts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], part: str, schema: T.StructType | None = None):
+        super().__init__(spark, root, keys, schema)
+        self.part, self._own, self._replaced = part, set(), []
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def versions(self) -> list[int]:
+        found = [name for name in child_dirs(self.spark, self.root) if path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")]
+        return sorted(int(name.split("=", 1)[1]) for name in found)
+
+    def parts(self, before: int | None = None) -> dict[str, int]:
+        """The folder name of each part, and the newest version that holds it."""
+        return {name: v for v in self.versions() if before is None or v < before for name in child_dirs(self.spark, self._path(v))}
+
+    def _read(self, parts: dict[str, int]) -> DataFrame | None:
+        if not parts:
+            return None
+        reader = self.spark.read.option("basePath", self.root)
+        reader = reader if self.schema is None else reader.schema(self.schema)
+        return reader.parquet(*(f"{self._path(v)}/{name}" for name, v in parts.items())).drop("version")
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as of ``version`` (default: newest); None when it has no rows."""
+        return self._read(self.parts(None if version is None else version + 1))
+
+    def publish(self, df: DataFrame, version: int | None = None) -> int:
+        """Write the parts that ``df`` has rows for, replacing these parts whole.
+
+        Rows are sorted by key, and Parquet bloom filters on the first key let lookups skip files.
+        """
+        version = 1 + max(self.versions(), default=-1) if version is None else version
+        before = self.parts(before=version)
+        (df.hint("rebalance", self.part).sortWithinPartitions(self.part, *self.keys)
+         .write.mode("overwrite").option(f"parquet.bloom.filter.enabled#{self.keys[0]}", "true")
+         .partitionBy(self.part).parquet(self._path(version)))
+        self._clean(version, before)
+        return version
+
+    def _clean(self, version: int, before: dict[str, int]) -> None:
+        fs, _ = file_system(self.spark, self.root)
+        for path in self._replaced:
+            fs.delete(file_system(self.spark, path)[1], True)
+        new = child_dirs(self.spark, self._path(version))
+        self._replaced = [f"{self._path(before[name])}/{name}" for name in new if (before.get(name), name) in self._own]
+        self._own |= {(version, name) for name in new}
+
+    def upsert(self, new: DataFrame, version: int | None = None) -> int:
+        """New rows replace old ones by key; only parts that have other rows afterwards are written."""
+        return self._merge(upsert_rows, new, version)
+
+    def insert_if_absent(self, new: DataFrame, version: int | None = None) -> int:
+        return self._merge(insert_absent_rows, new, version)
+
+    def _merge(self, merge, new: DataFrame, version: int | None) -> int:
+        new = new.persist()
+        try:
+            held = self._read(self.parts(before=version))
+            if held is None:
+                return self.publish(new, version)
+            held = held.select(*new.columns)
+            named = [r[0] for r in new.select(self.part).distinct().collect()]  # days, or other values that are few
+            old = held.filter(F.col(self.part).isin(named))
+            merged = merge(old, new, self.keys).persist()
+            try:
+                print_of = lambda rows, name: rows.groupBy(self.part).agg(
+                    F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).alias(name))
+                changed = [r[0] for r in print_of(merged, "after").join(print_of(old, "before"), self.part, "left")
+                           .filter(~F.col("after").eqNullSafe(F.col("before"))).select(self.part).collect()]
+                return self.publish(merged.filter(F.col(self.part).isin(changed)), version)
+            finally:
+                merged.unpersist()
+        finally:
+            new.unpersist()
+
+
 def _check_keys(df: DataFrame, keys: Sequence[str]) -> None:
     if not keys:
         raise ValueError("a keyed table needs at least one key column")

@@ -6,19 +6,19 @@ The feed is a folder of landing files read as a stream. Each micro-batch goes th
 * rows without event time go to rejects;
 * within the batch, the earliest delivery of each id is picked with a ranking window (a streaming
   ``dropDuplicates`` would keep an arbitrary one of two deliveries in the same batch);
-* ids already kept by earlier batches are removed with an anti join against the ``event_id``
-  column of Bronze and late quarantine, which are the durable record of every kept id, so
-  repeats stay dropped across restarts however late they come;
+* ids already kept by earlier batches are dropped. The stream keeps every id it has seen as keyed
+  state on local disk, saved to the checkpoint by its changes, so a batch costs what its own rows
+  cost, however long the history is, and repeats stay dropped across restarts however late they come;
 * kept rows are split by lateness into Bronze and late quarantine.
 
-Every sink is partitioned by ``ingest_date`` and ``batch_id`` and written with dynamic partition
-overwrite, and a batch marker is written last: a replayed batch either is skipped (marker present)
-or rewrites exactly its own partitions. Rows without id are never merged.
+Every sink is partitioned by ``ingest_date`` and ``batch_id``, and a batch's files are written once
+(see ``sources/batches.py``): a batch that is replayed after a stop completes what is missing, so
+streams that read Bronze see each row once. Rows without id are never merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from ..operators.dedup import drop_seen, first_delivery
 from ..operators.ingest import BRONZE_COLUMNS, REJECT_COLUMNS, reject_timeless, with_delivery_lineage
 from ..operators.quality import late_flag
 from ..schemas import DELIVERED_EVENT_SCHEMA
+from ..sources.batches import staged_batches, write_batch
 from ..sources.versioned import child_dirs, path_exists
 
 
@@ -42,12 +43,16 @@ def read_delivery_stream(spark: SparkSession, path: str, schema: T.StructType =
     return reader.load(path)
 
 
-def write_batch_partitions(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ("ingest_date",)) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing only that batch's partitions."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .hint("rebalance", *partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+def with_new_ids(events: DataFrame) -> DataFrame:
+    """The event stream, and for each id that it brings for the first time a row with only ``new_id``.
+
+    Which of several deliveries in a micro-batch is kept isn't left to the state: it only tells new ids.
+    """
+    spark = events.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    ids = events.filter(F.col("event_ts").isNotNull() & F.col("event_id").isNotNull()).select(F.col("event_id").alias("new_id"))
+    return events.withColumn("new_id", F.lit(None).cast("string")).unionByName(ids.dropDuplicates(["new_id"]), allowMissingColumns=True)
 
 
 class LakePaths:
@@ -98,54 +103,56 @@ class EventIngest:
     def _marker(self, batch_id: int) -> str:
         return f"{self.paths.batches}/batch_id={batch_id}"
 
-    def _seen_ids(self, batch_id: int) -> DataFrame | None:
-        """``event_id`` of every row kept by earlier batches."""
-        parts = []
-        for path, schema in ((self.paths.bronze_events, BRONZE_SCHEMA), (self.paths.late, BRONZE_SCHEMA)):
-            if child_dirs(self.spark, path):
-                zone = self.spark.read.schema(schema).parquet(path)
-                parts.append(zone.filter((F.col("batch_id") < batch_id) & F.col("event_id").isNotNull())
-                             .select("event_id"))
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    def _refreshed_ids(self) -> DataFrame | None:
+        """``event_id`` of rows that refreshes added beside the stream, in batches numbered below zero."""
+        parts = [self.spark.read.schema(BRONZE_SCHEMA).parquet(path).filter((F.col("batch_id") < 0) & F.col("event_id").isNotNull()).select("event_id")
+                 for path in (self.paths.bronze_events, self.paths.late) if any(b < 0 for b in staged_batches(self.spark, path))]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch of :func:`with_new_ids`."""
         if path_exists(self.spark, f"{self._marker(batch_id)}/_SUCCESS"):
+            batch.write.format("noop").mode("overwrite").save()  # the next batch needs this one's state
             return
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        both = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch_partitions(reject_timeless(rows).select(*REJECT_COLUMNS), self.paths.rejects, batch_id)
-            timed = rows.filter(F.col("event_ts").isNotNull())
-            first = first_delivery(timed, clock=self.clock, tie=self.source)
-            seen = self._seen_ids(batch_id)
-            if seen is not None:
-                first = drop_seen(first, seen)
+            rows = both.filter(F.col("new_id").isNull()).drop("new_id")
+            write_batch(reject_timeless(rows).select(*REJECT_COLUMNS), self.paths.rejects, batch_id)
+            first = first_delivery(rows.filter(F.col("event_ts").isNotNull()), clock=self.clock, tie=self.source)
+            new = both.filter(F.col("new_id").isNotNull()).select(F.col("new_id").alias("event_id"))
+            first = first.join(new, "event_id", "left_semi").unionByName(first.filter(F.col("event_id").isNull()))
+            refreshed = self._refreshed_ids()
+            if refreshed is not None:
+                first = drop_seen(first, refreshed)
             kept = (with_delivery_lineage(first, self.source)
                     .withColumn("is_late_data", late_flag("event_ts", self.clock, self.allowed_hours))
                     .select(*BRONZE_COLUMNS)
                     .persist(StorageLevel.MEMORY_AND_DISK))
             try:
-                write_batch_partitions(kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id)
-                write_batch_partitions(kept.filter(F.col("is_late_data")), self.paths.late, batch_id)
+                write_batch(kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id)
+                write_batch(kept.filter(F.col("is_late_data")), self.paths.late, batch_id)
             finally:
                 kept.unpersist()
-            stats = rows.agg(F.count(F.lit(1)).alias("rows_in"), F.max("event_ts").alias("max_event_ts"))
-            stats.coalesce(1).write.mode("overwrite").parquet(self._marker(batch_id))
+            self.record(rows, batch_id)
         finally:
-            rows.unpersist()
+            both.unpersist()
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Note a batch as done, with the number of its rows and their latest event time."""
+        stats = rows.agg(F.count(F.lit(1)).alias("rows_in"), F.max("event_ts").alias("max_event_ts"))
+        stats.coalesce(1).write.mode("overwrite").parquet(self._marker(batch_id))
 
 
 def ingest_usage_stream(spark: SparkSession, landing: str, lake_root: str, checkpoint: str,
                         fmt: str = "parquet", files_per_trigger: int | None = None, allowed_hours: float = 1.0,
-                        schema: T.StructType = DELIVERED_EVENT_SCHEMA) -> StreamingQuery:
+                        schema: T.StructType = DELIVERED_EVENT_SCHEMA, body: type[EventIngest] = EventIngest) -> StreamingQuery:
     """Ingest the landing files present into Bronze, late quarantine and rejects, then stop.
 
     A rerun with the same checkpoint resumes after the last committed batch and adds nothing when
     no new file has landed.
     """
-    stream = read_delivery_stream(spark, landing, schema, fmt, files_per_trigger)
-    query = (stream.writeStream.foreachBatch(EventIngest(spark, lake_root, allowed_hours))
+    stream = with_new_ids(read_delivery_stream(spark, landing, schema, fmt, files_per_trigger))
+    query = (stream.writeStream.foreachBatch(body(spark, lake_root, allowed_hours))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -1,6 +1,6 @@
 """Streams fed by the usage feed or by the Bronze zone the ingest stream writes.
 
-Bronze is the stream bus: it holds each kept event once, so downstream streams (live metrics,
+Bronze is the stream bus: it holds each kept event once, in a file whose name never changes, so downstream streams (live metrics,
 anomaly alerts, the serving table) need no dedup of their own and can run with Spark's stateful
 operators: watermarked window aggregation, plain keyed aggregation in update mode, or an
 append-only file sink, whose log makes every alert appear exactly once across restarts.
@@ -19,7 +19,7 @@ from ..functions.columns import exact_sum
 from ..operators.anomaly import flag_cost_anomaly
 from ..operators.quality import flag_rules, keep_valid, normalise_usage
 from ..schemas import MART_KEYS
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import PartedTable, file_system
 from .ingest import BRONZE_SCHEMA, DELIVERED_EVENT_SCHEMA, LakePaths, read_delivery_stream
 
 
@@ -35,6 +35,8 @@ def bronze_stream(spark: SparkSession, lake_root: str, with_late: bool = False,
     paths = LakePaths(lake_root)
 
     def zone(path: str) -> DataFrame:
+        fs, folder = file_system(spark, path)
+        fs.mkdirs(folder)  # a stream may start before the ingest has written anything
         reader = spark.readStream.schema(BRONZE_SCHEMA)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -111,14 +113,14 @@ def live_usage_metrics(spark: SparkSession, lake_root: str, table_root: str, che
     yet closed; every emitted row is a full total, so upserting it by key (version = batch id) is
     safe to replay. A restart continues the aggregation state from the checkpoint.
     """
-    table = VersionedTable(spark, table_root, METRICS_KEYS)
+    table = PartedTable(spark, table_root, [*METRICS_KEYS, "window_date"], "window_date")
     agg = hourly_usage(bronze_stream(spark, lake_root, with_late=True, files_per_trigger=files_per_trigger), delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, version=batch_id)
+        table.upsert(batch.withColumn("window_date", F.to_date("window_start")), version=batch_id)
 
     _run_available(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return table.read()
+    return table.read().drop("window_date")
 
 
 def anomaly_alerts(kept: DataFrame, threshold: float, factor: float = 2.0) -> DataFrame:
@@ -159,10 +161,10 @@ def stream_to_serving(spark: SparkSession, lake_root: str, table_root: str, chec
 
     The totals live in the aggregation's state store (one row per org, service and day), so a
     micro-batch emits only the days it touched; the upsert publishes version ``batch_id``, built on
-    the newest version before it, so a replayed batch rewrites the same version identically. Each
-    version is a whole copy of the table (Gold-sized: organisations x services x days, not events).
+    the newest version before it, so a replayed batch rewrites the same version identically. A version
+    holds only the days that its micro-batch changed.
     """
-    table = VersionedTable(spark, table_root, MART_KEYS)
+    table = PartedTable(spark, table_root, MART_KEYS, "usage_date")
     totals = daily_usage_totals(bronze_stream(spark, lake_root, files_per_trigger=files_per_trigger), threshold, factor)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
