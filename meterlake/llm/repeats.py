@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from meterlake.llm.parts import bucket_count, buckets, by_bucket, mix, numbers, pack, slices, spread, unpack, word_names, words_of
+from meterlake.llm.parts import SLICE_BYTES, bucket_count, buckets, by_bucket, mix, numbers, pack, slices, spread, unpack, word_names, words_of
 
 #: Longest symbols, in words, that may join in each round of pairing.
 ROUNDS = (1, 2)
@@ -124,6 +124,17 @@ def _joined(parts: list[bytes], *names: str) -> list[np.ndarray]:
         np.uint64 if n == "name" else np.int64) for n in names]
 
 
+def _joined_texts(parts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Packed texts in batches of about ``SLICE_BYTES``, however small the parts are."""
+    held, size = [], 0
+    for number, part in enumerate(parts, 1):
+        held.append(unpack(part))
+        size += held[-1].nbytes
+        if size >= SLICE_BYTES or number == len(parts):
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+
+
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """``docs`` without the words of passages that also start earlier, and with ``n_words`` and ``n_removed``.
 
@@ -185,19 +196,21 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     names_of_columns = docs.columns
     id_at, text_at = str(names_of_columns.index("doc_id")), names_of_columns.index("text")
 
-    def marked(texts: pa.RecordBatch, places: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def read_places(places: pa.Table) -> list[np.ndarray]:
+        return _joined(places["part"].to_pylist(), "doc_id", "start", "n")
+
+    def marked(texts: pa.RecordBatch, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each place on record, the row of its document, the first word and how many starts follow."""
-        doc_id, start, n = _joined(places["part"].to_pylist(), "doc_id", "start", "n")
+        doc_id, start, n = places
         own = pc.fill_null(texts[id_at], NO_ID).to_numpy()
         order = np.argsort(own, kind="stable")
         low, high = np.searchsorted(own[order], doc_id), np.searchsorted(own[order], doc_id, side="right")
         return order[spread(low, high - low)], np.repeat(start, high - low), np.repeat(n, high - low)
 
     def compare_windows(texts: pa.Table, places: pa.Table) -> pa.Table:
-        out = []
-        for part in texts["part"].to_pylist():
-            rows = unpack(part)
-            row, start, n = marked(rows, places)
+        out, known = [], read_places(places)
+        for rows in _joined_texts(texts["part"].to_pylist()):
+            row, start, n = marked(rows, known)
             near, row = np.unique(row, return_inverse=True)  # texts without a repeated landmark end here
             starts, words = words_of(pc.fill_null(rows[str(text_at)].take(pa.array(near)), ""))
             names = word_names(words)
@@ -232,12 +245,11 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
         return _table([*_places(doc_id[at], start[at], count), *_passed(parts)])
 
     def cut(texts: pa.Table, places: pa.Table) -> pa.Table:
-        out = []
-        for part in texts["part"].to_pylist():
-            rows = unpack(part)
+        out, known = [], read_places(places)
+        for rows in _joined_texts(texts["part"].to_pylist()):
             text = rows[str(text_at)]
             starts, words = words_of(pc.fill_null(text, ""))
-            row, start, n = marked(rows, places)
+            row, start, n = marked(rows, known)
             drop = np.zeros(len(words), bool)
             drop[spread(starts[row] + start, n + length - 1)] = True
             kept = np.concatenate([[0], np.cumsum(~drop)])[starts]
