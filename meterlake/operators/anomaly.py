@@ -17,6 +17,8 @@ from decimal import ROUND_CEILING, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import is_finite
+
 
 def rank_of_quantile(q: float, n: int) -> int:
     """1-based rank of the discrete q-quantile: the smallest k with k >= q * n (exact arithmetic)."""
@@ -34,21 +36,28 @@ def exact_quantile(df: DataFrame, col: str, q: float = 0.99, *, buckets: int = 5
     num = df.select(v.alias("v")).filter(F.col("v").isNotNull())
     # One pass counts the values and brackets rank k with a sketch over the non-NaN values. The
     # bracket is checked by exact counts below, never trusted: when it misses (many NaNs move k
-    # away from q x n), the histogram pass narrows from the side that holds k.
+    # away from q x n), the histogram pass narrows from the side that holds k. Infinities are only counted.
     margin = 3.0 / accuracy
     first = num.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.isnan("v")).alias("nan"),
-        F.percentile_approx(F.when(~F.isnan("v"), F.col("v")), [max(0.0, q - margin), min(1.0, q + margin)],
+        F.count_if(F.col("v") == F.lit(math.inf)).alias("above"),
+        F.count_if(F.col("v") == F.lit(-math.inf)).alias("below"),
+        F.percentile_approx(F.when(is_finite(F.col("v")), F.col("v")), [max(0.0, q - margin), min(1.0, q + margin)],
                             accuracy).alias("b"),
     ).first()
-    n, nan = int(first["n"]), int(first["nan"])
+    n, nan, above, below = (int(first[c]) for c in ("n", "nan", "above", "below"))
     if n == 0:
         return 0.0, 0
     k = rank_of_quantile(q, n)
     if k > n - nan:
-        return float("nan"), n
-    finite = num.filter(~F.isnan("v"))
+        return math.nan, n
+    if k > n - nan - above:
+        return math.inf, n
+    if k <= below:
+        return -math.inf, n
+    k -= below
+    finite = num.filter(is_finite(F.col("v")))
     lo, hi = first["b"]
     while True:
         value = _select_in_bracket(finite, k, lo, hi, buckets, max_exact)
@@ -61,9 +70,10 @@ def _select_in_bracket(finite: DataFrame, k: int, lo: float, hi: float, buckets:
                        max_exact: int) -> float | tuple[float, float]:
     """One narrowing pass: the k-th value, or a tighter (lo, hi) that holds it."""
     v = F.col("v")
-    width = (hi - lo) / buckets
-    if hi > lo and math.isfinite(width) and width > 0:
-        inner = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+    width = hi / buckets - lo / buckets
+    if hi > lo and width > 0:
+        place = (v - F.lit(lo)) / F.lit(width) if math.isfinite(hi - lo) else v / F.lit(width) - F.lit(lo / width)
+        inner = F.least(F.floor(place).cast("int"), F.lit(buckets - 1))
     else:
         inner = F.lit(0)
     bucket = F.when(v < F.lit(lo), F.lit(-1)).when(v > F.lit(hi), F.lit(buckets)).otherwise(inner)
@@ -76,7 +86,7 @@ def _select_in_bracket(finite: DataFrame, k: int, lo: float, hi: float, buckets:
             b_lo, b_hi, count = row["lo"], row["hi"], row["c"]
             if b_lo == b_hi:
                 return float(b_lo)
-            if count <= max_exact or not math.isfinite(b_hi - b_lo):
+            if count <= max_exact:
                 return _kth_in_range(finite, k - below, b_lo, b_hi)
             return float(b_lo), float(b_hi)
         below += row["c"]
@@ -111,6 +121,38 @@ def approx_quantile(df: DataFrame, col: str, q: float = 0.99, accuracy: int = 10
     return float(p), n
 
 
+#: Size of a day's cost sketch: ranks are right within about 0.15 % of all values, in some 60 KB.
+SKETCH_SIZE = 4000
+
+COST_SUMMARY = "costs bigint, nan_costs bigint, sketch binary, usage_date date"
+
+
+def cost_summaries(events: DataFrame, cost: str = "cost_usd_increment") -> DataFrame:
+    """One small summary of each day's costs, which can be merged with others: their numbers and a quantile sketch.
+
+    The sketch holds NaN as an infinity, as it would leave NaN out.
+    """
+    return events.filter(F.col(cost).isNotNull()).groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("costs"), F.count_if(F.isnan(cost)).alias("nan_costs"),
+        F.kll_sketch_agg_double(F.nanvl(F.col(cost), F.lit(math.inf)), F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def threshold_by_day(summaries: DataFrame, q: float = 0.99) -> DataFrame:
+    """The approximate ``q``-quantile of all costs up to each day: ``usage_date``, ``threshold`` and ``valid_events``.
+
+    ``summaries`` may hold several for a day, as from events that came later. NaN orders above every number. Running
+    merges take one task, which sees one summary for each day and never an event.
+    """
+    merged = F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE))
+    of_day = summaries.groupBy("usage_date").agg(F.sum("costs").alias("costs"), F.sum("nan_costs").alias("nan_costs"), merged.alias("sketch"))
+    so_far = Window.orderBy("usage_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = of_day.select("usage_date", F.sum("costs").over(so_far).alias("n"), F.sum("nan_costs").over(so_far).alias("nan"),
+                            merged.over(so_far).alias("sketch"))
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    is_nan = (found == F.lit(math.inf)) & (F.ceil(F.lit(repr(q)).cast("decimal(10,9)") * F.col("n")) > F.col("n") - F.col("nan"))
+    return running.select("usage_date", F.when(is_nan, F.lit(math.nan)).otherwise(found).alias("threshold"), F.col("n").alias("valid_events"))
+
+
 def flag_cost_anomaly(events: DataFrame, threshold: float, factor: float = 2.0,
                       cost: str = "cost_usd_increment") -> DataFrame:
     """``cost_anomaly_flag``: cost strictly above ``factor`` x ``threshold`` (NaN cost is above)."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import utc_date
+from ..functions.columns import hours_before, utc_date
 from ..schemas import EVENT_FIELDS, GOLD_COLUMNS
 from .quality import Rule, event_rules, master_rules, rule_counts
 
@@ -19,20 +19,17 @@ def key_collisions(events: DataFrame, key: str = "event_id", payload: Sequence[s
                    clock: str = "ingest_ts") -> DataFrame:
     """Ids delivered more than once: deliveries, distinct payloads, and redelivery or conflict.
 
-    Payloads compare field by field with NULL equal to NULL and NaN equal to NaN, which is how
-    grouping compares values: a first aggregation folds each (id, payload) to one row, a second
-    counts them per id. No delivery is compared with another pairwise.
+    A first pass counts ids alone; only deliveries of repeated ids are then compared, so the payloads of all
+    others never travel. Payloads compare field by field with NULL equal to NULL and NaN equal to NaN, which is how
+    grouping compares values: one aggregation folds each (id, payload) to one row, the next counts them per id.
     """
-    fields = [c for c in payload]
-    per_payload = (events.filter(F.col(key).isNotNull())
-                   .groupBy(key, *fields)
+    keyed = events.filter(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
+    per_payload = (keyed.join(repeated, key, "left_semi").groupBy(key, *[c for c in payload if c != key])
                    .agg(F.count(F.lit(1)).alias("n"), F.min(clock).alias("lo"), F.max(clock).alias("hi")))
     out = per_payload.groupBy(key).agg(
-        F.sum("n").cast("bigint").alias("deliveries"),
-        F.count(F.lit(1)).cast("bigint").alias("payloads"),
-        F.min("lo").alias("first_ingest_ts"),
-        F.max("hi").alias("last_ingest_ts"),
-    ).filter(F.col("deliveries") > 1)
+        F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("payloads"),
+        F.min("lo").alias("first_ingest_ts"), F.max("hi").alias("last_ingest_ts"))
     return out.select(key, "deliveries", "payloads",
                       F.when(F.col("payloads") == 1, "redelivery").otherwise("conflict").alias("kind"),
                       "first_ingest_ts", "last_ingest_ts")
@@ -59,6 +56,36 @@ def lateness_audit(events: DataFrame, delays_hours: Sequence[int] = (1, 2, 6, 24
         F.floor(F.col("max_delay_us") / F.lit(60_000_000)).cast("bigint").alias("max_delay_minutes"))
 
 
+def watermark_drops(events: DataFrame, delay_hours: float = 1.0, batch_col: str = "landing_file", clock: str = "ingest_ts") -> DataFrame:
+    """What a watermark would cost a stream that reads one file per micro-batch: deliveries and those dropped as too late.
+
+    Files come in the order of their first arrival. A batch's watermark is the latest event time of all batches before the
+    previous one, cut to the millisecond, less ``delay_hours``; a delivery at or before it is dropped. Returns a row for each
+    file: ``batch`` (from 0), ``watermark``, ``deliveries`` and ``dropped_deliveries``.
+
+    Files are put in order day by day and days are chained by one row each, so no task sees all files.
+    """
+    files = events.groupBy(batch_col).agg(F.min(clock).alias("first"), F.max("event_ts").alias("latest"), F.count(F.lit(1)).alias("deliveries"))
+    files = files.withColumn("day", utc_date("first"))
+    order = Window.partitionBy("day").orderBy("first", batch_col)
+    placed = files.withColumns({"place": F.row_number().over(order), "next": F.lead("first").over(order),
+                                "seen": F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, -2))})
+    days = placed.groupBy("day").agg(F.count(F.lit(1)).alias("files"), F.max("latest").alias("latest"),
+                                     F.max(F.when(F.col("next").isNotNull(), F.col("latest"))).alias("but_last"))
+    chain = Window.orderBy("day")
+    earlier, before_last = (chain.rowsBetween(Window.unboundedPreceding, n) for n in (-1, -2))
+    days = days.select("day", F.coalesce(F.sum("files").over(earlier), F.lit(0)).alias("files_before"), F.max("latest").over(earlier).alias("all_before"),
+                       F.greatest(F.max("latest").over(before_last), F.lag("but_last").over(chain)).alias("but_last_before"))
+    known = F.greatest("seen", F.when(F.col("place") == 1, F.col("but_last_before")).otherwise(F.col("all_before")))
+    batches = placed.join(days, "day").select(batch_col, (F.col("files_before") + F.col("place") - 1).alias("batch"),
+                                              hours_before(F.date_trunc("millisecond", known), delay_hours).alias("watermark"), "deliveries")
+    timed = events.select(F.col(batch_col).alias("_file"), "event_ts")
+    late = (timed.join(batches.select(F.col(batch_col).alias("_file"), "watermark"), "_file").filter(F.col("event_ts") <= F.col("watermark"))
+            .groupBy("_file").agg(F.count(F.lit(1)).alias("dropped")))
+    return batches.join(late, F.col(batch_col).eqNullSafe(F.col("_file")), "left").select(
+        batch_col, "batch", "watermark", "deliveries", F.coalesce("dropped", F.lit(0)).alias("dropped_deliveries"))
+
+
 def hot_key_buckets(events: DataFrame, key: str = "org_id", max_rows: int = 10_000) -> DataFrame:
     """Rows per key and how many buckets keep each bucket within ``max_rows``; hot = more than one."""
     counts = events.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("events"))

@@ -62,18 +62,21 @@ def genai_tokens_by_org_date(silver: DataFrame) -> DataFrame:
             .agg(exact_sum("genai_tokens").alias("genai_tokens"), exact_sum("cost_usd_increment").alias("cost_usd")))
 
 
-def revenue_by_org_month(billing: DataFrame) -> DataFrame:
-    """Monthly revenue per (org_id, month as stored): revenue, credits, taxes, net and billed.
+AMOUNTS = ["revenue_usd", "credits_usd", "taxes_usd"]
 
-    Bills with a NULL key or a negative amount are left out (the master rules quarantine them);
-    the rest keep one bill per key.
-    """
-    amounts = ["revenue_usd", "credits_usd", "taxes_usd"]
+
+def sound_bills(billing: DataFrame) -> DataFrame:
+    """Bills with a whole key and no negative amount; the master rules quarantine the others."""
     ok = F.col("org_id").isNotNull() & F.col("month").isNotNull()
-    for c in amounts:
+    for c in AMOUNTS:
         ok = ok & (F.col(c).isNull() | (F.col(c) >= 0))
-    bills, _ = dedup_by_key(billing.filter(ok).select("org_id", "month", *amounts), ["org_id", "month"])
-    filled = bills.select("org_id", "month", *[zero_if_null(c).alias(c) for c in amounts])
+    return billing.filter(ok).select("org_id", "month", *AMOUNTS)
+
+
+def revenue_by_org_month(billing: DataFrame) -> DataFrame:
+    """Monthly revenue per (org_id, month as stored): revenue, credits, taxes, net and billed, from one sound bill per key."""
+    bills, _ = dedup_by_key(sound_bills(billing), ["org_id", "month"])
+    filled = bills.select("org_id", "month", *[zero_if_null(c).alias(c) for c in AMOUNTS])
     net = F.col("revenue_usd") - F.col("credits_usd")
     return filled.withColumn("net_revenue_usd", net).withColumn("billed_usd", net + F.col("taxes_usd"))
 
@@ -242,3 +245,23 @@ def schema_version_by_day(bronze: DataFrame) -> DataFrame:
     day = Window.partitionBy("usage_date")
     return per.withColumn("share", F.col("events") / F.sum("events").over(day))
 
+
+def revenue_by_marketing_channel(billing: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each month's net revenue by the marketing channel that last reached the paying organisation before the month's end.
+
+    An organisation's month counts once, with its greatest net amount. The channel is NULL without an earlier touch, or where the
+    month isn't written ``yyyy-MM``. Touches are first folded to the latest of each organisation and month, so the search for the
+    last one goes over months, not over touches.
+    """
+    net = zero_if_null("revenue_usd") - zero_if_null("credits_usd")
+    paid = sound_bills(billing).groupBy("org_id", "month").agg(F.max(net).alias("net"))
+    latest = F.max_by(F.lower(F.trim("channel")), F.struct("touched_at", -F.col("touch_id")))
+    reached = (touches.filter(F.col("org_id").isNotNull()).groupBy("org_id", month_text("touched_at").alias("month"))
+               .agg(F.struct(latest.alias("channel")).alias("touch")))
+    dated = F.col("month").rlike("^[0-9]{4}-(0[1-9]|1[0-2])$")
+    so_far = Window.partitionBy("org_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    credited = (paid.filter(dated).join(reached, ["org_id", "month"], "full")
+                .withColumn("channel", F.last("touch", ignorenulls=True).over(so_far)["channel"]).filter(F.col("net").isNotNull()))
+    undated = paid.filter(~dated).withColumn("channel", F.lit(None).cast("string"))
+    return (credited.select("month", "channel", "net").unionByName(undated.select("month", "channel", "net")).groupBy("month", "channel")
+            .agg(F.count(F.lit(1)).alias("organisations"), exact_sum("net").alias("net_revenue_usd")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.anomaly import COST_SUMMARY, cost_summaries, threshold_by_day
 from ..operators.dedup import dedup_by_key, drop_seen, has_null_key
 from ..operators.ingest import BRONZE_COLUMNS
 from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
@@ -22,10 +23,11 @@ from ..operators.quality import flag_rules, load_rules
 from ..operators.silver import Silver, build_silver
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MART_KEYS, TableSpec
 from ..sources.batches import complete_batch, write_batch
-from ..sources.files import add_lineage, overwrite_partitions, read_csv_typed, read_zone, write_zone
+from ..sources.files import add_lineage, overwrite_partitions, read_csv_typed, read_zone, replace_partitions, write_zone
 from ..sources.versioned import PartedTable, VersionedTable, child_dirs
 from ..streaming.ingest import LakePaths, ingest_usage_stream, read_bronze
 from ..streaming.raw import ingest_raw_event_lines, read_raw_bronze
+from ..workspace import new_run_dir
 
 _MART_KEYS = "org_id string, service string, usage_date date, daily_cost_usd double, requests double, genai_tokens double, carbon_kg double, "
 GOLD_SCHEMA = _MART_KEYS + "has_cost_anomaly boolean"
@@ -177,16 +179,27 @@ def serving_projection(gold: DataFrame) -> DataFrame:
                     "carbon_kg", "has_cost_anomaly"))
 
 
+def add_cost_summaries(spark: SparkSession, lake_root: str, valid: DataFrame, batch_id: int) -> DataFrame:
+    """Store a summary of the costs of ``valid`` for each of their days, and return the threshold as of every day on record.
+
+    Earlier events aren't read again: their days' summaries are merged with the new ones. Adding a batch twice counts it once.
+    """
+    path = LakePaths(lake_root).cost_summaries
+    write_batch(cost_summaries(valid), path, batch_id, ("usage_date",))
+    return threshold_by_day(spark.read.schema(COST_SUMMARY).parquet(path))
+
+
 def publish_serving(spark: SparkSession, gold: DataFrame, serving_root: str, as_of: dt.date,
                     days: int | None = 14) -> Published:
     """Upsert the usage table by (org_id, service, usage_date) and the top-services snapshot by
     (org_id, as_of_date, service); rows with a NULL key are left out and counted."""
-    left = Observation("serving_left_out")
+    left = Observation()
     counted = gold.observe(left, F.count_if(F.col("org_id").isNull() | F.col("service").isNull()).alias("n"))
     usage = PartedTable(spark, f"{serving_root}/org_daily_usage_by_service", MART_KEYS, "usage_date")
     usage.upsert(serving_projection(counted))
     snapshot = VersionedTable(spark, f"{serving_root}/org_top_services_14d", ["org_id", "as_of_date", "service"])
-    snapshot.upsert(service_cost_snapshot(gold, as_of, days))
+    published = usage.read().withColumnRenamed("cost_usd", "daily_cost_usd")
+    snapshot.upsert(service_cost_snapshot(published, as_of, days))
     return Published(usage=usage.read(), snapshot=snapshot.read(), left_out=int(left.get["n"] or 0))
 
 
@@ -394,3 +407,39 @@ def recover_late_events(spark: SparkSession, lake_root: str, threshold: float, o
     if days:
         _rebuild_days(spark, lake_root, days, threshold, orgs)
     return read_gold(spark, lake_root)
+
+
+def reprocess_days(spark: SparkSession, deliveries: DataFrame, lake_root: str, orgs: DataFrame, threshold: float, first: dt.date,
+                   last: dt.date, min_cost: float = 0.0) -> DataFrame:
+    """Derive the days ``first`` to ``last`` again from the feed under a changed cost rule, and return the Gold mart.
+
+    Only these days change in Silver, daily features and Gold, and only their events in the quality quarantine, which is kept by day of
+    arrival. Bronze stays as it is, and the anomaly threshold is held fixed. A second run changes nothing.
+    """
+    from ..operators.enrich import enrich_with_org
+    from ..operators.ingest import sort_deliveries
+    from ..operators.marts import daily_features
+    from ..operators.anomaly import flag_cost_anomaly
+    from ..operators.quality import event_rules, keep_valid, normalise_usage, quarantine_invalid
+
+    paths, rules = LakePaths(lake_root), event_rules(min_cost)
+    run = new_run_dir(spark, "reprocess")
+    in_range = F.col("usage_date").between(F.lit(first), F.lit(last))
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    checked = flag_rules(normalise_usage(sort_deliveries(deliveries).bronze), rules).filter(in_range)
+    write_zone(checked, f"{run}/checked")
+    checked = read_zone(spark, f"{run}/checked", checked.schema)
+
+    events = enrich_with_org(flag_cost_anomaly(keep_valid(checked, rules), threshold), orgs)
+    replace_partitions(events, paths.silver_events, "usage_date", days)
+    features = daily_features(read_zone(spark, paths.silver_events, events.schema).filter(in_range))
+    replace_partitions(features, paths.daily_features, "usage_date", days)
+    replace_partitions(org_daily_usage_by_service(features), paths.gold, "usage_date", days)
+
+    rejected = quarantine_invalid(checked, rules)
+    held = read_zone(spark, paths.quality, rejected.schema)
+    arrivals = sorted(r[0] for r in held.filter(in_range).select("ingest_date").union(rejected.select("ingest_date")).distinct().collect())
+    others = held.filter(F.col("ingest_date").isin(arrivals) & ~F.coalesce(in_range, F.lit(False)))
+    write_zone(others.unionByName(rejected), f"{run}/quarantine")  # a zone can't be read while it is replaced
+    replace_partitions(read_zone(spark, f"{run}/quarantine", rejected.schema), paths.quality, "ingest_date", arrivals)
+    return read_gold(spark, lake_root)

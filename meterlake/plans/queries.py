@@ -14,13 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, audit, enrich, inventory, marts, serving, support
+from ..functions.columns import exact_sum
+from ..operators import anomaly, audit, enrich, forecast, inventory, marts, serving, support
 from ..operators.dedup import first_delivery
 from ..operators.ingest import sort_deliveries
 from ..operators.ingest import ingest_balance as balance_of
 from ..operators.quality import flag_rules, normalise_usage, validate_master
 from ..operators.silver import VALID_COLUMNS, build_silver, checked_events, cost_threshold
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MEASURES
+from ..sources.bucketed import BucketedTable
 from ..sources.files import detect_schema_drift, parse_event_lines, read_zone, write_zone
 from ..sources.versioned import VersionedTable
 from ..workspace import new_run_dir, utc
@@ -246,7 +248,7 @@ def org_nps_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def org_month_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.org_month_overview(gold_measures(spark, sf_dir), revenue_by_org_month(spark, sf_dir),
+    return marts.org_month_overview(gold_measures(spark, sf_dir), marts.revenue_by_org_month(table(spark, sf_dir, "billing_monthly")),
                                     table(spark, sf_dir, "orgs"))
 
 
@@ -290,8 +292,8 @@ def user_adoption_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def org_month_360(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marts.org_month_360(
-        marts.usage_meets_billing(gold_measures(spark, sf_dir), revenue_by_org_month(spark, sf_dir)),
-        tickets_by_org_date(spark, sf_dir), org_nps_monthly(spark, sf_dir),
+        marts.usage_meets_billing(gold_measures(spark, sf_dir), marts.revenue_by_org_month(table(spark, sf_dir, "billing_monthly"))),
+        marts.tickets_by_org_date(table(spark, sf_dir, "support_tickets")), org_nps_monthly(spark, sf_dir),
         table(spark, sf_dir, "marketing_touches"), table(spark, sf_dir, "orgs"),
     ).select("org_id", "month", "usage_cost_usd", "billed_usd", "tickets", "critical_tickets", "responses", "nps",
              "touches", "region", "plan")
@@ -347,7 +349,7 @@ def publish_business_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def usage_in_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    usage = stored(gold_measures(spark, sf_dir).withColumnRenamed("daily_cost_usd", "cost_usd"), "serving/usage", "usage_date")
+    usage = gold_measures(spark, sf_dir).withColumnRenamed("daily_cost_usd", "cost_usd")
     return serving.usage_in_range(usage, HOT_ORG, "compute", dt.date(2026, 4, 1), dt.date(2026, 4, 30))
 
 
@@ -440,6 +442,25 @@ def recover_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.recover_late_events(spark, root, threshold, orgs)
 
 
+def reprocess_days(spark: SparkSession, sf_dir: str, first: dt.date = dt.date(2026, 4, 1), last: dt.date = dt.date(2026, 4, 30),
+                   min_cost: float = 0.0) -> DataFrame:
+    """The Gold mart after April was derived again under a rule that no event may cost less than nothing."""
+    events, orgs = table(spark, sf_dir, "usage_events"), table(spark, sf_dir, "orgs")
+    root, threshold = _lake_of(spark, events, orgs)
+    return jobs.reprocess_days(spark, events, root, orgs, threshold, first, last, min_cost)
+
+
+def forecast_org_cost(spark: SparkSession, sf_dir: str, as_of: dt.date = dt.date(2026, 5, 17), days: int = 14) -> DataFrame:
+    """Each organisation's expected daily cost for two weeks, for budgets, beside what was spent."""
+    events = stored(valid_events(spark, sf_dir).select("org_id", "usage_date", "cost_usd_increment"), "silver/valid_events")
+    return forecast.forecast_org_cost(events, as_of, days)
+
+
+def revenue_by_marketing_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which marketing channels bring in each month's revenue, by the last one that reached the paying organisation."""
+    return marts.revenue_by_marketing_channel(table(spark, sf_dir, "billing_monthly"), table(spark, sf_dir, "marketing_touches"))
+
+
 def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resources without valid usage in the 14 days up to the end of May 2026, for their owners to shut down."""
     from ..operators.silver import valid_events as valid_of
@@ -448,6 +469,22 @@ def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.idle_resources(table(spark, sf_dir, "cloud_resources"), events, dt.date(2026, 5, 31))
 
 
+def publish_events_in_buckets(spark: SparkSession, sf_dir: str, max_rows: int = 1000) -> DataFrame:
+    """Store valid events for lookup by organisation in buckets of bounded size, and report each organisation as read back from them."""
+    events = stored(valid_events(spark, sf_dir), "silver/valid_events")
+    table_ = BucketedTable(spark, f"{new_run_dir(spark, 'serving')}/events_by_org", events.schema, max_rows=max_rows)
+    for batch in range(2):  # the second time adds nothing
+        table_.publish(events, batch)
+    of_bucket = table_.read().groupBy("org_id", "bucket").agg(F.count(F.lit(1)).alias("n"), exact_sum("cost_usd_increment").alias("cost"))
+    return of_bucket.groupBy("org_id").agg(
+        F.sum("n").alias("events"), exact_sum("cost").alias("cost_usd"), F.count(F.lit(1)).cast("int").alias("buckets"), F.max("n").alias("largest_bucket"))
+
+
+def cost_threshold_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The approximate 99th percentile of cost as of each day, from stored summaries of the days."""
+    return jobs.add_cost_summaries(spark, new_run_dir(spark, "lake"), valid_events(spark, sf_dir), 0)
+
+
 # --- audits --------------------------------------------------------------------------------------
 
 def hot_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -462,6 +499,11 @@ def lateness_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.lateness_audit(table(spark, sf_dir, "usage_events"))
 
 
+def watermark_drops_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many deliveries a one-hour watermark would cost a stream in each micro-batch, to weigh its delay."""
+    return audit.watermark_drops(table(spark, sf_dir, "usage_events"))
+
+
 def quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     masters = {n: table(spark, sf_dir, n) for n in ("orgs", "org_users", "billing_monthly", "nps_surveys")}
     return audit.quality_summary(checked_events(bronze_events(spark, sf_dir)), masters)

@@ -1,7 +1,8 @@
 """DuckDB statements that state what some queries return, over the landing tables as views.
 
 Each ``NAME.sql`` file here computes the rows of the query ``NAME`` independently of Spark; the
-tests run both and compare.
+tests run both and compare. ``{STEP}`` in a statement stands for the common table expressions of
+``steps/STEP.sql``, which the usage statements begin with.
 """
 
 from __future__ import annotations
@@ -11,6 +12,12 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def _whole(text: str) -> str:
+    for step in sorted((_HERE / "steps").glob("*.sql"), key=lambda p: p.stem, reverse=True):  # valid.sql holds {bronze}
+        text = text.replace(f"{{{step.stem}}}", step.read_text().strip())
+    return text
+
+
 def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL, one per ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: _whole(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}

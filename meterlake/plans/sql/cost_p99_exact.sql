@@ -1,40 +1,5 @@
 -- Exact discrete 99th percentile of valid event cost.
-WITH kept AS (
-    -- first delivery of each event id among rows with an event time; rows without id all stay
-    SELECT *
-    FROM usage_events
-    WHERE event_ts IS NOT NULL
-    QUALIFY event_id IS NULL
-         OR row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, landing_file) = 1
-),
-bronze AS (
-    SELECT * FROM kept WHERE NOT (event_ts < ingest_ts - INTERVAL 1 HOUR)
-),
-normalised AS (
-    SELECT * REPLACE (
-               coalesce(cost_usd_increment, 0.0) AS cost_usd_increment,
-               coalesce(requests, 0.0) AS requests,
-               coalesce(cpu_hours, 0.0) AS cpu_hours,
-               coalesce(storage_gb_hours, 0.0) AS storage_gb_hours,
-               coalesce(genai_tokens, 0.0) AS genai_tokens,
-               coalesce(carbon_kg, 0.0) AS carbon_kg),
-           CASE WHEN regexp_full_match(regexp_replace(replace(value, ',', '.'), '^\s+|\s+$', '', 'g'),
-                                       '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                THEN CAST(regexp_replace(replace(value, ',', '.'), '^\s+|\s+$', '', 'g') AS DOUBLE)
-           END AS value_num,
-           CAST(timezone('UTC', event_ts) AS DATE) AS usage_date
-    FROM bronze
-),
-checked AS (
-    SELECT *,
-           event_id IS NOT NULL AS rule_event_id_ok,
-           cost_usd_increment >= -0.01 AS rule_cost_ok,
-           value_num IS NULL OR unit IS NOT NULL AS rule_unit_ok
-    FROM normalised
-),
-valid AS (
-    SELECT * FROM checked WHERE rule_event_id_ok AND rule_cost_ok AND rule_unit_ok
-),
+WITH {valid},
 ranked_cost AS (
     SELECT cost_usd_increment AS c,
            row_number() OVER (ORDER BY cost_usd_increment) AS r,

@@ -1,15 +1,5 @@
 -- Bronze: kept first deliveries that arrived within an hour of their event time.
-WITH kept AS (
-    -- first delivery of each event id among rows with an event time; rows without id all stay
-    SELECT *
-    FROM usage_events
-    WHERE event_ts IS NOT NULL
-    QUALIFY event_id IS NULL
-         OR row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, landing_file) = 1
-),
-bronze AS (
-    SELECT * FROM kept WHERE NOT (event_ts < ingest_ts - INTERVAL 1 HOUR)
-)
+WITH {bronze}
 SELECT event_id, org_id, user_id, resource_id, service, event_ts, schema_version, value, unit,
        cost_usd_increment, requests, cpu_hours, storage_gb_hours, genai_tokens, carbon_kg,
        FALSE AS is_late_data, ingest_ts, landing_file AS source_file,

@@ -77,6 +77,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str | Sequence[
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+    """Make ``df`` the whole content of the partitions ``values``; one that ``df`` has no rows for is left without rows."""
+    overwrite_partitions(df, path, partition_by)
+    filled = {r[0] for r in df.select(partition_by).distinct().collect()}  # some of ``values``
+    empty = df.limit(0).drop(partition_by)
+    for value in values:
+        if value not in filled:
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
 def add_lineage(df: DataFrame, clock: Column | None = None, source: Column | None = None) -> DataFrame:
     """Add ``ingest_ts``, ``source_file`` and ``ingest_date`` (UTC day of ``ingest_ts``).
 

@@ -70,6 +70,8 @@ class LakePaths:
         self.gold = f"{self.root}/gold/org_daily_usage_by_service"
         self.masters_quarantine = f"{self.root}/quarantine/masters"
         self.serving = f"{self.root}/serving"
+        self.alerts = f"{self.root}/alerts/cost"
+        self.cost_summaries = f"{self.root}/silver/cost_summaries"
 
     def bronze_master(self, name: str) -> str:
         return f"{self.root}/bronze/{name}"

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import exact_sum
+from ..functions.columns import exact_sum, utc_date
 from ..operators.anomaly import flag_cost_anomaly
 from ..operators.quality import flag_rules, keep_valid, normalise_usage
 from ..schemas import MART_KEYS
 from ..sources.versioned import PartedTable, file_system
-from .ingest import BRONZE_SCHEMA, DELIVERED_EVENT_SCHEMA, LakePaths, read_delivery_stream
+from .ingest import BRONZE_SCHEMA, DELIVERED_EVENT_SCHEMA, EventIngest, LakePaths, ingest_usage_stream, read_bronze, read_delivery_stream
 
 
 def _run_available(writer, checkpoint: str):
@@ -172,3 +172,36 @@ def stream_to_serving(spark: SparkSession, lake_root: str, table_root: str, chec
 
     _run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     return table.read()
+
+
+def run_usage_streams(spark: SparkSession, landing: str, lake_root: str, alert_threshold: float = 1.0, fmt: str = "parquet",
+                      files_per_trigger: int | None = None, body: type[EventIngest] = EventIngest) -> None:
+    """Take in the landing files present, then bring the serving table and the cost alerts up to date with Bronze.
+
+    Each stream has its own checkpoint under the lake root. When the ingest fails, the two others still serve what
+    Bronze holds by then, and the failure is raised afterwards; the next run takes up all three where they stopped.
+    """
+    paths, checkpoints = LakePaths(lake_root), f"{lake_root}/_checkpoints"
+    try:
+        ingest_usage_stream(spark, landing, lake_root, f"{checkpoints}/ingest_usage", fmt, files_per_trigger, body=body)
+    finally:
+        stream_to_serving(spark, lake_root, f"{paths.serving}/live_usage", f"{checkpoints}/live_usage")
+        live_anomaly_alerts(spark, lake_root, paths.alerts, f"{checkpoints}/alerts", alert_threshold)
+
+
+def streamed_by_day(spark: SparkSession, lake_root: str) -> DataFrame:
+    """For each event day in Bronze, what :func:`run_usage_streams` made of it: events, served cost and requests, and alerts.
+
+    Set beside the figures of the feed itself, it shows whether each event counts once in every place.
+    """
+    paths = LakePaths(lake_root)
+    day = utc_date("event_ts").alias("usage_date")
+    events = read_bronze(spark, lake_root).groupBy(day).agg(F.count(F.lit(1)).alias("bronze_events"))
+    served = PartedTable(spark, f"{paths.serving}/live_usage", MART_KEYS, "usage_date").read()
+    if served is None:
+        served = spark.createDataFrame([], "usage_date date, cost_usd double, requests double")
+    served = served.groupBy("usage_date").agg(exact_sum("cost_usd").alias("served_cost_usd"), exact_sum("requests").alias("served_requests"))
+    alerts = spark.read.schema("event_ts timestamp").parquet(paths.alerts).groupBy(day).agg(F.count(F.lit(1)).alias("alerts"))
+    none = lambda c, zero: F.coalesce(c, F.lit(zero)).alias(c)
+    return events.join(served, "usage_date", "left").join(alerts, "usage_date", "left").select(
+        "usage_date", "bronze_events", none("served_cost_usd", 0.0), none("served_requests", 0.0), none("alerts", 0))

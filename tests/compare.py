@@ -1,59 +1,38 @@
 """Row-multiset comparison of a Spark result with a DuckDB result.
 
-Doubles compare with a relative tolerance, NaN and NULL compare equal (pandas cannot tell them apart); timestamps compare as
-UTC instants and dates as dates. Rows are sorted on a canonical form unless the order is part of
-the result.
+Doubles compare with a relative tolerance; NaN equals NaN, and NULL only NULL. Timestamps compare as UTC instants.
+Rows are sorted on a canonical form unless the order is part of the result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
-from pyspark.sql.types import DateType
+import pyarrow as pa
 
 TABLES = ["usage_events", "orgs", "org_users", "billing_monthly", "cloud_resources", "support_tickets",
           "nps_surveys", "marketing_touches", "raw_event_lines", "ticket_closings"]
 
 
-def duckdb_rows(sf_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(sf_dir: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con.sql(sql).df()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        # Spark hands NULL doubles to pandas as NaN, so NaN and NULL compare as one.
-        return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).value // 1000
     if isinstance(v, dt.datetime):
-        return _norm(pd.Timestamp(v))
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return float(v) if isinstance(v, Decimal) else v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.astype(object).itertuples(index=False, name=None)]
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*([_norm(v) for v in column.to_pylist()] for column in table.columns)))
 
 
 def _key(row: tuple) -> tuple:
@@ -61,23 +40,14 @@ def _key(row: tuple) -> tuple:
 
 
 def _same(a, b, rel: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, (int, float)):
+        return math.isnan(a) and math.isnan(b) or math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False, rel: float = 1e-9) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    expected = expected.copy()
-    for field in spark_df.schema.fields:
-        if isinstance(field.dataType, DateType):
-            expected[field.name] = [None if pd.isna(v) else pd.Timestamp(v).date() for v in expected[field.name]]
+def assert_same_rows(spark_df, expected: pa.Table, ordered: bool = False, rel: float = 1e-9) -> None:
+    got = spark_df.toArrow()
+    assert got.column_names == expected.column_names
     g, e = _rows(got), _rows(expected)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     if not ordered:

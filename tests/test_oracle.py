@@ -52,6 +52,10 @@ QUERIES = {
     "recover_late_events": q.recover_late_events,
     "ticket_backlog_by_day": q.ticket_backlog_by_day,
     "ticket_resolution_by_org_month": q.ticket_resolution_by_org_month,
+    "publish_events_in_buckets": q.publish_events_in_buckets,
+    "reprocess_days": q.reprocess_days,
+    "revenue_by_marketing_channel": q.revenue_by_marketing_channel,
+    "watermark_drops_by_batch": q.watermark_drops_by_batch,
     "user_adoption_by_org_month": q.user_adoption_by_org_month,
 }
 
