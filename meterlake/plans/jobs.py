@@ -19,7 +19,7 @@ from ..operators.anomaly import COST_SUMMARY, cost_summaries, threshold_by_day
 from ..operators.dedup import dedup_by_key, drop_seen, has_null_key
 from ..operators.ingest import BRONZE_COLUMNS
 from ..operators.marts import org_daily_usage_by_service, service_cost_snapshot
-from ..operators.quality import flag_rules, load_rules
+from ..operators.quality import flag_rules, load_rules, validate_master
 from ..operators.silver import Silver, build_silver
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MART_KEYS, TableSpec
 from ..sources.batches import complete_batch, write_batch
@@ -74,6 +74,21 @@ def ingest_extra_masters(spark: SparkSession, tables: Mapping[str, DataFrame], l
     return ingest_masters(spark, tables, lake_root, EXTRA_MASTERS)
 
 
+def validate_masters(tables: Mapping[str, DataFrame], lake_root: str) -> DataFrame:
+    """Load only the master rows that meet every rule into Bronze, and set the others aside with their reasons.
+
+    Returns the quarantine: ``table_name``, ``row_key`` and ``reasons`` of every failing row.
+    """
+    specs, quarantine = {s.name: s for s in CORE_MASTERS + EXTRA_MASTERS}, None
+    for name, rows in tables.items():
+        valid, failed = validate_master(rows, name)
+        ingest_master(valid, specs[name], lake_root)
+        quarantine = failed if quarantine is None else quarantine.unionByName(failed)
+    path = f"{LakePaths(lake_root).masters_quarantine}/failed_rules"
+    write_zone(quarantine, path, "table_name")
+    return read_zone(quarantine.sparkSession, path, quarantine.schema).select(*quarantine.columns)
+
+
 LOAD_SCHEMA = "table_name string, rows_read bigint, rows_rejected bigint, rows_repeated bigint, rows_loaded bigint"
 
 

@@ -19,7 +19,7 @@ from ..operators import anomaly, audit, enrich, forecast, inventory, marts, serv
 from ..operators.dedup import first_delivery
 from ..operators.ingest import sort_deliveries
 from ..operators.ingest import ingest_balance as balance_of
-from ..operators.quality import flag_rules, normalise_usage, validate_master
+from ..operators.quality import flag_rules, normalise_usage
 from ..operators.silver import VALID_COLUMNS, build_silver, checked_events, cost_threshold
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MEASURES
 from ..sources.bucketed import BucketedTable
@@ -90,11 +90,9 @@ def ingest_extra_masters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_masters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = None
-    for name in ("orgs", "org_users", "billing_monthly", "nps_surveys"):
-        _, failed = validate_master(table(spark, sf_dir, name), name)
-        out = failed if out is None else out.unionByName(failed)
-    return stored(out, "quarantine/masters", "table_name")
+    """Master rows that break a rule, with their reasons; the others are loaded into Bronze."""
+    tables = {name: table(spark, sf_dir, name) for name in ("orgs", "org_users", "billing_monthly", "nps_surveys")}
+    return jobs.validate_masters(tables, new_run_dir(spark, "lake"))
 
 
 def schema_version_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -354,7 +352,10 @@ def usage_in_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def service_cost_snapshot_14d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return marts.service_cost_snapshot(gold_measures(spark, sf_dir), AS_OF, 14)
+    """Each organisation's cost per service over 14 days, as the serving table of top services holds it."""
+    snapshot = VersionedTable(spark, f"{new_run_dir(spark, 'serving')}/org_top_services_14d", ["org_id", "as_of_date", "service"])
+    snapshot.upsert(marts.service_cost_snapshot(gold_measures(spark, sf_dir), AS_OF, 14))
+    return snapshot.read()
 
 
 def service_cost_snapshot_all_history(spark: SparkSession, sf_dir: str) -> DataFrame:
