@@ -64,7 +64,7 @@ def exact_sum(c: str | Column) -> Column:
     x = col_of(c)
     exact = is_finite(x) & (F.abs(x) < F.lit(_EXACT_BELOW))
     coarse = F.when(exact, x).cast(_COARSE)
-    fine = F.when(exact, x - coarse.cast("double")).cast(_FINE)
+    fine = F.when(exact & (x != coarse.cast("double")), x - coarse.cast("double")).cast(_FINE)  # NULL for most, which sums skip
     parts = [F.sum(coarse).cast("double"), F.sum(fine).cast("double"), F.sum(F.when(x.isNotNull() & ~exact, x))]
     total = sum((F.coalesce(p, F.lit(0.0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0.0)))
     return F.when(F.count(x) > 0, total)

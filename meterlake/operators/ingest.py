@@ -43,7 +43,7 @@ def reject_timeless(events: DataFrame) -> DataFrame:
     """Deliveries without event time, with reason ``event_ts_null``; repeats are kept."""
     return (with_delivery_lineage(events.filter(F.col("event_ts").isNull()))
             .withColumn("reason", F.lit(REASON_NO_EVENT_TS))
-            .select(*REJECT_COLUMNS))
+            .select(*[c for c in REJECT_COLUMNS if c not in EVENT_FIELDS or c in events.columns]))
 
 
 def sort_deliveries(events: DataFrame, clock: str | Column = "ingest_ts", allowed_hours: float = 1.0,
@@ -51,13 +51,15 @@ def sort_deliveries(events: DataFrame, clock: str | Column = "ingest_ts", allowe
     """Split a delivery table (15 fields, ``ingest_ts`` and its file) the way the ingest stream does.
 
     Dedup runs before the lateness check, so a late first delivery is quarantined and its on-time
-    repeat is still dropped.
+    repeat is still dropped. Fields that ``events`` lacks are left out; jobs that need few pass only these, as ties
+    between deliveries are settled by all columns there are.
     """
+    own = [c for c in BRONZE_COLUMNS if c not in EVENT_FIELDS or c in events.columns]
     timed = events.filter(F.col("event_ts").isNotNull())
     kept = first_delivery(timed, tie=source)
     flagged = (with_delivery_lineage(kept, source)
                .withColumn("is_late_data", late_flag("event_ts", clock, allowed_hours))
-               .select(*BRONZE_COLUMNS))
+               .select(*own))
     return Deliveries(
         bronze=flagged.filter(~F.col("is_late_data")),
         late=flagged.filter(F.col("is_late_data")),

@@ -23,7 +23,7 @@ def normalise_usage(events: DataFrame) -> DataFrame:
     """
     return events.withColumns(
         {"value_num": parse_decimal_comma("value"), "usage_date": utc_date("event_ts")}
-        | {m: zero_if_null(m) for m in MEASURES}
+        | {m: zero_if_null(m) for m in MEASURES if m in events.columns}
     )
 
 

@@ -20,6 +20,7 @@ from ..operators.dedup import first_delivery
 from ..operators.ingest import sort_deliveries
 from ..operators.ingest import ingest_balance as balance_of
 from ..operators.quality import flag_rules, normalise_usage
+from ..operators import silver as silver_ops
 from ..operators.silver import VALID_COLUMNS, build_silver, checked_events, cost_threshold
 from ..schemas import CORE_MASTERS, EXTRA_MASTERS, GOLD_COLUMNS, MEASURES
 from ..sources.bucketed import BucketedTable
@@ -128,32 +129,39 @@ def event_rule_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
                       "quality_issue")
 
 
-def valid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from ..operators.silver import valid_events as valid_of
+#: What delivery, lateness and the quality rules of an event are told from.
+RULE_FIELDS = ("event_id", "event_ts", "value", "unit", "cost_usd_increment", "ingest_ts", "landing_file")
 
-    return valid_of(bronze_events(spark, sf_dir)).select(*VALID_COLUMNS)
 
+def valid_with(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """Valid events with ``event_id``, ``usage_date``, ``cost_usd_increment`` and ``columns``; others aren't read."""
+    events = table(spark, sf_dir, "usage_events")
+    events = events.select(*[c for c in events.columns if c in RULE_FIELDS or c in columns])
+    return silver_ops.valid_events(sort_deliveries(events).bronze).select("event_id", "usage_date", "cost_usd_increment", *columns)
+
+
+def valid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return silver_ops.valid_events(bronze_events(spark, sf_dir)).select(*VALID_COLUMNS)
 
-def quality_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from ..operators.silver import quality_quarantine as quarantine_of
 
-    return stored(quarantine_of(bronze_events(spark, sf_dir)), "quarantine/silver_quality", "ingest_date").select(
+def quality_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stored(silver_ops.quality_quarantine(bronze_events(spark, sf_dir)), "quarantine/silver_quality", "ingest_date").select(
         "event_id", "org_id", "service", "usage_date", "cost_usd_increment", "unit", "value_num",
         "rule_event_id_ok", "rule_cost_ok", "rule_unit_ok", "quality_issue")
 
 
 def cost_p99_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    threshold, n = cost_threshold(valid_events(spark, sf_dir))
+    threshold, n = cost_threshold(valid_with(spark, sf_dir))
     return spark.createDataFrame([(float(threshold), int(n))], "threshold double, valid_events bigint")
 
 
 def cost_p99_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    threshold, n = anomaly.approx_quantile(valid_events(spark, sf_dir), "cost_usd_increment", 0.99)
+    threshold, n = anomaly.approx_quantile(valid_with(spark, sf_dir), "cost_usd_increment", 0.99)
     return spark.createDataFrame([(float(threshold), int(n))], "threshold double, valid_events bigint")
 
 
 def flag_cost_anomaly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    valid = valid_events(spark, sf_dir)
+    valid = valid_with(spark, sf_dir)
     threshold, _ = cost_threshold(valid)
     return anomaly.flag_cost_anomaly(valid, threshold).select("event_id", "cost_usd_increment", "cost_anomaly_flag")
 
@@ -165,14 +173,12 @@ def _master(spark: SparkSession, sf_dir: str, name: str, key: str, cols: list[st
 
 def enrich_with_org(spark: SparkSession, sf_dir: str) -> DataFrame:
     orgs = _master(spark, sf_dir, "orgs", "org_id", ["region", "plan"])
-    return enrich.enrich_with_org(valid_events(spark, sf_dir), orgs, one_per_key=True).select(
+    return enrich.enrich_with_org(valid_with(spark, sf_dir, "org_id"), orgs, one_per_key=True).select(
         "event_id", "org_id", "region", "plan")
 
 
 def enrich_user_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from ..operators.silver import valid_events as valid_of
-
-    rows = valid_of(bronze_events(spark, sf_dir)).select("event_id", "user_id", "resource_id")
+    rows = valid_with(spark, sf_dir, "user_id", "resource_id")
     users = _master(spark, sf_dir, "org_users", "user_id", ["role", "is_active"])
     resources = _master(spark, sf_dir, "cloud_resources", "resource_id", ["resource_type"])
     out = enrich.enrich_user_resource(rows, users, resources, one_per_key=True)
@@ -214,9 +220,7 @@ def gold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold's measures without the anomaly flag: the same sums, with no cost-threshold passes."""
-    from ..operators.silver import valid_events as valid_of
-
-    return marts.daily_measures(valid_of(bronze_events(spark, sf_dir)))
+    return marts.daily_measures(valid_with(spark, sf_dir, "org_id", "service", "requests", "genai_tokens", "carbon_kg"))
 
 
 def org_daily_usage_by_service(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -238,7 +242,7 @@ def tickets_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def genai_tokens_by_org_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _store_mart(marts.genai_tokens_by_org_date(valid_events(spark, sf_dir)), "genai_tokens_by_org_date")
+    return _store_mart(marts.genai_tokens_by_org_date(valid_with(spark, sf_dir, "org_id", "genai_tokens")), "genai_tokens_by_org_date")
 
 
 def org_nps_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -281,9 +285,7 @@ def ticket_resolution_by_org_month(spark: SparkSession, sf_dir: str) -> DataFram
 
 def user_adoption_by_org_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which share of each organisation's registered users is active each month, and how many use generative AI."""
-    from ..operators.silver import valid_events as valid_of
-
-    events = valid_of(bronze_events(spark, sf_dir)).select("org_id", "user_id", "usage_date", "genai_tokens")
+    events = valid_with(spark, sf_dir, "org_id", "user_id", "genai_tokens")
     return stored(support.user_adoption_by_org_month(events, table(spark, sf_dir, "org_users")),
                   "gold/user_adoption_by_org_month", "month")
 
@@ -453,7 +455,7 @@ def reprocess_days(spark: SparkSession, sf_dir: str, first: dt.date = dt.date(20
 
 def forecast_org_cost(spark: SparkSession, sf_dir: str, as_of: dt.date = dt.date(2026, 5, 17), days: int = 14) -> DataFrame:
     """Each organisation's expected daily cost for two weeks, for budgets, beside what was spent."""
-    events = stored(valid_events(spark, sf_dir).select("org_id", "usage_date", "cost_usd_increment"), "silver/valid_events")
+    events = stored(valid_with(spark, sf_dir, "org_id"), "silver/valid_events")
     return forecast.forecast_org_cost(events, as_of, days)
 
 
@@ -464,9 +466,7 @@ def revenue_by_marketing_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def idle_resources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resources without valid usage in the 14 days up to the end of May 2026, for their owners to shut down."""
-    from ..operators.silver import valid_events as valid_of
-
-    events = valid_of(bronze_events(spark, sf_dir)).select("resource_id", "usage_date")
+    events = valid_with(spark, sf_dir, "resource_id")
     return inventory.idle_resources(table(spark, sf_dir, "cloud_resources"), events, dt.date(2026, 5, 31))
 
 
@@ -483,13 +483,13 @@ def publish_events_in_buckets(spark: SparkSession, sf_dir: str, max_rows: int =
 
 def cost_threshold_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate 99th percentile of cost as of each day, from stored summaries of the days."""
-    return jobs.add_cost_summaries(spark, new_run_dir(spark, "lake"), valid_events(spark, sf_dir), 0)
+    return jobs.add_cost_summaries(spark, new_run_dir(spark, "lake"), valid_with(spark, sf_dir), 0)
 
 
 # --- audits --------------------------------------------------------------------------------------
 
 def hot_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return audit.hot_key_buckets(valid_events(spark, sf_dir))
+    return audit.hot_key_buckets(valid_with(spark, sf_dir, "org_id"))
 
 
 def key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -515,6 +515,4 @@ def top_cost_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from ..operators.silver import quality_quarantine as quarantine_of
-
-    return audit.quarantine_sample(quarantine_of(bronze_events(spark, sf_dir)))
+    return audit.quarantine_sample(silver_ops.quality_quarantine(bronze_events(spark, sf_dir)))

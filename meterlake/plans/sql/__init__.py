@@ -13,8 +13,9 @@ _HERE = Path(__file__).parent
 
 
 def _whole(text: str) -> str:
-    for step in sorted((_HERE / "steps").glob("*.sql"), key=lambda p: p.stem, reverse=True):  # valid.sql holds {bronze}
-        text = text.replace(f"{{{step.stem}}}", step.read_text().strip())
+    steps = {f"{{{p.stem}}}": p.read_text().strip() for p in (_HERE / "steps").glob("*.sql")}
+    while found := [name for name in steps if name in text]:
+        text = text.replace(found[0], steps[found[0]])
     return text
 
 

@@ -1,47 +1,6 @@
 -- Usage cost, billed revenue and profile per organisation and month.
 WITH {valid},
 {silver},
-features AS (
-    SELECT org_id, service, usage_date,
-           CASE WHEN count(*) FILTER (WHERE isnan(cost_usd_increment) OR isinf(cost_usd_increment)) > 0 THEN sum(cost_usd_increment) ELSE CAST(sum(CAST(CASE WHEN isfinite(cost_usd_increment) THEN cost_usd_increment END AS DECIMAL(38, 10))) AS DOUBLE) END AS daily_cost_usd,
-           CASE WHEN count(*) FILTER (WHERE isnan(requests) OR isinf(requests)) > 0 THEN sum(requests) ELSE CAST(sum(CAST(CASE WHEN isfinite(requests) THEN requests END AS DECIMAL(38, 10))) AS DOUBLE) END AS requests,
-           CASE WHEN count(*) FILTER (WHERE isnan(genai_tokens) OR isinf(genai_tokens)) > 0 THEN sum(genai_tokens) ELSE CAST(sum(CAST(CASE WHEN isfinite(genai_tokens) THEN genai_tokens END AS DECIMAL(38, 10))) AS DOUBLE) END AS genai_tokens,
-           CASE WHEN count(*) FILTER (WHERE isnan(carbon_kg) OR isinf(carbon_kg)) > 0 THEN sum(carbon_kg) ELSE CAST(sum(CAST(CASE WHEN isfinite(carbon_kg) THEN carbon_kg END AS DECIMAL(38, 10))) AS DOUBLE) END AS carbon_kg,
-           CASE WHEN count(*) FILTER (WHERE isnan(cpu_hours) OR isinf(cpu_hours)) > 0 THEN sum(cpu_hours) ELSE CAST(sum(CAST(CASE WHEN isfinite(cpu_hours) THEN cpu_hours END AS DECIMAL(38, 10))) AS DOUBLE) END AS cpu_hours,
-           CASE WHEN count(*) FILTER (WHERE isnan(storage_gb_hours) OR isinf(storage_gb_hours)) > 0 THEN sum(storage_gb_hours) ELSE CAST(sum(CAST(CASE WHEN isfinite(storage_gb_hours) THEN storage_gb_hours END AS DECIMAL(38, 10))) AS DOUBLE) END AS storage_gb_hours,
-           bool_or(cost_anomaly_flag) AS has_cost_anomaly
-    FROM silver
-    GROUP BY org_id, service, usage_date
-),
-gold AS (
-    SELECT org_id, service, usage_date, daily_cost_usd, requests, genai_tokens, carbon_kg, has_cost_anomaly
-    FROM features
-),
-bills AS (
-    -- one bill per (org_id, month): the smallest amounts, NULLs first
-    SELECT org_id, month, revenue_usd, credits_usd, taxes_usd
-    FROM billing_monthly
-    WHERE org_id IS NOT NULL AND month IS NOT NULL
-      AND coalesce(revenue_usd >= 0, TRUE) AND coalesce(credits_usd >= 0, TRUE) AND coalesce(taxes_usd >= 0, TRUE)
-    QUALIFY row_number() OVER (PARTITION BY org_id, month
-                               ORDER BY revenue_usd NULLS FIRST, credits_usd NULLS FIRST, taxes_usd NULLS FIRST) = 1
-),
-revenue AS (
-    SELECT org_id, month,
-           coalesce(revenue_usd, 0.0) AS revenue_usd,
-           coalesce(credits_usd, 0.0) AS credits_usd,
-           coalesce(taxes_usd, 0.0) AS taxes_usd,
-           coalesce(revenue_usd, 0.0) - coalesce(credits_usd, 0.0) AS net_revenue_usd,
-           coalesce(revenue_usd, 0.0) - coalesce(credits_usd, 0.0) + coalesce(taxes_usd, 0.0) AS billed_usd
-    FROM bills
-),
-usage AS (
-    SELECT org_id, strftime(usage_date, '%Y-%m') AS month, CASE WHEN count(*) FILTER (WHERE isnan(daily_cost_usd) OR isinf(daily_cost_usd)) > 0 THEN sum(daily_cost_usd) ELSE CAST(sum(CAST(CASE WHEN isfinite(daily_cost_usd) THEN daily_cost_usd END AS DECIMAL(38, 10))) AS DOUBLE) END AS usage_cost_usd
-    FROM gold WHERE org_id IS NOT NULL
-    GROUP BY ALL
-)
-SELECT coalesce(u.org_id, r.org_id) AS org_id, coalesce(u.month, r.month) AS month, u.usage_cost_usd,
-       r.revenue_usd, r.net_revenue_usd, r.billed_usd, p.region, p.plan
-FROM usage u
-FULL JOIN revenue r ON u.org_id = r.org_id AND u.month = r.month
-LEFT JOIN org_profile p ON p.org_id = coalesce(u.org_id, r.org_id)
+{gold},
+{overview}
+SELECT * FROM overview

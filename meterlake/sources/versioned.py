@@ -121,7 +121,8 @@ class PartedTable(VersionedTable):
             return None
         reader = self.spark.read.option("basePath", self.root)
         reader = reader if self.schema is None else reader.schema(self.schema)
-        return reader.parquet(*(f"{self._path(v)}/{name}" for name, v in parts.items())).drop("version")
+        rows = reader.parquet(*(f"{self._path(v)}/{name}" for name, v in parts.items())).drop("version")
+        return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The table as of ``version`` (default: newest); None when it has no rows."""
