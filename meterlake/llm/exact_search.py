@@ -2,8 +2,8 @@
 
 The index of a block keeps, for every component, segments of rows with about the same value. For a query,
 a segment adds the same impact to all of its rows, so segments of all components are read in descending
-impact while scores build up. Reading stops once the unread impacts can't lift any further row into the
-result; the rows that still may belong to it are scored exactly.
+impact while scores build up. Reading stops once the unread impacts prove most rows to be outside the result;
+the few that may still belong to it are scored exactly.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.parts import spread
 from meterlake.llm.search import best_of, matrix, one_per_id, search_blocks, valid_vectors
 
-#: Steps of a component's range that get a segment each, and segments read between two tests for the end.
-LEVELS, READ = 8, 96
+#: Steps of a component's range that get a segment each. Rounding to a step must cost little against the spread of the scores.
+LEVELS = 128
+
+#: The part of all segments that is read between two tests for the end, and the part of all rows that may be left to score.
+READ, LEFT = 1 / 16, 1 / 32
 
 
 class ImpactIndex:
@@ -27,39 +31,39 @@ class ImpactIndex:
         self.low = rows.min(0)
         self.step = (rows.max(0) - self.low) // levels + 1
         level = (rows - self.low) // self.step
-        self.flat = np.argsort(level, axis=0, kind="stable").T.ravel()
+        self.flat = np.argsort(level, axis=0, kind="stable").T.ravel().astype(np.int32)
         # Segment component * levels + level lies between two neighbouring ends.
-        sizes = np.bincount((level + np.arange(rows.shape[1]) * levels).ravel(), minlength=rows.shape[1] * levels)
-        self.ends = np.concatenate([[0], np.cumsum(sizes)]).tolist()
+        self.sizes = np.bincount((level + np.arange(rows.shape[1]) * levels).ravel(), minlength=rows.shape[1] * levels)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the ``k`` best rows other than the query's own."""
+    def candidates(self, query: np.ndarray, own: int, k: int) -> np.ndarray:
+        """The rows that the index can't prove to be outside the ``k`` best for a query, its own left out."""
         weight, levels = np.abs(query), self.levels
         # A positive weight gains with the level, a negative one with the distance from the highest level.
         gain = np.where(query[:, None] > 0, np.arange(levels), levels - 1 - np.arange(levels)) * (weight * self.step)[:, None]
         segments = np.argsort(-gain, axis=None, kind="stable")
+        segments = segments[(self.sizes[segments] > 0) & (gain.ravel()[segments] > 0)]  # the rest adds nothing
         component, impact = segments // levels, gain.ravel()[segments]
-        used = int(np.searchsorted(-impact, 0))  # the rest adds nothing
         slack = int((weight * (self.step - 1)).sum())
-        score, left = np.zeros(len(self.rows), np.int64), np.zeros(len(gain), np.int64)
-        others = self.ids != own
-        k_here = min(k, int(others.sum()))
-        if not k_here:
-            return self.ids[:0], np.zeros(0, np.int64)
-        possible = np.flatnonzero(others)
-        for a in range(0, used, READ):
-            part = slice(a, min(a + READ, used))
-            for segment, gained in zip(segments[part].tolist(), impact[part].tolist()):
-                score[self.flat[self.ends[segment] : self.ends[segment + 1]]] += gained
+        possible, score = np.flatnonzero(self.ids != own), np.zeros(len(self.rows), np.int64)
+        read, enough = max(1, int(len(segments) * READ)), max(4 * k, int(len(score) * LEFT))
+        for a in range(0, len(segments), read):
+            if len(possible) <= enough:
+                break
+            part = segments[a : a + read]
+            rows = self.flat[spread(self.starts[part], self.sizes[part])]
+            np.add.at(score, rows, np.repeat(impact[a : a + read], self.sizes[part]))
             # No row gains more from a component than its next unread segment gives.
-            left[:] = 0
-            unread, first = np.unique(component[part.stop : used], return_index=True)
-            left[unread] = impact[part.stop : used][first]
+            _, first = np.unique(component[a + read :], return_index=True)
+            left = int(impact[a + read :][first].sum())
             seen = score[possible]
-            sure = np.partition(seen, len(seen) - k_here)[len(seen) - k_here]
-            possible = possible[seen + left.sum() + slack >= sure]
-            if len(possible) <= max(4 * k, len(score) // 4):
-                break
+            sure = np.partition(seen, len(seen) - k)[len(seen) - k]
+            possible = possible[seen + left + slack >= sure]
+        return possible
+
+    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of the ``k`` best rows other than the query's own."""
+        possible = self.candidates(query, own, k)
         exact = self.rows[possible] @ query
         best = best_of(exact, self.ids[possible], k)
         return self.ids[possible[best]], exact[best]

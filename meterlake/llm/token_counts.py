@@ -59,6 +59,17 @@ def pre_token_splitter(tokenizer):
     return split
 
 
+def deal_frequent(home: np.ndarray, piece: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The bucket of each entry (a ``piece`` in a document, its ``owner``), given each piece's ``home``.
+
+    A piece that alone has more entries than a bucket's fair share goes to several buckets, by document: signs like the full stop
+    occur in nearly every text, and one bucket for them would grow with the corpus. Each of these buckets tokenizes the piece once.
+    """
+    share = max(1, len(piece) // count)
+    several = 1 + np.bincount(piece, minlength=len(home)) // share
+    return (home[piece] + owner % several[piece]) % count
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """Tokens of each whole text: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
@@ -83,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
             own, at = np.unique(ids.to_numpy(), return_inverse=True)
             size = np.bincount(at, np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))).astype(np.int64)
             out = [(b, pack(n=size[at]), None, pa.array(own[at])) for b, at in by_bucket(buckets(own.view(np.uint64), count))]
-            for b, at in by_bucket(home[piece]):
+            for b, at in by_bucket(deal_frequent(home, piece, owner, count)):
                 own, local = np.unique(piece[at], return_inverse=True)
                 docs_in, doc = np.unique(owner[at], return_inverse=True)
                 out.append((b, pack(piece=local, doc=doc, n=n[at]), pack(piece=coded.dictionary.take(pa.array(own))),

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm.exact_search import search_exact
+from meterlake.llm.exact_search import ImpactIndex, search_exact
 from meterlake.llm.merge_dropout import decode_pieces, encode_pieces, merge_vocabulary
 from meterlake.llm.near_duplicates import near_duplicates
 from meterlake.llm.near_search import search_near
@@ -18,7 +18,7 @@ from meterlake.llm.packing import pack_documents
 from meterlake.llm.parts import mix
 from meterlake.llm.quality import fit_quality, score_quality
 from meterlake.llm.repeats import remove_repeats
-from meterlake.llm.token_counts import count_tokens
+from meterlake.llm.token_counts import count_tokens, deal_frequent
 from meterlake.llm.token_store import compress, expand, read_range, read_tokens, write_tokens
 from meterlake.llm.url_filter import judge_urls
 from meterlake.workspace import new_run_dir
@@ -253,3 +253,25 @@ def test_url_rules_and_words(spark):
     assert (got[2]["rule"], got[2]["verdict"]) == ("example.com/en/", "block") and got[5]["rule"] is None is got[6]["rule"]
     assert got[3]["verdict"] == "block" and got[10]["verdict"] == "allow" and got[0]["verdict"] == "allow"
     assert judge_urls(pages.limit(0), {"com/": "allow"}).count() == 0
+
+
+def test_impact_index_rules_out_most_rows():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(6000, 64))
+    rows = np.floor(1024 * rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.int64)
+    index = ImpactIndex(rows, np.arange(6000))
+    left = [len(index.candidates(rows[i], i, 10)) for i in range(20)]
+    assert max(left) < 600
+    for i in range(20):
+        scores = rows @ rows[i]
+        best = sorted((j for j in range(6000) if j != i), key=lambda j: (-scores[j], j))[:10]
+        assert index.search(rows[i], i, 10)[0].tolist() == best
+
+
+def test_frequent_pieces_are_dealt_over_buckets():
+    rng = np.random.default_rng(4)
+    piece = np.concatenate([np.zeros(3000, np.int64), rng.integers(1, 5000, 20000)])  # the first one stands in every text
+    owner = np.concatenate([np.arange(3000), rng.integers(0, 3000, 20000)])
+    home = rng.integers(0, 100, 5000)
+    size = np.bincount(deal_frequent(home, piece, owner, 100), minlength=100)
+    assert size.sum() == 23000 and size.max() < 3 * size.mean() and size[home[0]] < 3000
