@@ -1,7 +1,7 @@
 """Packing of documents into training sequences that keep to target shares of their sources.
 
 Every source is a queue of tokens. Sequences are filled by deficit round-robin: the source furthest
-behind its share is served next, with one piece of its front document, and what it is ahead or behind
+behind its share is served next, with a short piece of its front document, and what it is ahead or behind
 carries over to the next sequence. Documents are dealt over partitions by a hash, so that each partition
 holds all sources in about their overall proportions; what is left of a partition once no full sequence
 remains travels, with the standing of its sources, to a second round that packs these rests together.
@@ -29,14 +29,18 @@ PARTITION_BYTES = 16 << 20
 #: Partitions whose rests are packed together.
 CARRY = 256
 
+#: The most of a sequence that one piece takes, so that no source gets far ahead of its share in it.
+LONGEST = 1 / 16
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, window: int, quantum: int, rest: bool):
+def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, window: int, least: int, rest: bool):
     """Pieces as (document, from, tokens, window number, offset), and how far each queue was taken.
 
     ``source`` and ``length`` describe the documents in queue order. ``served`` holds the tokens each source
-    has had so far and is kept up to date. Without ``rest``, dealing stops when no full window remains.
+    has had so far and is kept up to date. A piece has up to its source's share of a window and up to ``LONGEST`` of it,
+    or ``least`` tokens if that is more. Without ``rest``, dealing stops when no full window remains.
     """
     queues: dict = {}
     for i in range(len(length) - 1, -1, -1):
@@ -44,12 +48,13 @@ def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, win
             queues.setdefault(source[i], []).append(i)
     heap = [(served.get(s, 0) / shares[s], s) for s in queues]
     heapq.heapify(heap)
+    longest = {s: max(least, round(min(shares[s], LONGEST) * window)) for s in queues}
     taken, pieces = np.zeros(len(length), np.int64), []
     left, number, room = int(length.sum()), 0, window
     while left and (rest or room < window or left >= window):
         _, s = heapq.heappop(heap)
         doc = queues[s][-1]
-        n = min(int(length[doc] - taken[doc]), room, quantum)
+        n = min(int(length[doc] - taken[doc]), room, longest[s])
         pieces.append((doc, int(taken[doc]), n, number, window - room))
         taken[doc] += n
         served[s] = served.get(s, 0) + n
@@ -63,7 +68,7 @@ def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, win
     return pieces, taken
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, quantum: int = 1024, end_id: int = 2,
+def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, least: int = 64, end_id: int = 2,
                    shares: dict[str, float] | None = None) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
@@ -73,7 +78,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, qua
     lies in one piece. Only the last sequence of every ``CARRY`` partitions can be shorter than ``window``.
 
     ``shares`` are the target proportions by ``source``; sources without one, and all sources by default, get
-    their proportion of the partition's tokens. A null source is a source of its own. Rows that share a ``doc_id`` are separate
+    their proportion of the partition's tokens. As all tokens are packed, fixed proportions would leave each partition's last
+    sequences to the sources that it has more of. Pieces shorter than ``least`` tokens are only made where a document or a sequence ends. A null source is a source of its own. Rows that share a ``doc_id`` are separate
     documents. An empty table gives an empty result; further columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
@@ -110,16 +116,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, qua
         order = np.lexsort((length, doc_id.fill_null(-1).to_numpy()))  # the same queues if the task runs again
         names, length, first, doc_id = names[order], length[order], first[order], doc_id.take(pa.array(order))
         share, served = targets(names, length), {}
-        pieces, taken = deal(names, length, share, served, window, quantum, rest=False)
+        pieces, taken = deal(names, length, share, served, window, least, rest=False)
         number = TaskContext.get().partitionId()
         none = np.zeros(len(length), np.int64)
         out = rows(pieces, (number + 1) << 32, doc_id, none, crc, length)
         yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.int32()), pa.nulls(len(out), pa.binary())], schema=ROW)
         left = np.flatnonzero(taken < length)
         ahead = {s: served.get(s, 0) - share[s] * sum(served.values()) for s in share}
-        rest = pack(doc_id=doc_id.take(pa.array(left)), source=pa.array(names[left], pa.string()), start=taken[left], doc_tokens=length[left],
-                    ahead=np.array([ahead[s] for s in names[left]], float),
-                    ids=pa.array([flat[first[d] + taken[d] : first[d] + length[d]].tobytes() for d in left], pa.binary()))
+        # A row without tokens for each source carries its standing, also where none of its documents is left.
+        more, known = len(share), list(share)
+        rest = pack(doc_id=pa.concat_arrays([doc_id.take(pa.array(left)), pa.nulls(more, pa.int64())]),
+                    source=pa.array([*names[left], *known], pa.string()), start=np.append(taken[left], np.zeros(more, np.int64)),
+                    doc_tokens=np.append(length[left], np.zeros(more, np.int64)), ahead=np.array([0.0] * len(left) + [ahead[s] for s in known]),
+                    ids=pa.array([*(flat[first[d] + taken[d] : first[d] + length[d]].tobytes() for d in left), *[b""] * more], pa.binary()))
         yield pa.RecordBatch.from_arrays([pa.nulls(1, t.type) for t in out.schema] + [pa.array([number // CARRY], pa.int32()), pa.array([rest], pa.binary())], schema=ROW)
 
     def carried(key: tuple, group: pa.Table) -> pa.Table:
@@ -129,9 +138,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, qua
         names, ids = rest["source"].to_numpy(), rest["ids"].to_pylist()
         length = np.array([len(x) // 4 for x in ids], np.int64)
         served: dict = {}
-        for s, ahead in set(zip(names, rest["ahead"].to_pylist())):
+        for s, ahead in zip(names, rest["ahead"].to_pylist()):
             served[s] = served.get(s, 0) + ahead
-        pieces, _ = deal(names, length, targets(names, length), served, window, quantum, rest=True)
+        pieces, _ = deal(names, length, targets(names, length), served, window, least, rest=True)
         return pa.Table.from_batches([rows(pieces, key[0].as_py() << 16, rest["doc_id"].combine_chunks(), rest["start"].to_numpy(),
                                            lambda d, a, k: zlib.crc32(ids[d][4 * a : 4 * (a + k)]), rest["doc_tokens"].to_numpy())])
 

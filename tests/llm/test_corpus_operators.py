@@ -82,7 +82,7 @@ def test_sizes_of_documents_are_dealt_over_all_buckets(spark, monkeypatch):
 
 
 def test_packing_keeps_every_token_once(docs, empty):
-    pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json"), window=256, quantum=64).toPandas()
+    pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json"), window=256, least=16).toPandas()
     for doc, ids in enumerate(_ids("word_bpe_49k.json", [2])):
         at = 0
         for p in pieces[pieces.doc_id == doc].sort_values("start").itertuples():
@@ -95,6 +95,18 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert pack_documents(empty, _tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_sequences_keep_to_the_shares(spark):
+    words = [" ".join(["word"] * (50 + 37 * i % 400)) for i in range(900)]
+    source = lambda i: "half" if i % 2 else f"s{i % 10}"
+    docs = spark.createDataFrame([(i, t, source(i)) for i, t in enumerate(words)], "doc_id long, text string, source string")
+    pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json")).toPandas()
+    pieces["source"] = pieces.doc_id.map(source)
+    total = pieces.groupby("source").length.sum() / pieces.length.sum()
+    for _, own in pieces.groupby("sequence_id"):
+        if own.length.sum() == 4096:
+            assert (own.groupby("source").length.sum().reindex(total.index, fill_value=0) / 4096 - total).abs().max() < 0.1
+
+
 def test_token_store_round_trip(spark, docs, empty):
     path = new_run_dir(spark, "tokens")
     write_tokens(docs, path, _tokenizer("word_bpe_49k.json"))
