@@ -5,24 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Edges in one part of a frame.
+PART_EDGES = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node of the edges ``a``, ``b`` (longs).
 
     Every round hooks each node to its smallest neighbour, follows these hooks twice, and goes on with the graph
-    of what they lead to, which has at most half as many nodes. Each round's frames are checkpointed.
+    of what they lead to, which has at most half as many nodes. Each round's frames are checkpointed, in as many
+    parts as the edges need, as many rounds of nearly empty tasks would weigh on the driver.
     """
     both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
+    parts = 1 + edges.count() // PART_EDGES
+    kept = lambda rows: rows.coalesce(parts).checkpoint()
+    edges = edges.coalesce(parts)
     roots = both(edges).select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     while not edges.isEmpty():
-        hooks = both(edges).groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("from"), F.least("a", "b").alias("to")).checkpoint()
+        hooks = kept(both(edges).groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("from"), F.least("a", "b").alias("to")))
         for _ in range(2):
             further = hooks.select(F.col("from").alias("to"), F.col("to").alias("next"))
             hooks = hooks.join(further, "to").select("from", F.col("next").alias("to"))
-        hooks = hooks.checkpoint()
-        roots = roots.join(hooks, roots["root"] == hooks["from"], "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+        hooks = kept(hooks)
+        roots = kept(roots.join(hooks, roots["root"] == hooks["from"], "left").select("node", F.coalesce("to", "root").alias("root")))
         left, right = hooks.toDF("a", "to_a"), hooks.toDF("b", "to_b")
-        edges = (edges.join(left, "a").join(right, "b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-                 .where("a < b").distinct().checkpoint())
+        edges = kept(edges.join(left, "a").join(right, "b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+                     .where("a < b").distinct())
     return roots

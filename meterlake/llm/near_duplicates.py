@@ -184,15 +184,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     docs.mapInArrow(sketch, schema).write.parquet(path)
     sketched = spark.read.schema(schema).parquet(path)
 
+    text_bytes = sketched.agg(F.sum("n_bytes")).first()[0] or 0
+    kept = lambda rows: rows.coalesce(1 + text_bytes // BUCKET_BYTES).checkpoint()  # no more tasks than the corpus needs
+
     # Equal sets are one candidate, whatever their number.
     firsts = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     banded = firsts.select(F.col("first").alias("node"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
-    banded = banded.join(shared, "band").checkpoint()  # far fewer rows than all bands
+    banded = kept(banded.join(shared, "band"))  # far fewer rows than all bands
     groups = connected_components(banded.select(F.col("leader").alias("a"), F.col("node").alias("b")))
     groups = groups.join(groups.groupBy("root").count(), "root").withColumnRenamed("root", "group")
-    large = groups.where(F.col("count") > BLOCK).select("group", "node").checkpoint()
-    text_bytes = sketched.agg(F.sum("n_bytes")).first()[0] or 0
+    large = kept(groups.where(F.col("count") > BLOCK).select("group", "node"))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
@@ -203,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     def compared(cells: DataFrame) -> DataFrame:
         """Links between the documents of each cell; buckets are as many as the text that is sent to cells needs."""
-        cells = cells.checkpoint()
+        cells = kept(cells)
         sent = cells.join(sketched.select("doc_id", "n_bytes"), "doc_id").agg(F.sum("n_bytes")).first()[0] or 0
         count = 1 + max(sent, text_bytes) // BUCKET_BYTES
         return (docs.where("text <> ''").join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
@@ -215,7 +217,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         cells = cells.unionByName(_led_cells(banded.join(large, "node")))
     roots = connected_components(compared(cells))
     if apart:
-        parts = large.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("part")).checkpoint()
+        parts = kept(large.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("part")))
         if not _largest_parts(parts, "group").isEmpty():
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected_components(known.unionByName(compared(_cells_of_parts(parts, banded))))

@@ -29,18 +29,14 @@ PARTITION_BYTES = 16 << 20
 #: Partitions whose rests are packed together.
 CARRY = 256
 
-#: The most of a sequence that one piece takes, so that no source gets far ahead of its share in it.
-LONGEST = 1 / 16
-
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, window: int, least: int, rest: bool):
+def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, window: int, longest: int, rest: bool):
     """Pieces as (document, from, tokens, window number, offset), and how far each queue was taken.
 
     ``source`` and ``length`` describe the documents in queue order. ``served`` holds the tokens each source
-    has had so far and is kept up to date. A piece has up to its source's share of a window and up to ``LONGEST`` of it,
-    or ``least`` tokens if that is more. Without ``rest``, dealing stops when no full window remains.
+    has had so far and is kept up to date. A piece has up to ``longest`` tokens. Without ``rest``, dealing stops when no full window remains.
     """
     queues: dict = {}
     for i in range(len(length) - 1, -1, -1):
@@ -48,13 +44,12 @@ def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, win
             queues.setdefault(source[i], []).append(i)
     heap = [(served.get(s, 0) / shares[s], s) for s in queues]
     heapq.heapify(heap)
-    longest = {s: max(least, round(min(shares[s], LONGEST) * window)) for s in queues}
     taken, pieces = np.zeros(len(length), np.int64), []
     left, number, room = int(length.sum()), 0, window
     while left and (rest or room < window or left >= window):
         _, s = heapq.heappop(heap)
         doc = queues[s][-1]
-        n = min(int(length[doc] - taken[doc]), room, longest[s])
+        n = min(int(length[doc] - taken[doc]), room, longest)
         pieces.append((doc, int(taken[doc]), n, number, window - room))
         taken[doc] += n
         served[s] = served.get(s, 0) + n
@@ -68,7 +63,7 @@ def deal(source: np.ndarray, length: np.ndarray, shares: dict, served: dict, win
     return pieces, taken
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, least: int = 64, end_id: int = 2,
+def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, longest: int = 256, end_id: int = 2,
                    shares: dict[str, float] | None = None) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
@@ -79,7 +74,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, lea
 
     ``shares`` are the target proportions by ``source``; sources without one, and all sources by default, get
     their proportion of the partition's tokens. As all tokens are packed, fixed proportions would leave each partition's last
-    sequences to the sources that it has more of. Pieces shorter than ``least`` tokens are only made where a document or a sequence ends. A null source is a source of its own. Rows that share a ``doc_id`` are separate
+    sequences to the sources that it has more of. The shorter the
+    ``longest`` piece, the closer each sequence keeps to the proportions. A null source is a source of its own. Rows that share a ``doc_id`` are separate
     documents. An empty table gives an empty result; further columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
@@ -116,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, lea
         order = np.lexsort((length, doc_id.fill_null(-1).to_numpy()))  # the same queues if the task runs again
         names, length, first, doc_id = names[order], length[order], first[order], doc_id.take(pa.array(order))
         share, served = targets(names, length), {}
-        pieces, taken = deal(names, length, share, served, window, least, rest=False)
+        pieces, taken = deal(names, length, share, served, window, longest, rest=False)
         number = TaskContext.get().partitionId()
         none = np.zeros(len(length), np.int64)
         out = rows(pieces, (number + 1) << 32, doc_id, none, crc, length)
@@ -140,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096, lea
         served: dict = {}
         for s, ahead in zip(names, rest["ahead"].to_pylist()):
             served[s] = served.get(s, 0) + ahead
-        pieces, _ = deal(names, length, targets(names, length), served, window, least, rest=True)
+        pieces, _ = deal(names, length, targets(names, length), served, window, longest, rest=True)
         return pa.Table.from_batches([rows(pieces, key[0].as_py() << 16, rest["doc_id"].combine_chunks(), rest["start"].to_numpy(),
                                            lambda d, a, k: zlib.crc32(ids[d][4 * a : 4 * (a + k)]), rest["doc_tokens"].to_numpy())])
 

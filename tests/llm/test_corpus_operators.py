@@ -82,7 +82,7 @@ def test_sizes_of_documents_are_dealt_over_all_buckets(spark, monkeypatch):
 
 
 def test_packing_keeps_every_token_once(docs, empty):
-    pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json"), window=256, least=16).toPandas()
+    pieces = pack_documents(docs, _tokenizer("word_bpe_49k.json"), window=256, longest=16).toPandas()
     for doc, ids in enumerate(_ids("word_bpe_49k.json", [2])):
         at = 0
         for p in pieces[pieces.doc_id == doc].sort_values("start").itertuples():
