@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
-from meterlake.llm.parts import BUCKET_BYTES, mix, slices, texts_of, word_names, words_of
-from meterlake.workspace import new_run_dir
+from meterlake.llm.parts import BUCKET_BYTES, mix, slices, stored, texts_of, word_names, words_of
 
 #: Bands of registers, and registers in each: sets with an overlap of 0.8 share a band but for 5 in a million.
 BANDS, ROWS = 40, 6
@@ -160,7 +159,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     ``doc_id`` are one document with the smallest id, and rows that share a ``doc_id`` count as linked. An empty table gives
     an empty result; further columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
     docs = texts_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,18 +178,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                                               "set_key": pa.array(keys, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64())),
                                               "n_bytes": pc.binary_length(part["text"].combine_chunks()).cast(pa.int64())})
 
-    schema, path = "doc_id long, n_shingles long, set_key long, bands array<long>, n_bytes long", new_run_dir(spark, "set-sketches")
-    docs.mapInArrow(sketch, schema).write.parquet(path)
-    sketched = spark.read.schema(schema).parquet(path)
+    schema = "doc_id long, n_shingles long, set_key long, bands array<long>, n_bytes long"
+    sketched = stored(docs.mapInArrow(sketch, schema), "set-sketches")
 
     # Equal sets are one candidate, whatever their number.
     firsts = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     banded = firsts.select(F.col("first").alias("node"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
-    banded = banded.join(shared, "band").checkpoint()  # far fewer rows than all bands
+    banded = stored(banded.join(shared, "band"), "bands")  # far fewer rows than all bands
     groups = connected_components(banded.select(F.col("leader").alias("a"), F.col("node").alias("b")))
     groups = groups.join(groups.groupBy("root").count(), "root").withColumnRenamed("root", "group")
-    large = groups.where(F.col("count") > BLOCK).select("group", "node").checkpoint()
+    large = stored(groups.where(F.col("count") > BLOCK).select("group", "node"), "large-groups")
     text_bytes = sketched.agg(F.sum("n_bytes")).first()[0] or 0
 
     def compare(group: pa.Table) -> pa.Table:
@@ -203,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     def compared(cells: DataFrame) -> DataFrame:
         """Links between the documents of each cell; buckets are as many as the text that is sent to cells needs."""
-        cells = cells.checkpoint()
+        cells = stored(cells, "cells")
         sent = cells.join(sketched.select("doc_id", "n_bytes"), "doc_id").agg(F.sum("n_bytes")).first()[0] or 0
         count = 1 + max(sent, text_bytes) // BUCKET_BYTES
         return (docs.where("text <> ''").join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
@@ -215,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         cells = cells.unionByName(_led_cells(banded.join(large, "node")))
     roots = connected_components(compared(cells))
     if apart:
-        parts = large.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("part")).checkpoint()
+        parts = stored(large.join(roots, "node", "left").select("group", "node", F.coalesce("root", "node").alias("part")), "parts")
         if not _largest_parts(parts, "group").isEmpty():
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = connected_components(known.unionByName(compared(_cells_of_parts(parts, banded))))

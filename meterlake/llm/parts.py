@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.workspace import new_run_dir
+
 #: Text bytes that a task holds as arrays at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 8 << 20
 
@@ -38,6 +40,13 @@ def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
     return 1 + int(size // bucket_bytes)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table in the shared folder and read back, so that nothing is computed twice and the size is known."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.Table]:
     """The rows of a partition in tables of about ``limit`` bytes (or list entries) of ``column``, whatever the batches hold."""
     held, size = [], 0
