@@ -31,6 +31,9 @@ BASE, RATE, TOP = 1.001, 20.0, 65534
 #: Candidates that are compared with each other at once; larger groups are compared block by block.
 BLOCK = 2000
 
+#: Places in the filter of candidates. With a bit for each it takes 8 MB, whatever the size of the corpus.
+FILTER_PLACES = 1 << 26
+
 #: Stands for a missing doc_id.
 NO_ID = -(2**63)
 
@@ -151,6 +154,18 @@ def _cells_of_parts(parts: DataFrame, banded: DataFrame) -> DataFrame:
             .where("own <> other").select("doc_id", F.xxhash64("unit", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
 
 
+def _likely_in(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are in no cell, so that their texts aren't shuffled.
+
+    The ids of ``cells`` are marked in a bitmap of fixed size by their hashes. The more there are, the more others pass as well.
+    """
+    place = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_PLACES))
+    page, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = cells.select(page.alias("page"), bit.alias("bit")).repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (1 + F.floor(bit / 8)).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return docs.join(F.broadcast(marks), page == F.col("page")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingle sets overlap by at least ``percent``, directly or through others.
 
@@ -203,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         cells = stored(cells, "cells")
         sent = cells.join(sketched.select("doc_id", "n_bytes"), "doc_id").agg(F.sum("n_bytes")).first()[0] or 0
         count = 1 + max(sent, text_bytes) // BUCKET_BYTES
-        return (docs.where("text <> ''").join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
+        return (_likely_in(docs.where("text <> ''"), cells).join(cells, "doc_id").withColumn("bucket", F.pmod("cell", F.lit(count)))
                 .groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
     cells = groups.where(F.col("count") <= BLOCK).select(F.col("node").alias("doc_id"), F.xxhash64("group").alias("cell"))
