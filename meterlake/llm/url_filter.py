@@ -2,7 +2,7 @@
 
 Names in hosts are often several words written together. A unigram model of the words in page titles splits
 them (the split with the highest product of word frequencies), and a multinomial naive Bayes model over host
-and path words, learned from all urls, judges those that no rule decides.
+and path words, learned from the urls that the rules decide, judges all others.
 """
 
 from __future__ import annotations
@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Words that mark sites no corpus wants.
-UNWANTED = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "lottery", "pills", "poker", "porn",
-            "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
-
-#: How often each of these counts as seen in titles, where they are rare.
-SIGN_COUNT = 20
-
-#: Longest word looked for in a host name.
-LONGEST_WORD = 24
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case and the path of a url; both empty where it is null or has no ``://``."""
@@ -51,11 +41,12 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """``name`` and its ``words``: the likeliest split under the word frequencies ``words`` (``word``, ``n``).
 
     Letters outside known words stand alone. ``names`` must hold distinct names. Only the words found in a
-    name travel to it, so neither side has to fit one machine.
+    name travel to it, so neither side has to fit one machine. Words of every length that occurs are looked for.
     """
-    total = words.agg(F.sum("n")).first()[0] or 1
+    total, sizes = words.agg(F.coalesce(F.sum("n"), F.lit(1)), F.collect_set(F.length("word"))).first()
     begins = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("begin")
-    lengths = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("begin") + 1)))
+    sizes = F.array(*map(F.lit, sorted(sizes))).cast("array<int>")
+    lengths = F.explode(F.filter(sizes, lambda size: size <= F.length("name") - F.col("begin") + 1))
     pieces = (names.where("name <> ''").select("name", begins).select("name", "begin", lengths.alias("size"))
               .withColumn("word", F.substring("name", F.col("begin"), F.col("size"))))
     found = pieces.join(words, "word").groupBy("name").agg(F.collect_list(F.struct("begin", "size", "n")).alias("found"))
@@ -81,37 +72,34 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     return names.where("name <> ''").join(found, "name", "left").mapInPandas(split, "name string, words array<string>")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], signs: tuple[str, ...] = UNWANTED) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that decides or null, and the ``verdict`` (``allow`` or ``block``) of every page.
 
     ``pages`` holds ``page_id``, ``url`` and ``html``; other columns are ignored. A url that is null or has no ``://`` has an
-    empty host and path. Where no rule decides, naive Bayes does, on the words of host and path, with numbers as one word;
-    a tie gives ``allow``. It learns from all pages: those whose words hold one of the ``signs`` are its examples of
-    unwanted ones, so words that keep such company count too. Repeated rows are judged each.
+    empty host and path. Where no rule decides, naive Bayes does, on the words of host and path, with numbers as one word.
+    It learns from the pages that the rules decide; words that none of them has don't count, and a tie gives ``allow``.
+    Repeated rows are judged each.
     """
     host, path = host_and_path(F.col("url"))
     ruled = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     # Pages with the same host and the same path but for its numbers are judged once.
     ruled = ruled.withColumns({"rule": rule, "ruled": verdict, "shape": F.concat_ws("/", "host", F.regexp_replace(F.lower("path"), r"\p{N}+", "0"))})
-    shapes = ruled.groupBy("shape", "host").agg(F.count("*").alias("n"))
+    shapes = ruled.groupBy("shape", "host").agg(F.count_if(F.col("ruled") == "block").alias("bad"), F.count_if(F.col("ruled") == "allow").alias("good"))
 
     title = F.lower(F.regexp_extract(F.coalesce(F.col("html"), F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1))
-    words = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(\p{L}+)"), 1)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    known = pages.sparkSession.createDataFrame([(w, SIGN_COUNT) for w in signs], "word string, n long")
-    words = words.unionByName(known).groupBy("word").agg(F.sum("n").alias("n"))
+    words = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(\p{L}+)"), 1)).alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
     names = shapes.select("shape", F.explode(F.regexp_extract_all("host", F.lit(r"([^._-]+)"), 1)).alias("name"))
     in_host = names.join(split_names(names.select("name").distinct(), words), "name").groupBy("shape").agg(F.flatten(F.collect_list("words")).alias("host_words"))
     in_path = F.regexp_extract_all(F.expr("substring(shape, length(host) + 1)"), F.lit(r"([\p{L}\p{N}]+)"), 1)
-    read = shapes.join(in_host, "shape", "left").select("shape", "n", F.concat(F.coalesce("host_words", F.array().cast("array<string>")), in_path).alias("words"))
-    read = read.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, signs)))).checkpoint()
-
-    share = lambda unwanted: F.coalesce(F.sum(F.when(F.col("unwanted") == unwanted, F.col("n"))), F.lit(0))
-    tokens = read.select("shape", "n", "unwanted", F.explode("words").alias("word"))
-    counts = tokens.groupBy("word").agg(share(True).alias("bad"), share(False).alias("good"))
-    bad, good, size = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
-    prior = read.agg(share(True), share(False)).first()
+    read = (shapes.join(in_host, "shape", "left")
+            .select("shape", "bad", "good", F.concat(F.coalesce("host_words", F.array().cast("array<string>")), in_path).alias("words")).checkpoint())
+
+    tokens = read.select("shape", "bad", "good", F.explode("words").alias("word"))
+    counts = tokens.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad + good > 0")
+    sums = lambda rows: rows.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("bad", "good")), F.count("*")).first()
+    (bad, good, size), (bad_pages, good_pages, _) = sums(counts), sums(read)
     weight = F.log((F.col("bad") + 1) / (bad + size)) - F.log((F.col("good") + 1) / (good + size))
     scores = tokens.select("shape", "word").join(counts.select("word", weight.alias("weight")), "word").groupBy("shape").agg(F.sum("weight").alias("score"))
-    guess = F.when(F.col("score") + math.log((prior[0] + 1) / (prior[1] + 1)) > 0, "block").otherwise("allow")
+    guess = F.when(F.coalesce("score", F.lit(0.0)) + math.log((bad_pages + 1) / (good_pages + 1)) > 0, "block").otherwise("allow")
     return ruled.join(scores, "shape", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", guess).alias("verdict"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import collections
+import functools
+import itertools
+import math
 import os
 import re
 import zlib
@@ -255,16 +259,51 @@ def test_searches(vectors):
     assert search_near(vectors.limit(0), vectors.where("vec_id < 3")).count() == search_exact(vectors.limit(0), vectors).count() == 0
 
 
-def test_url_rules_and_words(spark):
-    urls = [None, "no scheme", "http://Shop.Example.com/en/1", "https://casinowin.example.org/a", "https://a.org?q=://b.com/", "http://com", "http://xcom/",
-            *[f"http://riverstone.example.org/page/{i}" for i in range(30)], *[f"http://casino-win.example.org/{i}" for i in range(5)]]
-    pages = spark.createDataFrame([(i, u, "<title>river stone win</title>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+def test_url_rules_come_first(spark):
+    urls = [None, "no scheme", "http://Shop.Example.com/en/1", "https://a.org?q=://b.com/", "http://com", "http://xcom/", "http://a.com/x", "http://b.com/x"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
     got = {r["page_id"]: r for r in judge_urls(pages, {"com/": "allow", "example.com/en/": "block"}).collect()}
-    assert [(got[i]["host"], got[i]["path"]) for i in range(7)] == [
-        ("", ""), ("", ""), ("shop.example.com", "/en/1"), ("casinowin.example.org", "/a"), ("a.org", ""), ("com", ""), ("xcom", "/")]
-    assert (got[2]["rule"], got[2]["verdict"]) == ("example.com/en/", "block") and got[5]["rule"] is None is got[6]["rule"]
-    assert got[3]["verdict"] == "block" and got[10]["verdict"] == "allow" and got[0]["verdict"] == "allow"
+    assert [(got[i]["host"], got[i]["path"]) for i in range(6)] == [
+        ("", ""), ("", ""), ("shop.example.com", "/en/1"), ("a.org", ""), ("com", ""), ("xcom", "/")]
+    assert (got[2]["rule"], got[2]["verdict"]) == ("example.com/en/", "block") and got[4]["rule"] is None is got[5]["rule"]
+    assert (got[6]["rule"], got[6]["verdict"]) == ("com/", "allow") and got[0]["verdict"] == "allow"
     assert judge_urls(pages.limit(0), {"com/": "allow"}).count() == 0
+    assert {r["verdict"] for r in judge_urls(pages, {}).collect()} == {"allow"}
+
+
+def test_urls_without_rule_are_judged_by_the_words_in_their_names(spark):
+    """Made-up sites: names join two words in an order that no decided site has."""
+    bad, good = ("casino", "bonus", "slots", "jackpot", "betting"), ("river", "garden", "school", "museum", "incomprehensibilitiesandmore")
+    rows = []
+    for words, rule in ((bad, "blocked.test"), (good, "allowed.test")):
+        for i, j in itertools.combinations(range(5), 2):
+            title = f"<title>{words[i]} {words[j]} site</title>"
+            rows += [(rule, f"http://{words[i]}{words[j]}.{rule}/a/{i}", title), ("", f"http://{words[j]}{words[i]}.site/a/{j}", title)]
+    truth = ["block" if i < len(rows) // 2 else "allow" for i in range(len(rows))]
+    judge = lambda rows: [r["verdict"] for r in judge_urls(
+        spark.createDataFrame([(i, url, html) for i, (_, url, html) in enumerate(rows)], "page_id long, url string, html string"),
+        {"blocked.test/": "block", "allowed.test/": "allow"}).orderBy("page_id").collect()]
+
+    count = collections.Counter(w for _, _, html in rows for w in re.findall(r"\w+", html[7:-8]))
+    total = sum(count.values())
+
+    @functools.cache
+    def split(name):
+        """The likeliest of all splits: its score and words."""
+        score = lambda w: math.log(count[w] / total) if w in count else -math.log(total) - 5 if len(w) == 1 else -math.inf
+        return max(((score(name[:n]) + split(name[n:])[0], [name[:n], *split(name[n:])[1]]) for n in range(1, len(name) + 1)), default=(0.0, []))
+
+    tokens = [[w for name in re.split(r"[.]", url[7:].split("/")[0]) for w in split(name)[1]] + ["a", "0"] for _, url, _ in rows]
+    seen = {rule: collections.Counter(w for (r, _, _), own in zip(rows, tokens) if r == rule for w in own) for rule in ("blocked.test", "allowed.test")}
+    size = len(seen["blocked.test"] | seen["allowed.test"])
+    chance = lambda w, rule: math.log((seen[rule][w] + 1) / (sum(seen[rule].values()) + size))
+    known = seen["blocked.test"] | seen["allowed.test"]
+    plain = ["block" if sum(chance(w, "blocked.test") - chance(w, "allowed.test") for w in own if w in known) > 0 else "allow" for own in tokens]
+    assert judge(rows) == [truth[i] if rule else plain[i] for i, (rule, _, _) in enumerate(rows)] == truth
+
+    # With titles that hold whole names only, nothing is split, and sites that no rule decides can't be told apart.
+    whole = [(rule, url, f"<title>{url[7:].split('.')[0]}</title>") for rule, url, _ in rows]
+    assert sum(a != b for a, b in zip(judge(whole), truth)) >= 10
 
 
 def test_impact_index_rules_out_most_rows():
