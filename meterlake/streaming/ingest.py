@@ -43,16 +43,20 @@ def read_delivery_stream(spark: SparkSession, path: str, schema: T.StructType =
     return reader.load(path)
 
 
-def with_new_ids(events: DataFrame) -> DataFrame:
-    """The event stream, and for each id that it brings for the first time a row with only ``new_id``.
+def with_new_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stream ``rows``, and for each of ``ids`` (a column ``new_id`` of the same stream) that comes for the first time a row with only that.
 
     Which of several deliveries in a micro-batch is kept isn't left to the state: it only tells new ids.
     """
-    spark = events.sparkSession
+    spark = rows.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    ids = events.filter(F.col("event_ts").isNotNull() & F.col("event_id").isNotNull()).select(F.col("event_id").alias("new_id"))
-    return events.withColumn("new_id", F.lit(None).cast("string")).unionByName(ids.dropDuplicates(["new_id"]), allowMissingColumns=True)
+    return rows.withColumn("new_id", F.lit(None).cast("string")).unionByName(ids.dropDuplicates(["new_id"]), allowMissingColumns=True)
+
+
+def event_ids(events: DataFrame) -> DataFrame:
+    """``new_id`` of the events that have an id and an event time."""
+    return events.filter(F.col("event_ts").isNotNull() & F.col("event_id").isNotNull()).select(F.col("event_id").alias("new_id"))
 
 
 class LakePaths:
@@ -153,7 +157,8 @@ def ingest_usage_stream(spark: SparkSession, landing: str, lake_root: str, check
     A rerun with the same checkpoint resumes after the last committed batch and adds nothing when
     no new file has landed.
     """
-    stream = with_new_ids(read_delivery_stream(spark, landing, schema, fmt, files_per_trigger))
+    deliveries = read_delivery_stream(spark, landing, schema, fmt, files_per_trigger)
+    stream = with_new_ids(deliveries, event_ids(deliveries))
     query = (stream.writeStream.foreachBatch(body(spark, lake_root, allowed_hours))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.schemas import DELIVERED_EVENT_SCHEMA
 from meterlake.sources.batches import write_batch
 from meterlake.sources.versioned import PartedTable, child_dirs
-from meterlake.streaming import ingest, live
+from meterlake.streaming import ingest, live, raw
 
 NOON = dt.datetime(2026, 4, 1, 12)
 
@@ -108,3 +108,37 @@ def test_upserts_write_only_changed_days(spark, tmp_path):
         table.upsert(rows(("a", 2, float(i))))
     held = [v for v in table.versions() if "day=2026-04-02" in child_dirs(spark, f"{tmp_path}/table/version={v}")]
     assert len(held) <= 2 and ("a", 2, 3.0) in read()
+
+
+class StoppedLines(raw.RawLineIngest):
+    """Stops before a batch of lines is noted as done."""
+
+    def record(self, lines, batch_id):
+        raise RuntimeError("stopped")
+
+
+def test_raw_lines_count_once_over_files_and_restarts(spark, tmp_path):
+    landing, lake = tmp_path / "landing", str(tmp_path / "lake")
+    landing.mkdir()
+    line = lambda i, cost, ts='"2026-04-01T12:00:00Z"': f'{{"event_id": {i}, "event_ts": {ts}, "cost_usd": {cost}}}\n'
+
+    def land(name, *lines):
+        (landing / name).write_text("".join(lines))
+
+    def run(**more):
+        raw.ingest_raw_event_lines(spark, str(landing), lake, f"{tmp_path}/checkpoint", name_col=None, **more)
+        return sorted((r["file_name"], r["line_no"], r["event_id"], r["cost_usd_increment"]) for r in
+                      raw.read_raw_bronze(spark, lake).fillna("", "event_id").collect())
+
+    # An id on a line without event time, or on a broken line, isn't taken for seen.
+    land("1.jsonl", line('"b"', 9, "null"), '{"event_id": "c", \n', line('"a"', 1), line('"a"', 2), line("null", 3))
+    once = [("1.jsonl", 3, "a", 1.0), ("1.jsonl", 5, "", 3.0)]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(body=StoppedLines)
+    assert run() == once
+    land("2.jsonl", line('"a"', 4), line('"b"', 5), line("null", 3), line('"c"', 6))
+    land("3.jsonl", line('"b"', 7))
+    both = once + [("2.jsonl", 2, "b", 5.0), ("2.jsonl", 3, "", 3.0), ("2.jsonl", 4, "c", 6.0)]
+    assert run() == both
+    assert run() == both
+    assert {(r["file_name"], r["line_no"]) for r in raw.read_raw_rejects(spark, lake).collect()} == {("1.jsonl", 1), ("1.jsonl", 2)}
