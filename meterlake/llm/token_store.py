@@ -27,8 +27,11 @@ SHARD_BYTES = 12 << 20
 #: Words whose ids a worker remembers.
 KEPT_WORDS = 1_000_000
 
-#: Rounds of replacement, new symbols in each, and how often a pair must occur to earn one.
-ROUNDS, ROUND_RULES, LEAST = 4, 4096, 8
+#: New symbols in the first round of replacement, and how often a pair must occur to earn one.
+FIRST_RULES, LEAST = 4096, 8
+
+#: The part of its symbols that a sequence must lose in a round for another one to follow.
+GAIN = 0.001
 
 _SLOTS = 20
 
@@ -39,18 +42,17 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return key, (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).view(np.int64)
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, rules: int = ROUND_RULES, least: int = LEAST) -> dict[str, np.ndarray]:
+def compress(ids: np.ndarray, rules: int = FIRST_RULES, least: int = LEAST, gain: float = GAIN) -> dict[str, np.ndarray]:
     """The grammar of ``ids``: ``symbols``, ``left`` and ``right`` of each rule, ``size`` of each rule in ids, and ``bases``.
 
-    ``bases`` holds the first symbol of every round. Counting is by slot, so that two pairs can share a count;
-    a rule always replaces one exact pair.
+    ``bases`` holds the first symbol of every round. The most frequent pairs go first: each round has twice the new symbols
+    of the last, until one finds no pair often enough or shortens the sequence by less than ``gain`` of it. Counting is by slot,
+    so that two pairs can share a count; a rule always replaces one exact pair.
     """
     symbols = ids.astype(np.uint32)
     top = int(ids.max()) + 1 if len(ids) else 0
-    left, right, bases = [], [], [top]
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    left, right, bases, before = [], [], [top], np.inf
+    while len(symbols) > 1 and len(symbols) <= before * (1 - gain):
         key, slot = _pairs(symbols[:-1], symbols[1:])
         count = np.bincount(slot, minlength=1 << _SLOTS)
         chosen = np.argpartition(count, -rules)[-rules:] if rules < len(count) else np.arange(len(count))
@@ -69,11 +71,12 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS, rules: int = ROUND_RULES, le
         hit, slot = hit[other], slot[other]
         left.append((pair[chosen] >> np.uint64(32)).astype(np.uint32))
         right.append(pair[chosen].astype(np.uint32))
-        symbols[hit] = symbol[slot]
+        symbols[hit], before = symbol[slot], len(symbols)
         kept = np.ones(len(symbols), bool)
         kept[hit + 1] = False
         symbols = symbols[kept]
         bases.append(bases[-1] + len(chosen))
+        rules *= 2
     left, right = (np.concatenate([np.zeros(0, np.uint32), *x]) for x in (left, right))
     size = np.ones(len(left), np.int64)
     of = lambda symbol: np.where(symbol < top, 1, size[np.maximum(symbol.astype(np.int64) - top, 0)])

@@ -131,6 +131,15 @@ def test_pair_grammar_expands_to_its_ids(ids):
     assert expand(grammar).tolist() == ids.tolist() and expand(grammar, 3, 8).tolist() == ids[3:8].tolist()
 
 
+def test_pair_grammar_goes_on_until_no_rule_pays():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 40_000, 512)
+    ids = np.concatenate([part for _ in range(64) for part in (passage, rng.integers(0, 40_000, 3))])
+    grammar = compress(ids)
+    assert grammar["size"].max() > 256 and len(grammar["symbols"]) < 64 * 3 + 64 * 8
+    assert expand(grammar).tolist() == ids.tolist()
+
+
 def test_merge_dropout_matches_the_library_and_loses_nothing(docs, empty):
     import sentencepiece
 
