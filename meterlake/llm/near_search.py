@@ -2,7 +2,8 @@
 
 Both halves of a vector are quantised with codebooks of their own, so a few centroids span a fine grid of
 cells. A query walks the pairs of centroids from the best sum downwards with a heap, until the cells it has
-opened hold a set share of all rows, and scores the rows in them exactly.
+opened hold a set share of all rows, and scores the rows in them exactly. Queries are dealt into blocks by their
+own cell, so those of a block open much the same cells, and rows are sent only to blocks that open theirs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.search import best_of, matrix, one_per_id, search_blocks, valid_vectors
+from meterlake.llm.parts import stored
+from meterlake.llm.search import QUERY_BLOCK, ROW_BLOCK, best_of, matrix, one_per_id, search_met, valid_vectors
 
 
 def codebook(points: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
@@ -51,14 +53,35 @@ def open_cells(query: np.ndarray, books: tuple[np.ndarray, np.ndarray], sizes: n
     return np.array(cells, np.int64)
 
 
-def search_near(table: DataFrame, queries: DataFrame, k: int = 20, centroids: int = 32, share: float = 0.7, sample: int = 8192, seed: int = 5) -> DataFrame:
+def dealt_by_cell(indexed: DataFrame, cells: DataFrame, name: str, size: int) -> DataFrame:
+    """``indexed`` with a block number ``name``: about ``size`` rows to a block in the order of their cells; a large cell takes several."""
+    place = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("n"))
+    return indexed.join(F.broadcast(cells), "cell").withColumn(name, F.floor(place / size).cast("int")).drop("first", "n")
+
+
+def cells_of_blocks(walked: DataFrame) -> DataFrame:
+    """Each block ``across`` of queries with every ``cell`` that one of them opens."""
+
+    def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            across = batch["across"].to_numpy()
+            opened = np.frombuffer(b"".join(batch["cells"].to_pylist()), np.uint8).reshape(len(across), -1)
+            for own in np.unique(across):
+                cell = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(opened[across == own], axis=0)))
+                yield pa.RecordBatch.from_pydict({"across": np.full(len(cell), own, np.int32), "cell": cell.astype(np.int32)})
+
+    return walked.select("across", "cells").mapInArrow(union, "across int, cell int").distinct()
+
+
+def search_near(table: DataFrame, queries: DataFrame, k: int = 20, centroids: int = 32, share: float = 0.7, sample: int = 8192, seed: int = 5,
+                query_block: int = QUERY_BLOCK, row_block: int = ROW_BLOCK) -> DataFrame:
     """About the ``k`` rows of ``table`` with the largest inner product with each query's vector, with exact scores.
 
     Both frames hold ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (double); ties go
     to the smaller ``vec_id``, and rows with the query's own id are left out. Codebooks of ``centroids`` entries are fitted
     on at most ``sample`` vectors; every row is indexed. ``share`` is the part of all rows a query scores: clustered vectors
     need a few hundredths, vectors without structure more than half for a recall of 0.9. A query always opens cells with more
-    than ``k`` rows. Vectors that are null, empty or zero, or hold null or non-finite components, take no part, as do rows
+    than ``k`` rows. About ``query_block`` queries meet ``row_block`` rows in a task. Vectors that are null, empty or zero, or hold null or non-finite components, take no part, as do rows
     without an id. Vectors of another length than most of the sample have one cell and are compared in full.
     """
     rows, queries = valid_vectors(table, nonzero=True), one_per_id(valid_vectors(queries, nonzero=True))
@@ -80,10 +103,19 @@ def search_near(table: DataFrame, queries: DataFrame, k: int = 20, centroids: in
         for batch in batches:
             yield pa.RecordBatch.from_pydict({**{n: batch[n] for n in batch.schema.names}, "cell": pa.array(cell_of(batch["embedding"]).astype(np.int32))})
 
-    indexed = rows.mapInArrow(index, "vec_id long, embedding array<double>, cell int")
-    sizes = np.zeros(max(1, len(books[0]) * len(books[1])), np.int64)
-    for r in indexed.groupBy("cell").count().toLocalIterator():  # at most one row for each pair of centroids
-        sizes[r["cell"]] = r["count"]
+    indexed, asking = (x.mapInArrow(index, "vec_id long, embedding array<double>, cell int") for x in (rows, queries))
+    count = max(1, len(books[0]) * len(books[1]))
+
+    def counted(frame: DataFrame) -> tuple[np.ndarray, DataFrame]:
+        """Rows in each cell, and the same as a table with the number of rows before each; at most one row for each pair of centroids."""
+        sizes = np.zeros(count, np.int64)
+        for r in frame.groupBy("cell").count().toLocalIterator():
+            sizes[r["cell"]] = r["count"]
+        cell = np.flatnonzero(sizes)
+        columns = {"cell": cell.astype(np.int32), "first": (np.cumsum(sizes) - sizes)[cell], "n": sizes[cell]}
+        return sizes, table.sparkSession.createDataFrame(pa.table(columns))
+
+    (sizes, row_cells), (_, query_cells) = counted(indexed), counted(asking)
     wanted = max(share * sizes.sum(), k + 1)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,5 +145,12 @@ def search_near(table: DataFrame, queries: DataFrame, k: int = 20, centroids: in
                 out.append((np.full(len(best), own[i]), ids[best], score[i, best]))
         return pa.table({name: np.concatenate([o[n] for o in out]) for n, name in enumerate(("query_id", "vec_id", "score"))})
 
-    walked = queries.mapInArrow(walk, "vec_id long, embedding array<double>, cells binary")
-    return search_blocks(walked, indexed, k, block, "double")
+    # Kept, as the walk is needed for the cells of each block and again with the queries.
+    dealt = dealt_by_cell(asking, query_cells, "across", query_block).drop("cell")
+    walked = stored(dealt.mapInArrow(walk, "vec_id long, embedding array<double>, across int, cells binary"), "opened-cells")
+    opened = cells_of_blocks(walked)
+    number = lambda place: F.floor(place / row_block).cast("int")
+    downs = F.sequence(number(F.col("first")), number(F.col("first") + F.col("n") - 1))
+    met = opened.join(F.broadcast(row_cells), "cell").select("across", F.explode(downs).alias("down")).distinct()
+    sent = dealt_by_cell(indexed, row_cells, "down", row_block).join(opened, "cell")
+    return search_met(walked.join(met, "across"), sent, k, block, "double")

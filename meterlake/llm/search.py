@@ -37,19 +37,25 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_blocks(queries: DataFrame, rows: DataFrame, k: int, block: Callable[[pa.Table, pa.Table], pa.Table], score_type: str) -> DataFrame:
+    """:func:`search_met` where each block of queries meets each block of rows."""
+    n_queries, n_rows = queries.count(), rows.count()
+    across, down = 1 + n_queries // QUERY_BLOCK, 1 + n_rows // ROW_BLOCK
+    at = lambda df, own, count, other, n: (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
+                                           .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1)))))
+    return search_met(at(queries, "across", across, "down", down), at(rows, "down", down, "across", across), k, block, score_type)
+
+
+def search_met(queries: DataFrame, rows: DataFrame, k: int, block: Callable[[pa.Table, pa.Table], pa.Table], score_type: str) -> DataFrame:
     """The ``k`` best rows of each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Each block of queries meets each block of rows in a task, where ``block`` finds the best of them; only these
+    Queries and rows with the same ``across`` and ``down`` meet in a task, where ``block`` finds the best of them; only these
     are shuffled on. Vectors are compared with vectors of their own length. Both frames need ``vec_id`` and ``embedding``.
     """
-    n_queries, n_rows = queries.count(), rows.count()
-    across, down = 1 + n_queries // QUERY_BLOCK, 1 + n_rows // ROW_BLOCK
-    at = lambda df, own, count, other, n: (df.withColumn("width", F.size("embedding")).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
-                                           .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).groupBy("width", "across", "down"))
-    found = (at(queries, "across", across, "down", down).cogroup(at(rows, "down", down, "across", across))
-             .applyInArrow(lambda q, r: block(q, r) if len(q) and len(r) else pa.schema(
-                 [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64() if score_type == "long" else pa.float64())]).empty_table(),
-                 f"query_id long, vec_id long, score {score_type}"))
+    grouped = lambda df: df.withColumn("width", F.size("embedding")).groupBy("width", "across", "down")
+    found = grouped(queries).cogroup(grouped(rows)).applyInArrow(
+        lambda q, r: block(q, r) if len(q) and len(r) else pa.schema(
+            [("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64() if score_type == "long" else pa.float64())]).empty_table(),
+        f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
