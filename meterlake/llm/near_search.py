@@ -80,9 +80,10 @@ def search_near(table: DataFrame, queries: DataFrame, k: int = 20, centroids: in
     Both frames hold ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (double); ties go
     to the smaller ``vec_id``, and rows with the query's own id are left out. Codebooks of ``centroids`` entries are fitted
     on at most ``sample`` vectors; every row is indexed. ``share`` is the part of all rows a query scores: clustered vectors
-    need a few hundredths, vectors without structure more than half for a recall of 0.9. A query always opens cells with more
-    than ``k`` rows. About ``query_block`` queries meet ``row_block`` rows in a task. Vectors that are null, empty or zero, or hold null or non-finite components, take no part, as do rows
-    without an id. Vectors of another length than most of the sample have one cell and are compared in full.
+    need a few hundredths, vectors without structure more than half for a recall of 0.9. A query always opens cells with
+    more than ``k`` rows. About ``query_block`` queries meet ``row_block`` rows in a task. Vectors that are null, empty
+    or zero, or hold null or non-finite components, take no part, as do rows without an id. Vectors of another length
+    than most of the sample have one cell and are compared in full.
     """
     rows, queries = valid_vectors(table, nonzero=True), one_per_id(valid_vectors(queries, nonzero=True))
     fitted = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(sample).toArrow()["embedding"].to_pylist()
