@@ -32,6 +32,7 @@ from ..operators.quality import late_flag
 from ..schemas import DELIVERED_EVENT_SCHEMA
 from ..sources.batches import staged_batches, write_batch
 from ..sources.versioned import child_dirs, path_exists
+from .available import adaptively, run_available
 
 
 def read_delivery_stream(spark: SparkSession, path: str, schema: T.StructType = DELIVERED_EVENT_SCHEMA,
@@ -159,12 +160,7 @@ def ingest_usage_stream(spark: SparkSession, landing: str, lake_root: str, check
     """
     deliveries = read_delivery_stream(spark, landing, schema, fmt, files_per_trigger)
     stream = with_new_ids(deliveries, event_ids(deliveries))
-    query = (stream.writeStream.foreachBatch(body(spark, lake_root, allowed_hours))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
+    return run_available(spark, stream.writeStream.foreachBatch(adaptively(body(spark, lake_root, allowed_hours))), checkpoint)
 
 
 def read_bronze(spark: SparkSession, lake_root: str) -> DataFrame:

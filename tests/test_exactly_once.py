@@ -142,3 +142,15 @@ def test_raw_lines_count_once_over_files_and_restarts(spark, tmp_path):
     assert run() == both
     assert run() == both
     assert {(r["file_name"], r["line_no"]) for r in raw.read_raw_rejects(spark, lake).collect()} == {("1.jsonl", 1), ("1.jsonl", 2)}
+
+
+def test_a_batch_has_one_file_for_each_day(spark, tmp_path):
+    landing, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
+    noon = "timestamp'2026-04-01 12:00:00' + make_dt_interval(cast(id % 3 as int)) event_ts"
+    rows = spark.range(600).selectExpr("format_string('e%d', id) event_id", noon, "'f' landing_file").withColumn("ingest_ts", F.col("event_ts"))
+    rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in ingest.DELIVERED_EVENT_SCHEMA.fields]).repartition(6).write.parquet(landing)
+    ingest.ingest_usage_stream(spark, landing, lake, f"{tmp_path}/checkpoint")
+    bronze = ingest.read_bronze(spark, lake)
+    assert bronze.count() == 600
+    assert bronze.select(F.input_file_name()).distinct().count() == 3
