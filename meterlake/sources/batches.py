@@ -30,6 +30,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     complete_batch(df.sparkSession, path, batch_id)
 
 
+def write_batch_apart(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str]) -> None:
+    """Add one batch to the zone at ``path`` in a folder of its own, partitioned by ``partition_by`` below.
+
+    For zones with very many partitions: the batch moves to its place as one folder. One that is there is left as it is.
+    """
+    spark, staged, place = df.sparkSession, _staged(path, batch_id), f"{path}/batch_id={batch_id}"
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        if path_exists(spark, place):
+            return
+        # Small files take time by their number, which hashing spreads evenly, and not by their size.
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        df.repartition(tasks, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
+    _move(spark, staged, place)
+
+
 def complete_batch(spark: SparkSession, path: str, batch_id: int) -> None:
     """Move the folders of a staged batch to their place; nothing happens if it wasn't staged whole, or all have moved."""
     staged = _staged(path, batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batches import write_batch
+from .batches import write_batch_apart
 from .versioned import child_dirs
 
 #: Rows of one key that are numbered in one task.
@@ -58,4 +58,4 @@ class BucketedTable:
         placed = (celled.withColumn("_number", number).join(first, [self.key, "_cell"])
                   .withColumn("bucket", F.floor((F.col("_first") + F.col("_number")) / F.lit(self.max_rows)).cast("int"))
                   .withColumn("key_part", F.col(self.key)))
-        write_batch(placed.select(*self.schema.names, "key_part", "bucket"), self.root, batch_id, ("key_part", "bucket"))
+        write_batch_apart(placed.select(*self.schema.names, "key_part", "bucket"), self.root, batch_id, ("key_part", "bucket"))

@@ -13,7 +13,7 @@ from meterlake.operators.anomaly import exact_quantile, rank_of_quantile
 from meterlake.operators.forecast import forecast_org_cost
 from meterlake.plans import jobs
 from meterlake.sources.bucketed import BucketedTable
-from meterlake.sources.versioned import PartedTable
+from meterlake.sources.versioned import PartedTable, child_dirs
 from meterlake.streaming.live import dedup_within_watermark
 from meterlake.streaming.progress import ProgressLog, read_progress
 
@@ -42,6 +42,7 @@ def test_large_keys_lie_in_several_buckets(spark, tmp_path):
     for org in ("hot", "small", "", "7"):
         assert sorted(r["event_id"] for r in table.lookup(org).collect()) == sorted(i for i, o in rows if o == org)
     assert table.lookup("none").count() == 0
+    assert sorted(child_dirs(spark, table.root)) == ["batch_id=0", "batch_id=1"]  # a batch moves there whole, however many buckets it has
     assert _scan(table.lookup("small"), "numFiles") < _scan(table.read(), "numFiles") / 5
 
 
