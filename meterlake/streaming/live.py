@@ -20,15 +20,10 @@ from ..operators.anomaly import flag_cost_anomaly
 from ..operators.quality import flag_rules, keep_valid, normalise_usage
 from ..schemas import MART_KEYS
 from ..sources.versioned import PartedTable, file_system
+from .available import adaptively, run_available
 from .ingest import BRONZE_SCHEMA, DELIVERED_EVENT_SCHEMA, EventIngest, LakePaths, ingest_usage_stream, read_bronze, read_delivery_stream
 
 
-def _run_available(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
 def bronze_stream(spark: SparkSession, lake_root: str, with_late: bool = False,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Bronze events as a stream; with ``with_late``, the late quarantine too (all kept events)."""
@@ -64,7 +59,7 @@ def run_dedup_within_watermark(spark: SparkSession, landing: str, sink: str, che
                                files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landing files through :func:`dedup_within_watermark` into a Parquet sink."""
     out = dedup_within_watermark(read_delivery_stream(spark, landing, fmt=fmt, files_per_trigger=files_per_trigger), delay)
-    _run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(spark, out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(out.schema).parquet(sink)
 
 
@@ -79,7 +74,7 @@ def final_watermark(spark: SparkSession, landing: str, checkpoint: str, delay: s
     timed = read_delivery_stream(spark, landing, fmt=fmt, files_per_trigger=files_per_trigger).filter(
         F.col("event_ts").isNotNull())
     counted = timed.withWatermark("event_ts", delay).groupBy(F.window("event_ts", "1 hour")).count()
-    query = _run_available(counted.writeStream.format("noop").outputMode("append"), checkpoint)
+    query = run_available(spark, counted.writeStream.format("noop").outputMode("append"), checkpoint)
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in query.recentProgress]
     landed = spark.read.schema(DELIVERED_EVENT_SCHEMA).format(fmt).load(landing)
     events = landed.filter(F.col("event_ts").isNotNull()).count()
@@ -119,7 +114,7 @@ def live_usage_metrics(spark: SparkSession, lake_root: str, table_root: str, che
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("window_date", F.to_date("window_start")), version=batch_id)
 
-    _run_available(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(spark, agg.writeStream.outputMode("update").foreachBatch(adaptively(upsert)), checkpoint)
     return table.read().drop("window_date")
 
 
@@ -134,7 +129,7 @@ def live_anomaly_alerts(spark: SparkSession, lake_root: str, sink: str, checkpoi
                         factor: float = 2.0) -> DataFrame:
     """Append an alert per on-time valid event above the threshold; each alert is written once."""
     alerts = anomaly_alerts(bronze_stream(spark, lake_root), threshold, factor)
-    _run_available(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(spark, alerts.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(alerts.schema).parquet(sink)
 
 
@@ -170,7 +165,7 @@ def stream_to_serving(spark: SparkSession, lake_root: str, table_root: str, chec
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select(*SERVING_USAGE_COLUMNS), version=batch_id)
 
-    _run_available(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(spark, totals.writeStream.outputMode("update").foreachBatch(adaptively(upsert)), checkpoint)
     return table.read()
 
 
