@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -423,8 +424,12 @@ def _lake_of(spark: SparkSession, events: DataFrame, orgs: DataFrame) -> tuple[s
 
     root = new_run_dir(spark, "lake")
     paths, sorted_ = jobs.LakePaths(root), sort_deliveries(events)
-    write_batch(sorted_.bronze, paths.bronze_events, 0)
-    write_batch(sorted_.late, paths.late, 0)
+    kept = sorted_.kept.persist(StorageLevel.DISK_ONLY)  # repeats are dropped once for both zones
+    try:
+        write_batch(kept.filter(~F.col("is_late_data")), paths.bronze_events, 0)
+        write_batch(kept.filter(F.col("is_late_data")), paths.late, 0)
+    finally:
+        kept.unpersist()
     write_batch(sorted_.rejects, paths.rejects, 0)
     threshold = jobs.run_silver(spark, root, orgs).threshold
     jobs.run_gold(spark, root)
