@@ -4,7 +4,7 @@ The feed is a folder of landing files read as a stream. Each micro-batch goes th
 ``foreachBatch`` call that writes all three sinks, so the feed is scanned once:
 
 * rows without event time go to rejects;
-* within the batch, the earliest delivery of each id is picked with a ranking window (a streaming
+* within the batch, the earliest delivery of each id is picked with a window (a streaming
   ``dropDuplicates`` would keep an arbitrary one of two deliveries in the same batch);
 * ids already kept by earlier batches are dropped. The stream keeps every id it has seen as keyed
   state on local disk, saved to the checkpoint by its changes, so a batch costs what its own rows
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.dedup import drop_seen, first_delivery
+from ..operators.dedup import drop_seen, mark_first_of_new
 from ..operators.ingest import BRONZE_COLUMNS, REJECT_COLUMNS, reject_timeless, with_delivery_lineage
 from ..operators.quality import late_flag
 from ..schemas import DELIVERED_EVENT_SCHEMA
@@ -52,6 +52,7 @@ def with_new_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")  # counting them looks up each id once more
     return rows.withColumn("new_id", F.lit(None).cast("string")).unionByName(ids.dropDuplicates(["new_id"]), allowMissingColumns=True)
 
 
@@ -121,28 +122,21 @@ class EventIngest:
         if path_exists(self.spark, f"{self._marker(batch_id)}/_SUCCESS"):
             batch.write.format("noop").mode("overwrite").save()  # the next batch needs this one's state
             return
-        both = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = mark_first_of_new(batch, clock=self.clock, tie=self.source).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = both.filter(F.col("new_id").isNull()).drop("new_id")
             write_batch(reject_timeless(rows).select(*REJECT_COLUMNS), self.paths.rejects, batch_id)
-            first = first_delivery(rows.filter(F.col("event_ts").isNotNull()), clock=self.clock, tie=self.source)
-            new = both.filter(F.col("new_id").isNotNull()).select(F.col("new_id").alias("event_id"))
-            first = first.join(new, "event_id", "left_semi").unionByName(first.filter(F.col("event_id").isNull()))
+            first = rows.filter("is_first")
             refreshed = self._refreshed_ids()
             if refreshed is not None:
                 first = drop_seen(first, refreshed)
             kept = (with_delivery_lineage(first, self.source)
                     .withColumn("is_late_data", late_flag("event_ts", self.clock, self.allowed_hours))
-                    .select(*BRONZE_COLUMNS)
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-            try:
-                write_batch(kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id)
-                write_batch(kept.filter(F.col("is_late_data")), self.paths.late, batch_id)
-            finally:
-                kept.unpersist()
+                    .select(*BRONZE_COLUMNS))
+            write_batch(kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id)
+            write_batch(kept.filter(F.col("is_late_data")), self.paths.late, batch_id)
             self.record(rows, batch_id)
         finally:
-            both.unpersist()
+            rows.unpersist()
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Note a batch as done, with the number of its rows and their latest event time."""
