@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import utc_date
 from ..operators.anomaly import COST_SUMMARY, cost_summaries, threshold_by_day
 from ..operators.dedup import dedup_by_key, drop_seen, has_null_key
 from ..operators.ingest import BRONZE_COLUMNS
@@ -441,7 +442,8 @@ def reprocess_days(spark: SparkSession, deliveries: DataFrame, lake_root: str, o
     run = new_run_dir(spark, "reprocess")
     in_range = F.col("usage_date").between(F.lit(first), F.lit(last))
     days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
-    checked = flag_rules(normalise_usage(sort_deliveries(deliveries).bronze), rules).filter(in_range)
+    wanted = utc_date("event_ts").between(F.lit(first), F.lit(last))
+    checked = flag_rules(normalise_usage(sort_deliveries(deliveries, wanted=wanted).bronze), rules).filter(in_range)
     write_zone(checked, f"{run}/checked")
     checked = read_zone(spark, f"{run}/checked", checked.schema)
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from meterlake.operators.dedup import mark_first_of_new
+from meterlake.operators.dedup import first_delivery, mark_first_of_new
 from meterlake.streaming import ingest
 
 NOON = dt.datetime(2026, 4, 1, 12)
@@ -19,6 +19,15 @@ def _deliveries(spark, *rows):
         [(i, day and NOON.replace(day=day), cost, NOON + dt.timedelta(minutes=m), f"file-{m}") for i, day, cost, m in rows], SCHEMA)
 
 
+def test_unwanted_deliveries_still_decide_which_is_first(spark):
+    rows = _deliveries(spark, ("a", 1, 1.0, 0), ("a", 2, 2.0, 1), ("b", 2, 3.0, 1), ("b", 1, 4.0, 2), (None, 1, 5.0, 0), (None, 2, 6.0, 0), ("c", None, 7.0, 0))
+    wanted = F.dayofmonth("event_ts") == 2
+    got = first_delivery(rows, wanted=wanted)
+    assert got.columns == rows.columns
+    assert sorted(r["cost"] for r in got.collect()) == [3.0, 6.0]
+    assert got.exceptAll(first_delivery(rows).filter(wanted)).isEmpty()
+
+
 def test_first_deliveries_of_new_ids_are_marked(spark):
     rows = _deliveries(spark, ("a", 1, 1.0, 3), ("a", 1, 2.0, 1), ("a", None, 3.0, 0), ("seen", 1, 4.0, 0), (None, 1, 5.0, 0), (None, 1, 5.0, 0),
                        (None, None, 6.0, 0), ("b", None, 7.0, 0))
