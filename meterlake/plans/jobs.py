@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -349,7 +350,8 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
                                & (increment["ingest_ts"] == ingested["ingest_ts"]), "left_anti")
     seen = bronze.select("event_id").unionByName(late.select("event_id")).filter(F.col("event_id").isNotNull())
     split = sort_deliveries(new_files)
-    fresh = drop_seen(split.kept, seen)
+    kept = split.kept.persist(StorageLevel.DISK_ONLY)  # read twice to drop what was seen before
+    fresh = drop_seen(kept, seen)
     batch_id = min([0, *(int(b) for b in child_dirs(spark, f"{marks}/started"))]) - 1  # the stream counts up from 0
     mark = lambda state, batch: spark.range(1).write.mode("overwrite").parquet(f"{marks}/{state}/{batch}")
     mark("started", batch_id)
@@ -360,6 +362,7 @@ def refresh_mart_incremental(spark: SparkSession, increment: DataFrame, lake_roo
         write_batch(split.rejects, paths.rejects, batch_id)
     finally:
         fresh.unpersist()
+        kept.unpersist()
     bronze = read_bronze(spark, lake_root)
     unfinished = sorted(set(child_dirs(spark, f"{marks}/started")) - set(child_dirs(spark, f"{marks}/done")))
     touched = valid_events(bronze.filter(F.col("batch_id").isin([int(b) for b in unfinished]))).select("usage_date").distinct()
