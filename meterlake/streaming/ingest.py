@@ -18,9 +18,10 @@ streams that read Bronze see each row once. Rows without id are never merged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,8 +133,12 @@ class EventIngest:
             kept = (with_delivery_lineage(first, self.source)
                     .withColumn("is_late_data", late_flag("event_ts", self.clock, self.allowed_hours))
                     .select(*BRONZE_COLUMNS))
-            write_batch(kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id)
-            write_batch(kept.filter(F.col("is_late_data")), self.paths.late, batch_id)
+            write = inheritable_thread_target(batch.sparkSession)(write_batch)
+            with ThreadPoolExecutor(2) as pool:  # the late ones are few, and their many small files needn't wait for the others
+                sinks = [pool.submit(write, kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id),
+                         pool.submit(write, kept.filter(F.col("is_late_data")), self.paths.late, batch_id)]
+            for sink in sinks:
+                sink.result()
             self.record(rows, batch_id)
         finally:
             rows.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +74,21 @@ def test_later_streams_count_each_event_once(spark, tmp_path, stopped):
     assert ingest.read_bronze(spark, lake).count() == 3
 
 
+def test_bronze_and_late_events_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    both, real, lake = threading.Barrier(2), ingest.write_batch, str(tmp_path / "lake")
+
+    def write(df, path, number):
+        if "rejects" not in path:
+            both.wait(60)  # fails unless the other one begins before this one has ended
+        real(df, path, number)
+
+    monkeypatch.setattr(ingest, "write_batch", write)
+    _land(spark, str(tmp_path / "landing"), [("a", 1.0, 0), ("b", 1.0, 90)])
+    ingest.ingest_usage_stream(spark, str(tmp_path / "landing"), lake, f"{tmp_path}/c0")
+    assert [r["event_id"] for r in ingest.read_bronze(spark, lake).collect()] == ["a"]
+    assert [r["event_id"] for r in ingest.read_late(spark, lake).collect()] == ["b"]
+
+
 def test_a_staged_batch_is_completed_as_it_was(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "zone")
     rows = spark.range(100).withColumn("ingest_date", F.expr("date'2026-04-01' + cast(id % 4 as int)"))
