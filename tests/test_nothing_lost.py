@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import exact_sum
+from meterlake.functions.columns import exact_sum, parse_decimal_comma
 from meterlake.plans import jobs
 from meterlake.plans import queries as q
 from meterlake.sources.files import detect_schema_drift, parse_event_lines, read_csv_typed, write_csv
@@ -18,6 +20,18 @@ def test_exact_sum_keeps_small_and_large_values(spark, values, total):
     assert got == (total if total is None else pytest.approx(total, rel=1e-12))
 
 
+def test_exact_sum_adds_short_and_long_values_alike(spark):
+    values = [0.12345678, -0.1, 0.123456789012, 9999999.99999999, -12345678.25, 3e-12, -2.5, 0.0]
+    got = spark.createDataFrame([(v,) for v in values * 3], "x double").agg(exact_sum("x")).first()[0]
+    assert got == pytest.approx(float(3 * sum(Decimal(repr(v)) for v in values)), rel=1e-15)
+
+
+def test_measures_may_stand_between_white_space(spark):
+    texts = {" 1,5\n": 1.5, "\t-3 ": -3.0, "1 2": None, "1e3": None, " ": None, "5.": 5.0, "1d": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_decimal_comma("t").alias("x")).collect()
+    assert {r["t"]: r["x"] for r in rows} == texts
+
+
 def test_exact_sum_follows_ieee_rules(spark):
     nan, inf = spark.createDataFrame([(1.0, 1.0), (float("nan"), float("inf"))], "a double, b double").agg(exact_sum("a"), exact_sum("b")).first()
     assert nan != nan and inf == float("inf")
