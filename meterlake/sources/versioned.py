@@ -116,10 +116,10 @@ class PartedTable(VersionedTable):
         """The folder name of each part, and the newest version that holds it."""
         return {name: v for v in self.versions() if before is None or v < before for name in child_dirs(self.spark, self._path(v))}
 
-    def _read(self, parts: dict[str, int]) -> DataFrame | None:
+    def _read(self, parts: dict[str, int], spark: SparkSession | None = None) -> DataFrame | None:
         if not parts:
             return None
-        reader = self.spark.read.option("basePath", self.root)
+        reader = (spark or self.spark).read.option("basePath", self.root)
         reader = reader if self.schema is None else reader.schema(self.schema)
         rows = reader.parquet(*(f"{self._path(v)}/{name}" for name, v in parts.items())).drop("version")
         return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
@@ -159,7 +159,7 @@ class PartedTable(VersionedTable):
     def _merge(self, merge, new: DataFrame, version: int | None) -> int:
         new = new.persist()
         try:
-            held = self._read(self.parts(before=version))
+            held = self._read(self.parts(before=version), new.sparkSession)  # a stream's session has settings of its own
             if held is None:
                 return self.publish(new, version)
             held = held.select(*new.columns)

@@ -125,7 +125,7 @@ class EventIngest:
             return
         rows = mark_first_of_new(batch, clock=self.clock, tie=self.source).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(reject_timeless(rows).select(*REJECT_COLUMNS), self.paths.rejects, batch_id)
+            rows.count()  # fills the cache, as sinks that fill it at the same time would each compute the rows
             first = rows.filter("is_first")
             refreshed = self._refreshed_ids()
             if refreshed is not None:
@@ -134,8 +134,9 @@ class EventIngest:
                     .withColumn("is_late_data", late_flag("event_ts", self.clock, self.allowed_hours))
                     .select(*BRONZE_COLUMNS))
             write = inheritable_thread_target(batch.sparkSession)(write_batch)
-            with ThreadPoolExecutor(2) as pool:  # the late ones are few, and their many small files needn't wait for the others
-                sinks = [pool.submit(write, kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id),
+            with ThreadPoolExecutor(3) as pool:  # late and rejected ones are few, and their many small files needn't wait for the others
+                sinks = [pool.submit(write, reject_timeless(rows).select(*REJECT_COLUMNS), self.paths.rejects, batch_id),
+                         pool.submit(write, kept.filter(~F.col("is_late_data")), self.paths.bronze_events, batch_id),
                          pool.submit(write, kept.filter(F.col("is_late_data")), self.paths.late, batch_id)]
             for sink in sinks:
                 sink.result()

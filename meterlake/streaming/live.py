@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,8 +182,11 @@ def run_usage_streams(spark: SparkSession, landing: str, lake_root: str, alert_t
     try:
         ingest_usage_stream(spark, landing, lake_root, f"{checkpoints}/ingest_usage", fmt, files_per_trigger, body=body)
     finally:
-        stream_to_serving(spark, lake_root, f"{paths.serving}/live_usage", f"{checkpoints}/live_usage")
-        live_anomaly_alerts(spark, lake_root, paths.alerts, f"{checkpoints}/alerts", alert_threshold)
+        with ThreadPoolExecutor(1) as pool:  # both only read Bronze
+            alerts = pool.submit(inheritable_thread_target(spark)(live_anomaly_alerts), spark, lake_root, paths.alerts,
+                                 f"{checkpoints}/alerts", alert_threshold)
+            stream_to_serving(spark, lake_root, f"{paths.serving}/live_usage", f"{checkpoints}/live_usage")
+        alerts.result()
 
 
 def streamed_by_day(spark: SparkSession, lake_root: str) -> DataFrame:
