@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +68,9 @@ def ingest_masters(spark: SparkSession, tables: Mapping[str, DataFrame], lake_ro
     One row per master: rows read, rows written (distinct non-NULL keys) and rows set aside for a
     NULL key part. A rerun writes the same content again, not twice as much.
     """
-    counts = [(spec.name, *ingest_master(tables[spec.name], spec, lake_root)) for spec in specs]
+    load = inheritable_thread_target(spark)(lambda spec: (spec.name, *ingest_master(tables[spec.name], spec, lake_root)))
+    with ThreadPoolExecutor(4) as pool:  # masters are small, so most of the time goes into starting jobs
+        counts = list(pool.map(load, specs))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -274,14 +277,16 @@ class LakeRun:
 
 def run_lake(spark: SparkSession, masters: Mapping[str, DataFrame], landing: str, lake_root: str,
              fmt: str = "parquet", files_per_trigger: int | None = None, serving_as_of: dt.date | None = None) -> LakeRun:
-    """Masters, event ingest, Silver, Gold and optionally serving, in order, under one root.
+    """Masters and event ingest side by side, then Silver, Gold and optionally serving, in order, under one root.
 
     The event stream's checkpoint lives under the root, so a second run over the same input
     resumes it and adds no rows; every batch zone is replaced with the same content.
     """
     paths = LakePaths(lake_root)
-    counts = ingest_masters(spark, masters, lake_root)
-    ingest_usage_stream(spark, landing, lake_root, f"{lake_root}/_checkpoints/ingest_usage", fmt, files_per_trigger)
+    with ThreadPoolExecutor(1) as pool:
+        loaded = pool.submit(inheritable_thread_target(spark)(ingest_masters), spark, masters, lake_root)
+        ingest_usage_stream(spark, landing, lake_root, f"{lake_root}/_checkpoints/ingest_usage", fmt, files_per_trigger)
+    counts = loaded.result()
     silver = run_silver(spark, lake_root)
     gold = run_gold(spark, lake_root)
     published = None

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from meterlake.plans import jobs
 from meterlake.schemas import DELIVERED_EVENT_SCHEMA
 from meterlake.sources.batches import write_batch
 from meterlake.sources.versioned import PartedTable, child_dirs
@@ -89,6 +90,24 @@ def test_bronze_and_late_events_are_written_at_the_same_time(spark, tmp_path, mo
     assert [r["event_id"] for r in ingest.read_late(spark, lake).collect()] == ["b"]
 
 
+def test_serving_and_alerts_follow_bronze_at_the_same_time(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2)
+    monkeypatch.setattr(live, "ingest_usage_stream", lambda *a, **b: None)
+    for name in ("stream_to_serving", "live_anomaly_alerts"):
+        monkeypatch.setattr(live, name, lambda *a, **b: both.wait(30))  # fails unless both are under way
+    live.run_usage_streams(spark, str(tmp_path / "landing"), str(tmp_path / "lake"))
+
+
+def test_masters_load_while_events_are_taken_in(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2)
+    for name in ("ingest_masters", "ingest_usage_stream"):
+        monkeypatch.setattr(jobs, name, lambda *a, name=name, **b: both.wait(30) >= 0 and name)
+    monkeypatch.setattr(jobs, "run_silver", lambda *a: jobs.Silver(None, None, None, 1.5))
+    monkeypatch.setattr(jobs, "run_gold", lambda *a: "gold")
+    run = jobs.run_lake(spark, {}, str(tmp_path / "landing"), str(tmp_path / "lake"))
+    assert (run.masters, run.gold, run.threshold) == ("ingest_masters", "gold", 1.5)
+
+
 def test_a_staged_batch_is_completed_as_it_was(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "zone")
     rows = spark.range(100).withColumn("ingest_date", F.expr("date'2026-04-01' + cast(id % 4 as int)"))
