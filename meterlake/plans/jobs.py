@@ -321,9 +321,10 @@ def zone_counts(spark: SparkSession, lake_root: str, masters: DataFrame) -> Data
 
 def rerun_diff(before: DataFrame, after: DataFrame, cols: list[str] = GOLD_COLUMNS) -> DataFrame:
     """Surplus copies between two multisets of rows: ``before_only`` and ``after_only``."""
-    b, a = before.select(*cols), after.select(*cols)
-    return (b.exceptAll(a).select(F.lit("before_only").alias("side"), *cols)
-            .unionByName(a.exceptAll(b).select(F.lit("after_only").alias("side"), *cols)))
+    both = before.select(*cols, F.lit(1).alias("_n")).unionByName(after.select(*cols, F.lit(-1).alias("_n")))
+    surplus = both.groupBy(*cols).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+    copies = surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n"))))
+    return copies.select(F.when(F.col("_n") > 0, "before_only").otherwise("after_only").alias("side"), *cols)
 
 
 # --- incremental refresh -------------------------------------------------------------------------

@@ -108,6 +108,19 @@ def test_masters_load_while_events_are_taken_in(spark, tmp_path, monkeypatch):
     assert (run.masters, run.gold, run.threshold) == ("ingest_masters", "gold", 1.5)
 
 
+def test_a_rerun_is_compared_with_one_shuffle(spark, capsys):
+    rows = lambda *values: spark.createDataFrame([(k, v) for k, v in values], "k string, v double")
+    nan = float("nan")
+    before = rows(("a", 1.0), ("a", 1.0), ("a", 1.0), ("b", None), ("c", nan), ("d", 0.0), (None, 2.0))
+    after = rows(("a", 1.0), ("b", None), ("c", nan), ("d", -0.0), ("e", 3.0), (None, 2.0), (None, 2.0))
+    diff = jobs.rerun_diff(before, after, ["k", "v"])
+    capsys.readouterr()
+    diff.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(map(str, map(tuple, diff.collect()))) == sorted(map(str, [
+        ("before_only", "a", 1.0), ("before_only", "a", 1.0), ("after_only", "e", 3.0), ("after_only", None, 2.0)]))
+
+
 def test_a_staged_batch_is_completed_as_it_was(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "zone")
     rows = spark.range(100).withColumn("ingest_date", F.expr("date'2026-04-01' + cast(id % 4 as int)"))
